@@ -14,6 +14,7 @@ from syncweave.operators.incremental import ACCOUNT_KEY, trim_last_day
 from syncweave.sources.pages import commit_status
 
 PAGE_COLUMNS = ["request_id", "page_no", "fetched_at"]
+REQUEST = [*ACCOUNT_KEY, "request_id"]
 
 META_FIELDS = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date_start",
                "date_stop", "impressions", "reach", "clicks", "spend"]
@@ -66,12 +67,13 @@ def ad_page_rejections(pages: DataFrame) -> DataFrame:
     return pages.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def meta_insight_rows(pages: DataFrame) -> DataFrame:
+def meta_insight_rows(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
     """One typed row per element of good Meta pages. Unreadable values give
-    NULL and the row stays; tenant columns come from the page."""
+    NULL and the row stays; tenant columns come from the page. ``carry``
+    names further page columns to keep."""
     good = pages.filter((F.col("platform") == "meta") & (F.col("status") == 200))
     rows = good.select(
-        *PAGE_COLUMNS, "window_start", "project_name", "source_id",
+        *PAGE_COLUMNS, "window_start", "project_name", "source_id", *carry,
         F.posexplode(meta_list(F.col("body"))).alias("pos", "e"),
     ).filter(F.col("e").isNotNull())
     e = F.col("e")
@@ -87,7 +89,7 @@ def meta_insight_rows(pages: DataFrame) -> DataFrame:
         to_bigint(e["reach"]).alias("reach"),
         to_bigint(e["clicks"]).alias("clicks"),
         to_decimal(e["spend"], "decimal(20,6)").alias("spend"),
-        "project_name", "source_id",
+        "project_name", "source_id", *carry,
     )
 
 
@@ -167,9 +169,9 @@ def meta_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) -> R
     keys = accounts.select(*ACCOUNT_KEY).distinct()
     meta_pages = pages.filter(F.col("platform") == "meta").join(keys, ACCOUNT_KEY, "left_semi")
     status = commit_status(ad_request_status(meta_pages), ACCOUNT_KEY)
-    committed = status.filter("committed").select("request_id")
+    committed = status.filter("committed").select(*REQUEST)
     refreshed = status.filter("committed").select(*ACCOUNT_KEY).distinct()
-    decoded = meta_insight_rows(meta_pages.join(committed, "request_id", "left_semi"))
+    decoded = meta_insight_rows(meta_pages.join(committed, REQUEST, "left_semi"))
     day_key = [*ACCOUNT_KEY, "ad_id", "date"]
     latest = Window.partitionBy(*day_key)
     new_rows = (
@@ -194,7 +196,7 @@ def google_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) ->
     status = ad_request_status(google_pages).filter("request_good")
     refreshed = status.select(*ACCOUNT_KEY).distinct()
     new_rows = google_report_rows(
-        google_pages.join(status.select("request_id"), "request_id", "left_semi")
+        google_pages.join(status.select(*REQUEST), REQUEST, "left_semi")
     ).select(*GOOGLE_COLUMNS)
     existing = history.join(keys, ACCOUNT_KEY, "left_semi").select(*GOOGLE_COLUMNS)
     trimmed = trim_last_day(existing, refreshed)

@@ -127,9 +127,8 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     Events of a deal ``(project_id, owner_id)`` are ordered by created time,
     then event id; the remaining columns only make the order total.
     """
-    w = Window.partitionBy("project_id", "owner_id").orderBy(
-        "created_time", "id", "type_id", "category_id", "stage_semantic_id", "stage_id"
-    )
+    order = ["created_time", "id", "type_id", "category_id", "stage_semantic_id", "stage_id"]
+    w = Window.partitionBy("project_id", "owner_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return events.filter(F.col("created_time").isNotNull()).select(
         "project_id", "owner_id", "id", "created_time", "stage_id",
         F.lag("stage_id").over(w).alias("from_stage_id"),

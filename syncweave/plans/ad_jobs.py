@@ -304,11 +304,11 @@ def meta_week_replay(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "ad_pages").filter(F.col("platform") == "meta").join(routes, ACCOUNT_KEY, "left_semi")
     status = commit_status(ads.ad_request_status(pages), ACCOUNT_KEY).filter("committed")
     steps = status.select(
-        *ACCOUNT_KEY, "request_id",
+        *ads.REQUEST,
         F.dense_rank().over(Window.partitionBy(*ACCOUNT_KEY).orderBy("window_start", "request_id")).alias("step"),
     )
-    decoded = ads.meta_insight_rows(pages.join(status.select("request_id"), "request_id", "left_semi"))
-    new_rows = decoded.join(steps.select("request_id", "step"), "request_id").select(*ads.META_COLUMNS, "step")
+    stepped = pages.join(steps, ads.REQUEST)
+    new_rows = ads.meta_insight_rows(stepped, carry=["step"]).select(*ads.META_COLUMNS, "step")
     old_rows = history.select(*ads.META_COLUMNS).withColumn("step", F.lit(0))
     rows = old_rows.unionByName(new_rows)
     pairs = rows.select(*ACCOUNT_KEY, "step", "date").distinct()

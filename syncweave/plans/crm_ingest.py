@@ -89,7 +89,7 @@ def page_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One landed copy of each CRM page: a status-200 fetch if any, then the
     latest, then the smallest body."""
     pages = _pages(spark, root).withColumn("_ok", F.col("status") == 200)
-    return landed.one_fetch_per_page(pages, "_ok").drop("_ok")
+    return landed.one_fetch_per_page(pages, "_ok", ["request_id", "page_no"]).drop("_ok")
 
 
 def unknown_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -121,7 +121,8 @@ WITH e AS (SELECT DISTINCT id, type_id, owner_id, created_time, category_id, sta
 SELECT project_id, owner_id, id, created_time, stage_id,
        lag(stage_id) OVER w AS from_stage_id, CAST(row_number() OVER w AS INTEGER) AS step
 FROM e
-WINDOW w AS (PARTITION BY project_id, owner_id ORDER BY created_time, id, type_id, category_id, stage_semantic_id, stage_id)
+WINDOW w AS (PARTITION BY project_id, owner_id ORDER BY created_time, id NULLS FIRST, type_id NULLS FIRST,
+             category_id NULLS FIRST, stage_semantic_id NULLS FIRST, stage_id NULLS FIRST)
 """
 
 

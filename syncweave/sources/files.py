@@ -22,6 +22,11 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# On read, an unquoted empty field is reported as ``nullValue`` and a quoted
+# one as ``emptyValue``; Spark then turns values equal to ``nullValue`` into
+# NULL. A marker that text never holds keeps ``""`` apart from NULL.
+NULL_MARKER = "\u0000null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -29,7 +34,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "mode": "PERMISSIVE",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",

@@ -42,11 +42,16 @@ def with_crm_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def one_fetch_per_page(pages: DataFrame, good: str = "good") -> DataFrame:
-    """Keep one fetch of each (request_id, page_no): a good one if any, then the
-    latest ``fetched_at``, then the smallest body."""
+REQUEST_KEY = ["project_id", "table_name", "request_id"]
+
+
+def one_fetch_per_page(pages: DataFrame, good: str = "good", keys: list[str] | None = None) -> DataFrame:
+    """Keep one fetch of each page: a good one if any, then the latest
+    ``fetched_at``, then the smallest body. A page is identified by its
+    tenant, table, request and number unless ``keys`` says otherwise."""
+    keys = keys or [*REQUEST_KEY, "page_no"]
     order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col("body").asc_nulls_last()]
-    w = Window.partitionBy("request_id", "page_no").orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return pages.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
@@ -110,7 +115,7 @@ def committed_pages(pages: DataFrame, pages_table: str) -> DataFrame:
     chosen = one_fetch_per_page(tbl)
     requests = request_outcomes(chosen)
     status = commit_status(requests, ["project_id", "table_name"]).filter("committed")
-    return chosen.join(status.select("request_id"), "request_id", "left_semi")
+    return chosen.join(status.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
 
 
 def explode_records(pages: DataFrame, keep: list[str]) -> DataFrame:
