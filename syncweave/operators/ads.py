@@ -209,22 +209,23 @@ def load_counts(refreshes: dict[str, Refresh], rejections: DataFrame) -> DataFra
     and rejected pages. Counts are partial aggregates joined on the account
     key; the account table is small."""
 
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    parts = []
+    counts = ["existing", "trimmed", "new_rows", "combined", "failed_pages"]
+    tagged, accounts = [], []
     for platform, r in refreshes.items():
-        acc = r.accounts.withColumn("platform", F.lit(platform))
+        accounts.append(r.accounts.select(*ACCOUNT_KEY).withColumn("platform", F.lit(platform)))
         for df, name in ((r.existing, "existing"), (r.trimmed, "trimmed"),
                          (r.new_rows, "new_rows"), (r.result, "combined")):
-            acc = acc.join(count(df, name), ACCOUNT_KEY, "left")
-        parts.append(acc)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    failed = count(rejections, "failed_pages")
-    out = out.join(failed, ACCOUNT_KEY, "left")
-    counts = ["existing", "trimmed", "new_rows", "combined", "failed_pages"]
-    return out.select(
+            tagged.append(df.select(*ACCOUNT_KEY, F.lit(name).alias("kind")))
+    tagged.append(rejections.select(*ACCOUNT_KEY, F.lit("failed_pages").alias("kind")))
+    rows = tagged[0]
+    for t in tagged[1:]:
+        rows = rows.unionByName(t)
+    # One aggregation over all parts (partial on the map side), pivoted to
+    # one column per count.
+    per = rows.groupBy(*ACCOUNT_KEY).pivot("kind", counts).agg(F.count(F.lit(1)))
+    acc = accounts[0]
+    for a in accounts[1:]:
+        acc = acc.unionByName(a)
+    return acc.join(per, ACCOUNT_KEY, "left").select(
         *ACCOUNT_KEY, "platform", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )

@@ -14,7 +14,7 @@ from syncweave.functions.records import (
     TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, list_at, parses,
 )
 from syncweave.sources.pages import (
-    committed_pages, explode_records, one_fetch_per_page, with_crm_records,
+    committed_pages, explode_records, one_fetch_per_page, parsed_pages, with_crm_records,
 )
 
 PAGE_KEY = ["request_id", "page_no", "fetched_at", "pos"]
@@ -42,7 +42,7 @@ def conform(record: Column, columns: Sequence[tuple[str, str]], cut_dates: bool
 
 def page_records(pages: DataFrame, pages_table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Records of good pages of one table (every fetch, no commit rule)."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table)).filter("good")
+    tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table), pages_table).filter("good")
     return explode_records(tbl, [*PAGE_KEY[:3], "project_id", *keep])
 
 
@@ -68,7 +68,7 @@ def ingest(pages: DataFrame, table: schemas.CrmTable, as_of: dt.datetime) -> Dat
 
 def good_dictionary_fetches(pages: DataFrame, pages_table: str) -> tuple[DataFrame, DataFrame]:
     """(tenants whose dictionary fetch fully succeeded, their chosen pages)."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table))
+    tbl = parsed_pages(pages, pages_table)
     tenants = tbl.groupBy("project_id").agg(F.bool_and("good").alias("ok")).filter("ok").select("project_id")
     chosen = one_fetch_per_page(tbl.join(tenants, "project_id", "left_semi"))
     return tenants, chosen
@@ -149,7 +149,7 @@ def unknown_fields(pages: DataFrame) -> DataFrame:
         "fact_leads_tmp": schemas.names(schemas.LEAD_COLUMNS),
     }
     tbl = with_crm_records(pages.filter(F.col("table_name").isin(*known)))
-    chosen = one_fetch_per_page(tbl).filter("good")
+    chosen = one_fetch_per_page(tbl.withColumn("_tie", F.xxhash64("body")).drop("body")).filter("good")
     recs = explode_records(chosen, ["project_id", "table_name", *PAGE_KEY[:2]])
     known_col = F.when(F.col("table_name") == "fact_deals_tmp", F.array(*map(F.lit, known["fact_deals_tmp"]))) \
         .otherwise(F.array(*map(F.lit, known["fact_leads_tmp"])))
@@ -191,8 +191,7 @@ def task_history_events(pages: DataFrame) -> DataFrame:
 def task_links_from_pages(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Staged task-link rows from task pages: one per element of a non-empty
     ``ufCrmTask`` list (key matched ignoring case), one fetch per page."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == "tasks_tmp"))
-    chosen = one_fetch_per_page(tbl).filter("good")
+    chosen = one_fetch_per_page(parsed_pages(pages, "tasks_tmp")).filter("good")
     recs = explode_records(chosen, ["project_id"])
     folded = fold_keys(F.col("record"))
     links = F.from_json(get(folded, "ufcrmtask"), "array<string>")
@@ -248,7 +247,7 @@ def custom_field_rows(pages: DataFrame) -> DataFrame:
 def custom_field_metadata(pages: DataFrame) -> DataFrame:
     """Enumeration items of custom fields, from the tenants' field metadata:
     ``(project_id, uf_id, id, name)``, one fetch per page."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == "custom_fields"))
+    tbl = with_crm_records(pages.filter(F.col("table_name") == "custom_fields"), "custom_fields")
     chosen = one_fetch_per_page(tbl).filter("good")
     meta = F.from_json(
         F.col("body"), "`result` map<string, struct<items: array<struct<ID: string, VALUE: string>>>>"

@@ -88,6 +88,11 @@ def export_tenants(
     results = []
     for name, df in tables.items():
         rows = df.join(tenants, "project_id")
+        # Range-partition on the tenant plus a row hash: each task holds few
+        # tenants (few files), and a very large tenant still spreads over
+        # several tasks.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        rows = rows.repartitionByRange("export_root", "project_name", spread)
         files.write_csv(rows, f"{out}/{name}", ["export_root", "project_name"], sep=";")
         sizes = df.groupBy("project_id").agg(F.count(F.lit(1)).alias("row_count"))
         results.append(
@@ -114,8 +119,8 @@ def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     prepare(spark)
     tables = rebuild(*(read_table(spark, root, n) for n in ("deal_log", "lead_log", "stage_log")))
     tables["dim_status"] = read_table(spark, root, "status_dict")
-    pages = read_table(spark, root, "crm_pages").filter(F.col("table_name") == "dim_deals_categories")
-    good = landed.one_fetch_per_page(landed.with_crm_records(pages)).filter("good")
+    pages = read_table(spark, root, "crm_pages")
+    good = landed.one_fetch_per_page(landed.parsed_pages(pages, "dim_deals_categories")).filter("good")
     tables["dim_deals_categories"] = landed.explode_records(good, ["project_id"]).select(
         *crm.conform(F.col("record"), schemas.CATEGORY_COLUMNS, cut_dates=False), "project_id",
         F.lit(AS_OF).cast("timestamp_ntz").alias("insert_date"),

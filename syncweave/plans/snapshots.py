@@ -189,7 +189,9 @@ def deal_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
     valid until the next change. That history is written once (partitioned
     by the day it took effect) instead of one full snapshot per day; the
     snapshot after any day is the rows valid on it, and the final snapshot
-    is the rows still valid.
+    is the rows still valid. The history is ordered by deal within each
+    file rather than split into one folder per day, which would write a
+    small file per day and task.
     """
     log = read_table(spark, root, "deal_log").filter(F.col("id").isNotNull() & F.col("date_modify").isNotNull())
     keys = ["project_id", "id"]
@@ -205,6 +207,6 @@ def deal_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
     )
     history = per_day.join(changes, [*keys, "load_day"])
     out = run_dir(spark, "deal_snapshot_replay")
-    history.write.mode("overwrite").partitionBy("load_day").parquet(out)
+    history.sortWithinPartitions(*keys, "load_day").write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)
     return stored.filter(F.col("valid_until").isNull()).select(*DEAL_OUT).distinct()

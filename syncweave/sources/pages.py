@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave.functions.records import list_at, parses
-from syncweave.schemas import RECORD_PATHS
+from syncweave.schemas import RECORD_PATHS, record_path
 
 CRM_PATH_TABLES = tuple(RECORD_PATHS)
 
@@ -27,11 +27,21 @@ def crm_records(pages: DataFrame) -> Column:
     return col.otherwise(list_at(F.col("body"), ("result",)))
 
 
-def with_crm_records(pages: DataFrame) -> DataFrame:
+def with_crm_records(pages: DataFrame, pages_table: str | None = None) -> DataFrame:
     """Adds ``records`` (array of record maps) and ``good`` (status 200 with a
     record list). Custom-field metadata pages hold an object, not a list;
-    their ``good`` says whether ``result`` is an object."""
+    their ``good`` says whether ``result`` is an object. When all pages are
+    of one known table, only that table's record path is parsed."""
     meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
+    if pages_table == "custom_fields":
+        return pages.withColumn("records", F.lit(None).cast("array<map<string,string>>")).withColumn(
+            "good", (F.col("status") == 200) & meta.isNotNull()
+        )
+    if pages_table is not None:
+        records = list_at(F.col("body"), record_path(pages_table))
+        return pages.withColumn("records", records).withColumn(
+            "good", (F.col("status") == 200) & F.col("records").isNotNull()
+        )
     records = crm_records(pages)
     return pages.withColumn("records", records).withColumn(
         "good",
@@ -42,15 +52,24 @@ def with_crm_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_pages(pages: DataFrame, pages_table: str) -> DataFrame:
+    """Pages of one table parsed once, with the raw body replaced by a hash
+    that breaks ties between fetches, so later shuffles move records only."""
+    tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table), pages_table)
+    return tbl.withColumn("_tie", F.xxhash64("body")).drop("body")
+
+
 REQUEST_KEY = ["project_id", "table_name", "request_id"]
 
 
 def one_fetch_per_page(pages: DataFrame, good: str = "good", keys: list[str] | None = None) -> DataFrame:
     """Keep one fetch of each page: a good one if any, then the latest
-    ``fetched_at``, then the smallest body. A page is identified by its
-    tenant, table, request and number unless ``keys`` says otherwise."""
+    ``fetched_at``, then the smallest body (or body hash). A page is
+    identified by its tenant, table, request and number unless ``keys``
+    says otherwise."""
     keys = keys or [*REQUEST_KEY, "page_no"]
-    order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col("body").asc_nulls_last()]
+    tie = "_tie" if "_tie" in pages.columns else "body"
+    order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col(tie).asc_nulls_last()]
     w = Window.partitionBy(*keys).orderBy(*order)
     return pages.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
@@ -97,7 +116,7 @@ def crm_commit_point(pages: DataFrame) -> DataFrame:
     delta = pages.filter(
         F.col("table_name").isin("fact_deals_tmp", "fact_leads_tmp", "deals_stage_history_tmp")
     )
-    per_page = page_good_any_fetch(with_crm_records(delta))
+    per_page = page_good_any_fetch(with_crm_records(delta).drop("body", "records"))
     requests = request_outcomes(per_page)
     status = commit_status(requests, ["project_id", "table_name"])
     return status.groupBy("project_id", "table_name").agg(
@@ -111,8 +130,7 @@ def crm_commit_point(pages: DataFrame) -> DataFrame:
 def committed_pages(pages: DataFrame, pages_table: str) -> DataFrame:
     """Good pages (one fetch each) of the committed requests of one table,
     with their parsed ``records``."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table))
-    chosen = one_fetch_per_page(tbl)
+    chosen = one_fetch_per_page(parsed_pages(pages, pages_table))
     requests = request_outcomes(chosen)
     status = commit_status(requests, ["project_id", "table_name"]).filter("committed")
     return chosen.join(status.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
