@@ -141,9 +141,9 @@ def _refreshes(spark: SparkSession, root: str) -> dict[str, ads.Refresh]:
 def store_history(history: DataFrame, platform: str, out: str) -> DataFrame:
     """Overwrite stored history per project and platform; return it as stored."""
     rows = history.withColumn("platform", F.lit(platform))
-    files.write_csv(rows, out, ["project_name", "platform"])
-    schema = schemas.schema("ad_daily").add("platform", "string")
-    return files.read_csv(rows.sparkSession, out, schema).select(*history.columns)
+    parts = ["project_name", "platform"]
+    files.write_csv(rows, out, parts)
+    return files.read_csv(rows.sparkSession, out, files.written_schema(rows, parts)).select(*history.columns)
 
 
 def meta_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -244,9 +244,9 @@ def history_csv_write(spark: SparkSession, root: str) -> DataFrame:
     """Store routed history as comma CSV per project and platform and read it back."""
     rows = _routed_rows(spark, root).select(*HISTORY_COLUMNS, "platform")
     out = run_dir(spark, "history_csv_write")
-    files.write_csv(rows, out, ["project_name", "platform"])
-    schema = schemas.schema("ad_daily").add("platform", "string")
-    return files.read_csv(spark, out, schema).select(*HISTORY_COLUMNS, "platform")
+    parts = ["project_name", "platform"]
+    files.write_csv(rows, out, parts)
+    return files.read_csv(spark, out, files.written_schema(rows, parts)).select(*HISTORY_COLUMNS, "platform")
 
 
 def read_history(spark: SparkSession, base: str, projects: list[str] | None = None) -> DataFrame:
@@ -255,7 +255,8 @@ def read_history(spark: SparkSession, base: str, projects: list[str] | None = No
     Requested projects without a folder simply contribute no rows: the
     filter on the partition column prunes folders instead of listing them.
     """
-    df = files.read_csv(spark, base, schemas.schema("ad_daily")).select(*HISTORY_COLUMNS)
+    stored = spark.createDataFrame([], schemas.schema("ad_daily"))
+    df = files.read_csv(spark, base, files.written_schema(stored, ["project_name"])).select(*HISTORY_COLUMNS)
     if projects is not None:
         df = df.filter(F.col("project_name").isin(projects))
     return df

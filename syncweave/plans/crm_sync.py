@@ -81,13 +81,15 @@ def export_tenants(
     so a tenant whose table is now empty keeps no stale file. Returns one
     row per written (tenant, table) with its logical path and row count.
     """
-    tenants = accounts.distinct().select(
+    # One target per distinct (tenant, name, root): a tenant listed twice with
+    # other differences still gets each folder once.
+    tenants = accounts.select(
         "project_id", "project_name",
         F.coalesce("export_directory", F.lit(default_root)).alias("export_root"),
-    )
+    ).distinct()
     results = []
     for name, df in tables.items():
-        rows = df.join(tenants, "project_id")
+        rows = df.join(tenants, "project_id").select(*df.columns, "export_root", "project_name")
         # Range-partition on the tenant plus a row hash: each task holds few
         # tenants (few files), and a very large tenant still spreads over
         # several tasks.
@@ -108,10 +110,11 @@ def export_tenants(
     return out_df
 
 
-def read_export(spark: SparkSession, out: str, table: str, schema_ddl: str) -> DataFrame:
-    """Read one exported table back, all tenants, with its declared schema."""
-    schema = StructType.fromDDL(f"{schema_ddl}, export_root string, project_name string")
-    return files.read_csv(spark, f"{out}/{table}", schema, sep=";")
+def read_export(spark: SparkSession, out: str, table: str, schema: StructType) -> DataFrame:
+    """Read one exported table back, all tenants; ``schema`` is the table's."""
+    full = StructType([*[f for f in schema.fields if f.name != "project_name"],
+                       *StructType.fromDDL("export_root string, project_name string").fields])
+    return files.read_csv(spark, f"{out}/{table}", full, sep=";")
 
 
 def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

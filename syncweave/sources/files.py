@@ -56,6 +56,17 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, s
     writer.csv(path)
 
 
+def written_schema(df: DataFrame, partition_by: list[str] | None = None) -> StructType:
+    """Schema to read back what :func:`write_csv` wrote from ``df``.
+
+    CSV columns are matched by position, and partition columns move from the
+    file to the folder names, so data columns come first, in file order.
+    """
+    parts = partition_by or []
+    data = [f for f in df.schema.fields if f.name not in parts]
+    return StructType([*data, *[df.schema[p] for p in parts]])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read CSV written by :func:`write_csv` with the declared schema.
 

@@ -409,3 +409,91 @@ def unpivot_fields(root):
                 continue
             out.append((p["request_id"], p["page_no"], p["fetched_at"], i, rid, k, text(v), dmv, p["project_id"]))
     return out
+
+
+def routed(root, name):
+    keys = set()
+    for a in rows(root, "ad_accounts"):
+        if a["source_name"] is not None and a["source_name"].lower() == name:
+            keys.add((a["project_name"], a["source_id"], a["account_id"]))
+    return keys
+
+
+def _ad_requests(root, platform, list_key):
+    req = {}
+    for p in rows(root, "ad_pages"):
+        if p["platform"] != platform:
+            continue
+        k = (p["project_name"], p["source_id"], p["account_id"], p["request_id"])
+        ok = p["status"] == 200 and isinstance(at(parse(p["body"]), (list_key,)), list)
+        r = req.setdefault(k, {"ws": p["window_start"], "good": True, "pages": []})
+        if p["window_start"] is not None and (r["ws"] is None or p["window_start"] < r["ws"]):
+            r["ws"] = p["window_start"]
+        r["good"] = r["good"] and ok
+        r["pages"].append(p)
+    return req
+
+
+HISTORY_META = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date", "impressions", "reach",
+                "clicks", "spend", "project_name", "source_id"]
+HISTORY_GOOGLE = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date", "impressions", "clicks",
+                  "engagements", "spend", "project_name", "source_id"]
+
+
+def meta_refresh(root):
+    accounts = routed(root, "facebook")
+    req = {k: v for k, v in _ad_requests(root, "meta", "data").items() if k[:3] in accounts}
+    first_failed = {}
+    for k, r in req.items():
+        if not r["good"] and r["ws"] is not None:
+            first_failed[k[:3]] = min(first_failed.get(k[:3], r["ws"]), r["ws"])
+    committed = {k: r for k, r in req.items()
+                 if r["good"] and (k[:3] not in first_failed or (r["ws"] is not None and r["ws"] < first_failed[k[:3]]))}
+    refreshed = {k[:3] for k in committed}
+    new = []
+    # Decoded rows of committed pages, with the window they came from.
+    by_page = {}
+    for row in meta_insight_rows(root):
+        by_page.setdefault((row[0], row[1], row[2]), []).append(row)
+    committed_pages = set()
+    for k, r in committed.items():
+        for p in r["pages"]:
+            if p["project_name"] == k[0]:
+                committed_pages.add((p["request_id"], p["page_no"], p["fetched_at"], k))
+    for rid, pno, fat, k in committed_pages:
+        for row in by_page.get((rid, pno, fat), []):
+            if (row[15], row[16]) == (k[0], k[1]):
+                new.append(row)
+    latest = {}
+    for row in new:
+        key = (row[15], row[16], row[5], row[6], row[10])
+        latest[key] = max(latest.get(key, row[4]), row[4])
+    new_rows = [tuple(row[5:]) for row in new if row[4] == latest[(row[15], row[16], row[5], row[6], row[10])]]
+    history = [h for h in rows(root, "ad_daily") if (h["project_name"], h["source_id"], h["account_id"]) in accounts]
+    last = {}
+    for h in history:
+        k = (h["project_name"], h["source_id"], h["account_id"])
+        last[k] = max(last.get(k, h["date"]), h["date"])
+    kept = [tuple(h[c] for c in HISTORY_META) for h in history
+            if not ((h["project_name"], h["source_id"], h["account_id"]) in refreshed
+                    and h["date"] == last[(h["project_name"], h["source_id"], h["account_id"])])]
+    return list(set(kept + new_rows))
+
+
+def google_refresh(root):
+    accounts = routed(root, "google")
+    req = {k: v for k, v in _ad_requests(root, "google", "results").items() if k[:3] in accounts and v["good"]}
+    refreshed = {k[:3] for k in req}
+    good_pages = {(p["project_name"], p["source_id"], p["account_id"], p["request_id"], p["page_no"], p["fetched_at"])
+                  for k, r in req.items() for p in r["pages"]}
+    new_rows = [(r[4], *r[5:]) for r in google_report_rows(root)
+                if (r[14], r[15], r[4], r[0], r[1], r[2]) in good_pages]
+    history = [h for h in rows(root, "ad_daily") if (h["project_name"], h["source_id"], h["account_id"]) in accounts]
+    last = {}
+    for h in history:
+        k = (h["project_name"], h["source_id"], h["account_id"])
+        last[k] = max(last.get(k, h["date"]), h["date"])
+    kept = [tuple(h[c] for c in HISTORY_GOOGLE) for h in history
+            if not ((h["project_name"], h["source_id"], h["account_id"]) in refreshed
+                    and h["date"] == last[(h["project_name"], h["source_id"], h["account_id"])])]
+    return kept + new_rows
