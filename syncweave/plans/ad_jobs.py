@@ -76,6 +76,20 @@ def weekly_windows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ADS_REQUEST_PLAN_SQL = f"""
+WITH a AS ({ROUTED_SQL}),
+m AS (SELECT project_name, source_id, account_id, max(date) AS last_date FROM ad_daily GROUP BY ALL),
+s AS (SELECT a.*, coalesce(m.last_date, DATE '2022-01-01') AS st FROM a LEFT JOIN m USING (project_name, source_id, account_id))
+SELECT project_name, source_id, account_id, platform, CAST(k AS INTEGER) AS window_no,
+       CAST(st + CAST(7 * k AS INTEGER) AS DATE) AS window_start, CAST(st + CAST(7 * k + 7 AS INTEGER) AS DATE) AS window_end
+FROM s, range(0, CAST(floor((DATE '2025-01-01' - st) / 7) + 1 AS BIGINT)) r(k)
+WHERE platform = 'meta' AND st <= DATE '2025-01-01'
+UNION ALL
+SELECT project_name, source_id, account_id, platform, 0, st, DATE '2025-01-01' FROM s
+WHERE platform = 'google' AND st <= DATE '2025-01-01'
+"""
+
+
 def ads_request_plan(spark: SparkSession, root: str) -> DataFrame:
     """Date ranges to request per routed account: weekly for Meta, one range
     for Google."""
@@ -223,6 +237,24 @@ def _dimension_before(spark: SparkSession, root: str, split: dt.date) -> DataFra
     return star.ad_dimension(rows.filter(F.col("date") < F.lit(split)))
 
 
+_FIRST_SEEN_SQL = """
+SELECT DISTINCT ON (project_name, source_id, account_id, ad_id, platform)
+       project_name, source_id, account_id, ad_id, platform, date AS first_date
+FROM r {where}
+ORDER BY project_name, source_id, account_id, ad_id, platform, date, ad_name NULLS FIRST, campaign_name NULLS FIRST
+"""
+_NUMBERED_SQL = "SELECT *, row_number() OVER (PARTITION BY project_name, platform ORDER BY first_date, account_id, ad_id, source_id) - 1 AS cons_ad_id FROM {src}"
+
+AD_FACT_SQL = f"""
+WITH r AS (SELECT h.*, a.platform FROM ad_daily h JOIN ({ROUTED_SQL}) a USING (project_name, source_id, account_id)),
+f AS ({_FIRST_SEEN_SQL.format(where="WHERE date < DATE '2024-07-01'")}),
+d AS ({_NUMBERED_SQL.format(src="f")})
+SELECT d.cons_ad_id, r.date, r.impressions, r.reach, r.clicks, r.spend, r.project_name, r.source_id, r.ad_id
+FROM r LEFT JOIN d ON r.account_id IS NOT DISTINCT FROM d.account_id AND r.ad_id IS NOT DISTINCT FROM d.ad_id
+  AND r.source_id IS NOT DISTINCT FROM d.source_id AND r.project_name IS NOT DISTINCT FROM d.project_name
+"""
+
+
 def ad_fact(spark: SparkSession, root: str) -> DataFrame:
     """History rows with surrogate keys from a dimension built on the first
     half of 2024 and earlier; ads new since then keep a NULL key."""
@@ -233,6 +265,22 @@ def ad_fact(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SURROGATE_KEYS_INCREMENTAL_SQL = f"""
+WITH r AS (SELECT h.*, a.platform FROM ad_daily h JOIN ({ROUTED_SQL}) a USING (project_name, source_id, account_id)),
+f_old AS ({_FIRST_SEEN_SQL.format(where="WHERE date < DATE '2024-07-01'")}),
+d_old AS ({_NUMBERED_SQL.format(src="f_old")}),
+f_new AS ({_FIRST_SEEN_SQL.format(where="")}),
+j AS (SELECT f_new.*, d_old.cons_ad_id AS old_key FROM f_new
+      LEFT JOIN d_old USING (project_name, source_id, account_id, ad_id, platform)),
+mx AS (SELECT project_name, platform, max(cons_ad_id) + 1 AS nk FROM d_old GROUP BY ALL)
+SELECT j.project_name, j.platform, j.source_id, j.account_id, j.ad_id,
+       coalesce(old_key, coalesce(mx.nk, 0) + row_number() OVER (
+         PARTITION BY j.project_name, j.platform, old_key IS NULL ORDER BY first_date, account_id, ad_id, source_id) - 1) AS cons_ad_id,
+       old_key IS NULL AS is_new
+FROM j LEFT JOIN mx ON mx.project_name = j.project_name AND mx.platform = j.platform
+"""
+
+
 def surrogate_keys_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Extend the dimension built before July 2024 with the ads of a full run."""
     existing = _dimension_before(spark, root, DIMENSION_SPLIT)
@@ -240,6 +288,13 @@ def surrogate_keys_incremental(spark: SparkSession, root: str) -> DataFrame:
     return ext.select("project_name", "platform", "source_id", "account_id", "ad_id", "cons_ad_id", "is_new")
 
 
+HISTORY_CSV_WRITE_SQL = f"""
+SELECT h.account_id, h.ad_id, h.ad_name, h.campaign_id, h.campaign_name, h.date, h.impressions, h.reach, h.clicks,
+       h.spend, h.engagements, h.project_name, h.source_id, a.platform
+FROM ad_daily h JOIN ({ROUTED_SQL}) a USING (project_name, source_id, account_id)
+"""
+
+
 def history_csv_write(spark: SparkSession, root: str) -> DataFrame:
     """Store routed history as comma CSV per project and platform and read it back."""
     rows = _routed_rows(spark, root).select(*HISTORY_COLUMNS, "platform")
@@ -262,6 +317,13 @@ def read_history(spark: SparkSession, base: str, projects: list[str] | None = No
     return df
 
 
+HISTORY_CSV_SCAN_SQL = """
+SELECT account_id, ad_id, ad_name, campaign_id, campaign_name, date, impressions, reach, clicks, spend, engagements,
+       project_name, source_id
+FROM ad_daily
+"""
+
+
 def history_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Write all stored history as CSV per project, then scan the folders of
     every project plus one that has none."""
