@@ -497,3 +497,220 @@ def google_refresh(root):
             if not ((h["project_name"], h["source_id"], h["account_id"]) in refreshed
                     and h["date"] == last[(h["project_name"], h["source_id"], h["account_id"])])]
     return kept + new_rows
+
+
+LEAD_TYPES = [("id", "bigint"), ("title", "string"), ("name", "string"), ("second_name", "string"),
+              ("last_name", "string"), ("company_title", "string"), ("company_id", "string"),
+              ("contact_id", "string"), ("is_return_customer", "string"), ("birthdate", "string"),
+              ("status_id", "string"), ("status_description", "string"), ("comments", "string"),
+              ("opportunity", "money"), ("is_manual_opportunity", "string"), ("assigned_by_id", "bigint"),
+              ("created_by_id", "bigint"), ("modify_by_id", "bigint"), ("date_create", "ts"), ("date_modify", "ts"),
+              ("date_closed", "ts"), ("opened", "string"), ("utm_source", "string"), ("utm_medium", "string"),
+              ("utm_campaign", "string"), ("utm_content", "string"), ("utm_term", "string")]
+
+
+def lead_page_ingest(root):
+    out = []
+    for p in _committed(root, "fact_leads_tmp"):
+        for rec in record_list(p["body"]):
+            if not is_obj(rec):
+                continue
+            f = folded(rec)
+            vals = []
+            for c, kind in LEAD_TYPES:
+                s = f.get(c)
+                if s is not None and date_like(c):
+                    s = s[:19]
+                vals.append(convert(s, kind))
+            out.append((*vals, p["project_id"], AS_OF))
+    return out
+
+
+def page_quarantine(root):
+    paths = {"deals_stage_history_tmp": ("result", "items"), "dim_deals_categories": ("result", "categories")}
+    out = []
+    for p in rows(root, "crm_pages"):
+        doc = parse(p["body"])
+        if p["status"] != 200:
+            reason = "status"
+        elif not is_obj(doc):
+            reason = "unparseable"
+        elif p["table_name"] == "custom_fields":
+            reason = None if is_obj(at(doc, ("result",))) else "no_records"
+        else:
+            reason = None if isinstance(at(doc, paths.get(p["table_name"], ("result",))), list) else "no_records"
+        if reason:
+            out.append(("crm", p["request_id"], p["page_no"], p["fetched_at"], p["status"], reason))
+    for p in rows(root, "ad_pages"):
+        doc = parse(p["body"])
+        lst = at(doc, ("data",) if p["platform"] == "meta" else ("results",))
+        if p["status"] != 200:
+            reason = "status"
+        elif not is_obj(doc):
+            reason = "unparseable"
+        elif not isinstance(lst, list) or p["platform"] not in ("meta", "google"):
+            reason = "no_records"
+        elif not lst:
+            reason = "empty"
+        else:
+            reason = None
+        if reason:
+            out.append(("ads", p["request_id"], p["page_no"], p["fetched_at"], p["status"], reason))
+    return out
+
+
+def unknown_fields(root):
+    known = {"fact_deals_tmp": {c for c, _ in DEAL_TYPES}, "fact_leads_tmp": {c for c, _ in LEAD_TYPES}}
+    ps = [p for p in rows(root, "crm_pages") if p["table_name"] in known]
+
+    def good(p):
+        return p["status"] == 200 and record_list(p["body"]) is not None
+
+    counts = {}
+    for p in _best_fetches(ps, good):
+        if not good(p):
+            continue
+        for rec in record_list(p["body"]):
+            if not is_obj(rec):
+                continue
+            for field in {k.lower() for k, _ in rec[1]} - known[p["table_name"]]:
+                key = (p["project_id"], p["table_name"], field)
+                counts[key] = counts.get(key, 0) + 1
+    return [(*k, v) for k, v in counts.items()]
+
+
+def _dictionary(root, table, path, columns, extra_last):
+    ps = [p for p in rows(root, "crm_pages") if p["table_name"] == table]
+
+    def good(p):
+        return p["status"] == 200 and record_list(p["body"], path) is not None
+
+    ok = {}
+    for p in ps:
+        ok[p["project_id"]] = ok.get(p["project_id"], True) and good(p)
+    tenants = {t for t, v in ok.items() if v}
+    out = []
+    for p in _best_fetches([p for p in ps if p["project_id"] in tenants], good):
+        for rec in record_list(p["body"], path):
+            if is_obj(rec):
+                f = folded(rec)
+                vals = [convert(f.get(c), kind) for c, kind in columns]
+                out.append((*vals, *extra_last(p)))
+    return tenants, out
+
+
+def dictionary_replace(root):
+    cols = [("id", "bigint"), ("entity_id", "string"), ("status_id", "string"), ("name", "string"),
+            ("sort", "string"), ("category_id", "string")]
+    tenants, fresh = _dictionary(root, "dim_status", ("result",), cols, lambda p: (AS_OF, p["project_id"]))
+    kept = [tuple(r.values()) for r in rows(root, "status_dict") if r["project_id"] not in tenants]
+    return kept + fresh
+
+
+def category_dictionary_refresh(root):
+    cols = [("id", "string"), ("name", "string"), ("sort", "bigint"), ("entitytypeid", "bigint")]
+    return _dictionary(root, "dim_deals_categories", ("result", "categories"), cols,
+                       lambda p: (p["project_id"], AS_OF))[1]
+
+
+def task_history_events(root):
+    out = []
+    for p, i, rec in good_records(root, "tasks_history_tmp"):
+        m = record_map(rec)
+        val = None
+        for k, v in rec[1]:
+            if k == "value":
+                val = v
+        vm = {k: text(v) for k, v in val[1]} if is_obj(val) else {}
+        out.append((p["task_id"], to_ts_day_first(m.get("createdDate")), m.get("field"), vm.get("from"),
+                    vm.get("to"), p["project_id"]))
+    return out
+
+
+def task_history_sync(root):
+    closed = {(c["project_id"], c["task_id"]) for c in rows(root, "task_changes")
+              if c["field_name"] == "STATUS" and c["value_after"] == "5"}
+    opened = {(t["project_id"], t["id"]) for t in rows(root, "task_log")} - closed
+    stored = {tuple(c[k] for k in ("task_id", "created_date", "field_name", "value_before", "value_after", "project_id"))
+              for c in rows(root, "task_changes")}
+    return list({e for e in task_history_events(root)
+                 if e[1] is not None and (e[5], e[0]) in opened and e not in stored})
+
+
+def task_page_ingest(root):
+    ps = [p for p in rows(root, "crm_pages") if p["table_name"] == "tasks_tmp"]
+
+    def good(p):
+        return p["status"] == 200 and record_list(p["body"]) is not None
+
+    out = []
+    for p in _best_fetches(ps, good):
+        if not good(p):
+            continue
+        for rec in record_list(p["body"]):
+            if not is_obj(rec):
+                continue
+            raw = {}
+            for k, v in rec[1]:
+                raw[k.lower()] = v
+            links = raw.get("ufcrmtask")
+            if not isinstance(links, list) or not links:
+                continue
+            f = folded(rec)
+            cd = f.get("changeddate")
+            for link in links:
+                out.append((f.get("id"), to_ts(cd[:19]) if cd is not None else None, text(link), p["project_id"], AS_OF))
+    return out
+
+
+def custom_field_latest(root):
+    best = {}
+    for r in unpivot_fields(root):
+        _, _, _, _, rid, field, value, dm, proj = r
+        if dm is None or field in ("ID", "DATE_MODIFY"):
+            continue
+        key = (proj, rid, field)
+        if key not in best or dm > best[key][0]:
+            best[key] = (dm, {value})
+        elif dm == best[key][0]:
+            best[key][1].add(value)
+    return [(k[0], k[1], k[2], v, dm) for k, (dm, vals) in best.items() for v in vals]
+
+
+def enum_items(root):
+    ps = [p for p in rows(root, "crm_pages") if p["table_name"] == "custom_fields"]
+
+    def good(p):
+        return p["status"] == 200 and is_obj(at(parse(p["body"]), ("result",)))
+
+    out = []
+    for p in _best_fetches(ps, good):
+        if not good(p):
+            continue
+        for uf, meta in at(parse(p["body"]), ("result",))[1]:
+            items = at(meta, ("items",)) if is_obj(meta) else None
+            if isinstance(items, list):
+                for it in items:
+                    if is_obj(it):
+                        d = {k: text(v) for k, v in it[1]}
+                        out.append((p["project_id"], uf, d.get("ID"), d.get("VALUE")))
+    return out
+
+
+def enum_dimensions(root):
+    mapping = {(r["dim_name"], r["uf_id"]) for r in rows(root, "field_dims")}
+    return [(dim, uf, i, n, proj) for proj, uf, i, n in enum_items(root) for dim, u in mapping if u == uf]
+
+
+def custom_field_labels(root):
+    mapping = {(r["dim_name"], r["uf_id"]) for r in rows(root, "field_dims")}
+    dims = enum_dimensions(root)
+    out = []
+    for proj, rid, field, value, dm in custom_field_latest(root):
+        for dim, uf in mapping:
+            if uf != field:
+                continue
+            labels = [n for d, u, i, n, s in dims if d == dim and u == field and s == proj and i == value]
+            for label in labels or [None]:
+                out.append((proj, rid, field, value, dim, label))
+    return out
