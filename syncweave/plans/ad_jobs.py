@@ -347,7 +347,8 @@ def _replay_account(pdf: pd.DataFrame) -> pd.DataFrame:
         if step > 0 and dated:
             del state[max(dated)]
         for d in part["date"]:
-            state.setdefault(d, set()).add(step)
+            if not pd.isna(d):
+                state.setdefault(d, set()).add(step)
     key = pdf.iloc[0]
     rows = [(key.project_name, key.source_id, key.account_id, s, d) for d, steps in state.items() for s in steps]
     return pd.DataFrame(rows, columns=["project_name", "source_id", "account_id", "step", "date"])
@@ -374,6 +375,13 @@ def meta_week_replay(spark: SparkSession, root: str) -> DataFrame:
     new_rows = ads.meta_insight_rows(stepped, carry=["step"]).select(*ads.META_COLUMNS, "step")
     old_rows = history.select(*ads.META_COLUMNS).withColumn("step", F.lit(0))
     rows = old_rows.unionByName(new_rows)
-    pairs = rows.select(*ACCOUNT_KEY, "step", "date").distinct()
+    dated = rows.filter(F.col("date").isNotNull())
+    # Every committed step takes part, even one whose pages hold no rows:
+    # it still removes the account's last day.
+    markers = steps.select(*ACCOUNT_KEY, "step", F.lit(None).cast("date").alias("date"))
+    pairs = dated.select(*ACCOUNT_KEY, "step", "date").distinct().unionByName(markers)
     survivors = pairs.groupBy(*ACCOUNT_KEY).applyInPandas(_replay_account, REPLAY_SCHEMA)
-    return rows.join(survivors, [*ACCOUNT_KEY, "step", "date"], "left_semi").select(*ads.META_COLUMNS).distinct()
+    kept = dated.join(survivors, [*ACCOUNT_KEY, "step", "date"], "left_semi")
+    # Rows without a readable day are never the last day, so they all stay.
+    undated = rows.filter(F.col("date").isNull())
+    return kept.unionByName(undated).select(*ads.META_COLUMNS).distinct()

@@ -714,3 +714,47 @@ def custom_field_labels(root):
             for label in labels or [None]:
                 out.append((proj, rid, field, value, dim, label))
     return out
+
+
+def meta_stream_history(root):
+    best = {}
+    for r in meta_insight_rows(root):
+        key = (r[15], r[16], r[5], r[6], r[10])
+        if key not in best or r[4] > best[key][0]:
+            best[key] = (r[4], set())
+        if r[4] == best[key][0]:
+            best[key][1].add(tuple(r[5:]))
+    return list({row for _, rs in best.values() for row in rs})
+
+
+def meta_week_replay(root):
+    accounts = routed(root, "facebook")
+    req = {k: v for k, v in _ad_requests(root, "meta", "data").items() if k[:3] in accounts}
+    first_failed = {}
+    for k, r in req.items():
+        if not r["good"] and r["ws"] is not None:
+            first_failed[k[:3]] = min(first_failed.get(k[:3], r["ws"]), r["ws"])
+    committed = {k: r for k, r in req.items()
+                 if r["good"] and (k[:3] not in first_failed or (r["ws"] is not None and r["ws"] < first_failed[k[:3]]))}
+    by_page = {}
+    for row in meta_insight_rows(root):
+        by_page.setdefault((row[0], row[1], row[2], row[15], row[16]), []).append(tuple(row[5:]))
+    state = {}
+    for h in rows(root, "ad_daily"):
+        k = (h["project_name"], h["source_id"], h["account_id"])
+        if k in accounts:
+            state.setdefault(k, []).append(tuple(h[c] for c in HISTORY_META))
+    steps = {}
+    for k, r in committed.items():
+        steps.setdefault(k[:3], []).append((r["ws"], k[3], r["pages"]))
+    for acc, reqs in steps.items():
+        for ws, rid, pages in sorted(reqs, key=lambda x: (x[0], x[1])):
+            cur = state.get(acc, [])
+            dates = [row[5] for row in cur if row[5] is not None]
+            if dates:
+                last = max(dates)
+                cur = [row for row in cur if row[5] != last]
+            for p in pages:
+                cur = cur + by_page.get((p["request_id"], p["page_no"], p["fetched_at"], acc[0], acc[1]), [])
+            state[acc] = cur
+    return list({row for rs in state.values() for row in rs})
