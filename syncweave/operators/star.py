@@ -3,10 +3,11 @@ marketing fact that refers to it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.operators.incremental import ACCOUNT_KEY
+from syncweave.operators.numbering import dense_numbers
 
 AD_KEY = [*ACCOUNT_KEY, "ad_id"]
 GROUP = ["project_name", "platform"]
@@ -38,9 +39,9 @@ def first_seen(rows: DataFrame) -> DataFrame:
 def number_ads(ads: DataFrame, offset: DataFrame | None = None) -> DataFrame:
     """Dense ``cons_ad_id`` per (project_name, platform) in first-seen order:
     first date, then account, ad and source id. With ``offset`` (per group
-    ``next_key``) numbering continues from there instead of 0."""
-    w = Window.partitionBy(*GROUP).orderBy(*KEY_ORDER)
-    numbered = ads.withColumn("_rn", F.row_number().over(w) - 1)
+    ``next_key``) numbering continues from there instead of 0. Numbering is
+    distributed: a project with most of the ads still spreads over tasks."""
+    numbered = dense_numbers(ads, GROUP, KEY_ORDER, "_rn")
     if offset is None:
         return numbered.withColumn("cons_ad_id", F.col("_rn").cast("bigint")).drop("_rn")
     return (
