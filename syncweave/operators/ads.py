@@ -206,26 +206,42 @@ def google_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) ->
 
 def load_counts(refreshes: dict[str, Refresh], rejections: DataFrame) -> DataFrame:
     """Per routed account: rows stored, after trimming, newly decoded, combined,
-    and rejected pages. Counts are partial aggregates joined on the account
-    key; the account table is small."""
+    and rejected pages.
 
+    Stored and trimmed counts come from one aggregate of the stored history
+    per (account, day), which is small: trimming removes exactly the last
+    day's rows of refreshed accounts. Google history keeps repeats, so its
+    combined count is trimmed plus new; Meta collapses repeats, so its
+    combined count is taken from the refresh result.
+    """
     counts = ["existing", "trimmed", "new_rows", "combined", "failed_pages"]
-    tagged, accounts = [], []
+    parts = []
     for platform, r in refreshes.items():
-        accounts.append(r.accounts.select(*ACCOUNT_KEY).withColumn("platform", F.lit(platform)))
-        for df, name in ((r.existing, "existing"), (r.trimmed, "trimmed"),
-                         (r.new_rows, "new_rows"), (r.result, "combined")):
-            tagged.append(df.select(*ACCOUNT_KEY, F.lit(name).alias("kind")))
-    tagged.append(rejections.select(*ACCOUNT_KEY, F.lit("failed_pages").alias("kind")))
-    rows = tagged[0]
-    for t in tagged[1:]:
-        rows = rows.unionByName(t)
-    # One aggregation over all parts (partial on the map side), pivoted to
-    # one column per count.
-    per = rows.groupBy(*ACCOUNT_KEY).pivot("kind", counts).agg(F.count(F.lit(1)))
-    acc = accounts[0]
-    for a in accounts[1:]:
-        acc = acc.unionByName(a)
-    return acc.join(per, ACCOUNT_KEY, "left").select(
+        per_day = r.existing.groupBy(*ACCOUNT_KEY, "date").agg(F.count(F.lit(1)).alias("_n"))
+        last = per_day.groupBy(*ACCOUNT_KEY).agg(F.sum("_n").alias("existing"), F.max("date").alias("_last"))
+        on_last = per_day.join(last.select(*ACCOUNT_KEY, F.col("_last").alias("date")), [*ACCOUNT_KEY, "date"]) \
+            .select(*ACCOUNT_KEY, F.col("_n").alias("_last_n"))
+        new = r.new_rows.groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("new_rows"))
+        acc = (
+            r.accounts.select(*ACCOUNT_KEY).withColumn("platform", F.lit(platform))
+            .join(last.drop("_last"), ACCOUNT_KEY, "left")
+            .join(on_last, ACCOUNT_KEY, "left")
+            .join(r.refreshed.withColumn("_refreshed", F.lit(True)), ACCOUNT_KEY, "left")
+            .join(new, ACCOUNT_KEY, "left")
+            .withColumn("existing", F.coalesce("existing", F.lit(0)))
+            .withColumn("new_rows", F.coalesce("new_rows", F.lit(0)))
+            .withColumn("trimmed", F.col("existing") - F.when(F.col("_refreshed"), F.coalesce("_last_n", F.lit(0))).otherwise(0))
+        )
+        if platform == "google":
+            acc = acc.withColumn("combined", F.col("trimmed") + F.col("new_rows"))
+        else:
+            combined = r.result.groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("combined"))
+            acc = acc.join(combined, ACCOUNT_KEY, "left")
+        parts.append(acc.select(*ACCOUNT_KEY, "platform", "existing", "trimmed", "new_rows", "combined"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    failed = rejections.groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("failed_pages"))
+    return out.join(failed, ACCOUNT_KEY, "left").select(
         *ACCOUNT_KEY, "platform", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )

@@ -115,3 +115,21 @@ def trim_last_day(history: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.max("date").alias("date"))
     )
     return history.join(last, [*ACCOUNT_KEY, "date"], "left_anti").select(*history.columns)
+
+
+def delta_range_filter(rows: DataFrame, bounds: DataFrame, field: str, keys: list[str],
+                       lower: str = "window_start", upper: str = "window_end") -> DataFrame:
+    """Rows whose ``field`` lies in their scope's range, both ends inclusive.
+
+    ``bounds`` holds one range per scope (tenant, or tenant and table); it is
+    registry-sized, so the join is left to the planner's size check.
+    """
+    b = bounds.select(*keys, F.col(lower).alias("_lo"), F.col(upper).alias("_hi"))
+    return rows.join(b, keys).filter(F.col(field).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
+
+
+def delta_order(rows: DataFrame, delta_column: str) -> DataFrame:
+    """Order staged rows by tenant, change time and id within each task, as the
+    API returns them; Parquet files then carry tight min/max statistics for
+    tenant and time filters."""
+    return rows.sortWithinPartitions("project_id", delta_column, "id")

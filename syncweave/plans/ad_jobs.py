@@ -385,3 +385,40 @@ def meta_week_replay(spark: SparkSession, root: str) -> DataFrame:
     # Rows without a readable day are never the last day, so they all stay.
     undated = rows.filter(F.col("date").isNull())
     return kept.unionByName(undated).select(*ads.META_COLUMNS).distinct()
+
+
+META_FIELDS = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "impressions", "reach", "clicks", "spend"]
+GOOGLE_FIELDS = ["ad_group.id", "ad_group.name", "campaign.id", "campaign.name", "metrics.impressions",
+                 "metrics.clicks", "metrics.engagements", "metrics.cost_micros", "segments.date"]
+
+
+def ad_request_parameters(plan: DataFrame) -> DataFrame:
+    """Request parameters of each planned ad window.
+
+    Meta insights: a JSON ``time_range`` with both bounds, ad level, one row
+    per day and the requested fields. Google: a report query over ad groups,
+    one row per ad group and day, for the inclusive date range.
+    """
+    fmt = "yyyy-MM-dd"
+    meta = F.create_map(
+        F.lit("time_range"),
+        F.to_json(F.struct(F.date_format("window_start", fmt).alias("since"),
+                           F.date_format("window_end", fmt).alias("until"))),
+        F.lit("level"), F.lit("ad"),
+        F.lit("time_increment"), F.lit("1"),
+        F.lit("fields"), F.lit(",".join(META_FIELDS)),
+    )
+    google = F.create_map(
+        F.lit("query"),
+        F.format_string(
+            f"SELECT {', '.join(GOOGLE_FIELDS)} FROM ad_group WHERE segments.date BETWEEN '%s' AND '%s'",
+            F.date_format("window_start", fmt), F.date_format("window_end", fmt),
+        ),
+    )
+    params = F.when(F.col("platform") == "meta", meta).otherwise(google)
+    return plan.select(*ACCOUNT_KEY, "platform", "window_no", params.alias("params"))
+
+
+def ads_request_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters of every planned Meta and Google request."""
+    return ad_request_parameters(ads_request_plan(spark, root))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncweave import schemas
 from syncweave.operators import crm, reshape
 from syncweave.operators.ads import ad_page_rejections
+from syncweave.operators.incremental import delta_order
 from syncweave.sources import pages as landed
 from syncweave.sources.tables import read_table
 from syncweave.session import prepare, run_dir
@@ -104,7 +105,7 @@ def crm_commit_point(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest_job(spark: SparkSession, root: str, table: schemas.CrmTable, job: str) -> DataFrame:
     pages = _pages(spark, root)
-    rows = crm.ingest(pages, table, AS_OF)
+    rows = delta_order(crm.ingest(pages, table, AS_OF), table.delta_column)
     out = run_dir(spark, job)
     rejected = crm.quarantine_crm(pages.filter(F.col("table_name") == table.pages_table))
     write_quarantine(rejected, f"{out}/quarantine")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from syncweave import schemas
 from syncweave.operators import crm
+from syncweave.operators.incremental import delta_order
 from syncweave.plans import snapshots
 from syncweave.plans.crm_ingest import append_staging, write_quarantine
 from syncweave.session import prepare, run_dir
@@ -166,7 +167,7 @@ def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF) -
         loads = settings.filter(
             ~F.coalesce(F.array_contains("exceptions", F.lit(table.name)), F.lit(False))
         ).select("project_id")
-        rows = crm.ingest(pages, table, as_of).join(loads, "project_id", "left_semi")
+        rows = delta_order(crm.ingest(pages, table, as_of).join(loads, "project_id", "left_semi"), table.delta_column)
         staged[table.name] = append_staging(rows, f"{out}/staging/{table.log_table}")
         base = read_table(spark, root, table.log_table)
         logs[table.name] = base.unionByName(staged[table.name].select(*base.columns))

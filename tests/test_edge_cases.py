@@ -238,3 +238,24 @@ def test_micros_to_currency_exact(spark):
     df = spark.createDataFrame([(1234567,), (0,), (9_000_000_000_000_000_000,)], "m bigint")
     out = [r[0] for r in df.select(micros_to_currency(F.col("m"))).collect()]
     assert out == [Decimal("1.234567"), Decimal("0.000000"), Decimal("9000000000000.000000")]
+
+
+def test_range_filter_is_inclusive_per_tenant(spark):
+    rows = spark.createDataFrame([("A", T(2024, 1, 1)), ("A", T(2024, 1, 2)), ("A", T(2024, 1, 3)), ("B", T(2024, 1, 2))],
+                                 "project_id string, date_modify timestamp_ntz")
+    bounds = spark.createDataFrame([("A", T(2024, 1, 1), T(2024, 1, 2)), ("B", T(2024, 1, 3), T(2024, 1, 4))],
+                                   "project_id string, window_start timestamp_ntz, window_end timestamp_ntz")
+    out = sorted(tuple(r) for r in incremental.delta_range_filter(rows, bounds, "date_modify", ["project_id"]).collect())
+    assert out == [("A", T(2024, 1, 1)), ("A", T(2024, 1, 2))]
+
+
+def test_ad_request_parameters(spark):
+    from syncweave.plans.ad_jobs import ad_request_parameters
+    plan = spark.createDataFrame([("p", 1, 1, "meta", 0, D(2024, 1, 1), D(2024, 1, 8)),
+                                  ("p", 2, 2, "google", 0, D(2024, 1, 1), D(2025, 1, 1))],
+                                 "project_name string, source_id bigint, account_id bigint, platform string, "
+                                 "window_no int, window_start date, window_end date")
+    got = {r.platform: r.params for r in ad_request_parameters(plan).collect()}
+    assert json.loads(got["meta"]["time_range"]) == {"since": "2024-01-01", "until": "2024-01-08"}
+    assert got["meta"]["level"] == "ad" and got["meta"]["time_increment"] == "1"
+    assert got["google"]["query"].endswith("BETWEEN '2024-01-01' AND '2025-01-01'")
