@@ -20,28 +20,76 @@ from pyspark.sql import functions as F
 from syncweave.session import cut_lineage
 
 
-def dense_numbers(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "row_no",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0-based position of each row within its group in
-    ``order`` (which must be a total order within the group)."""
+def _place(df: DataFrame, keys: Sequence, partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``keys``; tag each row with its partition
+    and position. Positions must come from one fixed layout, so the sorted
+    rows are materialised in the shared checkpoint folder."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*groups, *order]
-    # Positions must come from one fixed layout, so the sorted rows are
-    # materialised in the shared checkpoint folder before they are counted.
-    placed = cut_lineage(
+    return cut_lineage(
         df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id()),
         spark,
     )
+
+
+def _numbered(placed: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     blocks = placed.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # Group keys may be NULL (a group of their own), so they match null-safely.
+    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_pid", *groups]], "_first", "_offset")
+    cond = F.col("_pid") == F.col("_o__pid")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     return (
-        placed.join(F.broadcast(offsets), ["_pid", *groups])
+        placed.join(F.broadcast(o), cond)
         .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint"))
-        .drop("_pid", "_pos", "_first", "_offset")
+        .drop("_first", "_offset", *[f"_o_{c}" for c in ["_pid", *groups]])
+    )
+
+
+def dense_numbers(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "row_no",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 0-based position of each row within its group in
+    ``order`` (which must be a total order within the group)."""
+    placed = _place(df, [*groups, *order], partitions)
+    return _numbered(placed, groups, name).drop("_pid", "_pos")
+
+
+def ordered_steps(df: DataFrame, groups: Sequence[str], order: Sequence, value: str,
+                  step: str = "step", previous: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Add ``step`` (1-based position within the group) and ``previous``
+    (``value`` of the preceding row of the same group, NULL for the first).
+
+    The previous row is found inside each range partition with a window over
+    the partition id (partitions are balanced by the range sampling, so this
+    shuffle has no hot task); a partition's first row looks at the last row
+    of the nearest non-empty partition before it, from a table with one row
+    per partition.
+    """
+    placed = _place(df, [*groups, *order], partitions)
+    numbered = _numbered(placed, groups, "_n")
+    key = F.struct(*[F.col(g) for g in groups])
+    inside = Window.partitionBy("_pid").orderBy("_pos")
+    with_lag = (
+        numbered.withColumn("_key", key)
+        .withColumn("_prev_key", F.lag("_key").over(inside))
+        .withColumn("_prev_val", F.lag(value).over(inside))
+    )
+    ends = placed.groupBy("_pid").agg(F.max_by(F.struct(key.alias("k"), F.col(value).alias("v")), "_pos").alias("_last"))
+    ends = ends.withColumn("_before", F.lag("_last").over(Window.orderBy("_pid"))).select("_pid", "_before")
+    joined = with_lag.join(F.broadcast(ends), "_pid", "left")
+    prev = (
+        F.when(F.col("_prev_key").isNotNull(),
+               F.when(F.col("_prev_key").eqNullSafe(F.col("_key")), F.col("_prev_val")))
+        .when(F.col("_before.k").eqNullSafe(F.col("_key")), F.col("_before.v"))
+    )
+    return (
+        joined.withColumn(previous, prev)
+        .withColumn(step, (F.col("_n") + 1).cast("int"))
+        .drop("_pid", "_pos", "_n", "_key", "_prev_key", "_prev_val", "_before")
     )

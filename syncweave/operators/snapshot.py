@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncweave.operators.numbering import ordered_steps
+
 
 def latest_versions(
     log: DataFrame,
@@ -125,15 +127,15 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     """Each deal's stage path: every distinct event with the stage it left.
 
     Events of a deal ``(project_id, owner_id)`` are ordered by created time,
-    then event id; the remaining columns only make the order total.
+    then event id; the remaining columns only make the order total. The
+    steps are computed without gathering a deal's events in one task.
     """
     order = ["created_time", "id", "type_id", "category_id", "stage_semantic_id", "stage_id"]
-    w = Window.partitionBy("project_id", "owner_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return events.filter(F.col("created_time").isNotNull()).select(
-        "project_id", "owner_id", "id", "created_time", "stage_id",
-        F.lag("stage_id").over(w).alias("from_stage_id"),
-        F.row_number().over(w).cast("int").alias("step"),
+    steps = ordered_steps(
+        events.filter(F.col("created_time").isNotNull()), ["project_id", "owner_id"],
+        [F.col(c).asc_nulls_first() for c in order], "stage_id", "step", "from_stage_id",
     )
+    return steps.select("project_id", "owner_id", "id", "created_time", "stage_id", "from_stage_id", "step")
 
 
 def stage_names(deals: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -145,7 +145,15 @@ class SyncResult:
     exports: DataFrame
 
 
-def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF) -> SyncResult:
+def _loading(settings: DataFrame, table: str) -> DataFrame:
+    """Tenants that load ``table`` (not named in their exclusions)."""
+    return settings.filter(
+        ~F.coalesce(F.array_contains("exceptions", F.lit(table)), F.lit(False))
+    ).select("project_id")
+
+
+def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF,
+         stored_categories: DataFrame | None = None) -> SyncResult:
     """One CRM sync over landed pages, for every tenant at once.
 
     1. Decode committed windows of each delta table for registered tenants
@@ -164,19 +172,25 @@ def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF) -
 
     staged, logs = {}, {}
     for table in schemas.DELTA_TABLES:
-        loads = settings.filter(
-            ~F.coalesce(F.array_contains("exceptions", F.lit(table.name)), F.lit(False))
-        ).select("project_id")
+        loads = _loading(settings, table.name)
         rows = delta_order(crm.ingest(pages, table, as_of).join(loads, "project_id", "left_semi"), table.delta_column)
         staged[table.name] = append_staging(rows, f"{out}/staging/{table.log_table}")
         base = read_table(spark, root, table.log_table)
         logs[table.name] = base.unionByName(staged[table.name].select(*base.columns))
 
+    # Dictionaries are replaced only for tenants that load them and whose
+    # fetch succeeded; every other tenant keeps what is stored.
     status_tenants, status_rows = crm.decode_status_dictionary(pages, as_of)
+    status_tenants = status_tenants.join(_loading(settings, "dim_status"), "project_id", "left_semi")
+    status_rows = status_rows.join(status_tenants, "project_id", "left_semi")
     cat_tenants, cat_rows = crm.decode_categories(pages, as_of)
+    cat_tenants = cat_tenants.join(_loading(settings, "dim_deals_categories"), "project_id", "left_semi")
+    cat_rows = cat_rows.join(cat_tenants, "project_id", "left_semi")
+    if stored_categories is None:
+        stored_categories = spark.createDataFrame([], cat_rows.schema)
     current = rebuild(logs["fact_deals"], logs["fact_leads"], logs["deals_stage_history"])
     current["dim_status"] = crm.replace_tenants(read_table(spark, root, "status_dict"), status_tenants, status_rows)
-    current["dim_deals_categories"] = cat_rows
+    current["dim_deals_categories"] = crm.replace_tenants(stored_categories, cat_tenants, cat_rows)
     stored = publish(current, f"{out}/current")
     exports = export_tenants(stored, accounts, f"{out}/export")
     return SyncResult(staged, stored, exports)
