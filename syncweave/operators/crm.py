@@ -163,6 +163,8 @@ def unknown_fields(pages: DataFrame) -> DataFrame:
 
 def quarantine_crm(pages: DataFrame) -> DataFrame:
     """CRM pages that cannot be used, with the first reason that applies."""
+    if "reason" in pages.columns:
+        return pages.filter(F.col("reason").isNotNull()).drop("records", "good", "_tie")
     meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
     tbl = with_crm_records(pages)
     has = F.when(F.col("table_name") == "custom_fields", meta.isNotNull()).otherwise(F.col("records").isNotNull())
@@ -247,7 +249,9 @@ def custom_field_rows(pages: DataFrame) -> DataFrame:
 def custom_field_metadata(pages: DataFrame) -> DataFrame:
     """Enumeration items of custom fields, from the tenants' field metadata:
     ``(project_id, uf_id, id, name)``, one fetch per page."""
-    tbl = with_crm_records(pages.filter(F.col("table_name") == "custom_fields"), "custom_fields")
+    tbl = pages.filter(F.col("table_name") == "custom_fields")
+    if "good" not in tbl.columns:
+        tbl = with_crm_records(tbl, "custom_fields")
     chosen = one_fetch_per_page(tbl).filter("good")
     meta = F.from_json(
         F.col("body"), "`result` map<string, struct<items: array<struct<ID: string, VALUE: string>>>>"

@@ -167,7 +167,7 @@ def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF,
     prepare(spark)
     accounts = read_table(spark, root, "crm_accounts")
     settings = registry.tenant_settings(accounts)
-    pages = read_table(spark, root, "crm_pages")
+    pages = landed.parse_landed(read_table(spark, root, "crm_pages"))
     write_quarantine(crm.quarantine_crm(pages), f"{out}/quarantine")
 
     staged, logs = {}, {}

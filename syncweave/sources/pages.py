@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave.functions.records import list_at, parses
+from syncweave.session import cut_lineage
 from syncweave.schemas import RECORD_PATHS, record_path
 
 CRM_PATH_TABLES = tuple(RECORD_PATHS)
@@ -54,11 +55,38 @@ def with_crm_records(pages: DataFrame, pages_table: str | None = None) -> DataFr
 
 def parsed_pages(pages: DataFrame, pages_table: str) -> DataFrame:
     """Pages of one table parsed once, with the raw body replaced by a hash
-    that breaks ties between fetches, so later shuffles move records only."""
+    that breaks ties between fetches, so later shuffles move records only.
+    Pages already parsed by :func:`parse_landed` are only filtered."""
+    if "records" in pages.columns and "_tie" in pages.columns:
+        return pages.filter(F.col("table_name") == pages_table).drop("body")
     tbl = with_crm_records(pages.filter(F.col("table_name") == pages_table), pages_table)
     return tbl.withColumn("_tie", F.xxhash64("body")).drop("body")
 
 
+def parse_landed(pages: DataFrame) -> DataFrame:
+    """Parse every landed CRM page once and materialise the result.
+
+    Keeps the parsed ``records``, ``good``, the body hash ``_tie`` and a
+    quarantine ``reason``; the raw body stays only on rejected pages, which
+    are kept for inspection. Every decoding step of a sync then reads this
+    table instead of parsing the bodies again.
+    """
+    meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
+    tbl = with_crm_records(pages)
+    has = F.when(F.col("table_name") == "custom_fields", meta.isNotNull()).otherwise(F.col("records").isNotNull())
+    reason = (
+        F.when(F.col("status") != 200, "status")
+        .when(~parses(F.col("body")), "unparseable")
+        .when(~has, "no_records")
+    )
+    out = (
+        tbl.withColumn("reason", reason)
+        .withColumn("_tie", F.xxhash64("body"))
+        .withColumn("body", F.when(F.col("reason").isNotNull() | (F.col("table_name") == "custom_fields"), F.col("body")))
+    )
+    return cut_lineage(out)
+
+
 REQUEST_KEY = ["project_id", "table_name", "request_id"]
 
 
