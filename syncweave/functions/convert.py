@@ -86,3 +86,9 @@ def convert(text: Column, dtype: str) -> Column:
 def micros_to_currency(micros: Column) -> Column:
     """Cost in micros to currency units, exactly (six decimals, no rounding)."""
     return (micros.cast("decimal(20,0)") / F.lit(1000000).cast("decimal(7,0)")).cast("decimal(20,6)")
+
+
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, built from its text
+    so that the session time zone cannot shift it."""
+    return F.lit(value.strftime("%Y-%m-%dT%H:%M:%S.%f")).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncweave import schemas
-from syncweave.functions.convert import convert, to_bigint, to_timestamp_day_first
+from syncweave.functions.convert import convert, to_bigint, to_timestamp_day_first, ntz
 from syncweave.functions.records import (
     TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, list_at, parses,
 )
@@ -60,7 +60,7 @@ def ingest(pages: DataFrame, table: schemas.CrmTable, as_of: dt.datetime) -> Dat
     committed = committed_pages(pages, table.pages_table)
     records = explode_records(committed, ["project_id"])
     cols = conform(F.col("record"), table.columns)
-    stamp = F.lit(as_of).cast("timestamp_ntz").alias("insert_date")
+    stamp = ntz(as_of).alias("insert_date")
     if table is schemas.DEALS_STAGE_HISTORY:
         return records.select(*cols, stamp, "project_id")
     return records.select(*cols, "project_id", stamp)
@@ -79,7 +79,7 @@ def decode_status_dictionary(pages: DataFrame, as_of: dt.datetime) -> tuple[Data
     tenants, chosen = good_dictionary_fetches(pages, "dim_status")
     rows = explode_records(chosen, ["project_id"]).select(
         *conform(F.col("record"), schemas.STATUS_COLUMNS, cut_dates=False),
-        F.lit(as_of).cast("timestamp_ntz").alias("insert_date"), "project_id",
+        ntz(as_of).alias("insert_date"), "project_id",
     )
     return tenants, rows
 
@@ -89,7 +89,7 @@ def decode_categories(pages: DataFrame, as_of: dt.datetime) -> tuple[DataFrame,
     tenants, chosen = good_dictionary_fetches(pages, "dim_deals_categories")
     rows = explode_records(chosen, ["project_id"]).select(
         *conform(F.col("record"), schemas.CATEGORY_COLUMNS, cut_dates=False),
-        "project_id", F.lit(as_of).cast("timestamp_ntz").alias("insert_date"),
+        "project_id", ntz(as_of).alias("insert_date"),
     )
     return tenants, rows
 
@@ -202,7 +202,7 @@ def task_links_from_pages(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
         convert(cut19(get(folded, "changeddate")), "timestamp_ntz").alias("changeddate"),
         F.explode(links).alias("ufcrmtask"),
         "project_id",
-        F.lit(as_of).cast("timestamp_ntz").alias("insert_date"),
+        ntz(as_of).alias("insert_date"),
     )
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.functions.convert import ntz
 from syncweave import schemas
 
 DEFAULT_AD_START = dt.date(2022, 1, 1)
@@ -49,7 +50,7 @@ def daily_windows(spans: DataFrame, as_of: dt.datetime, start: str = "watermark"
     """Split ``[watermark, as_of - 3h]`` into one-day windows anchored at the
     watermark. Neighbours share end points, the last is clipped, and a
     watermark past the cutoff gives one inverted window."""
-    cutoff = F.lit(as_of - CUTOFF_LAG).cast("timestamp_ntz")
+    cutoff = ntz(as_of - CUTOFF_LAG)
     span_us = F.timestamp_diff("MICROSECOND", F.col(start), cutoff)
     n = F.greatest(F.lit(1), F.ceil(span_us / F.lit(86_400_000_000)).cast("int"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from syncweave.functions.convert import ntz
 from syncweave import schemas
 from syncweave.operators import crm
 from syncweave.operators.incremental import delta_order
@@ -127,15 +128,19 @@ def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     good = landed.one_fetch_per_page(landed.parsed_pages(pages, "dim_deals_categories")).filter("good")
     tables["dim_deals_categories"] = landed.explode_records(good, ["project_id"]).select(
         *crm.conform(F.col("record"), schemas.CATEGORY_COLUMNS, cut_dates=False), "project_id",
-        F.lit(AS_OF).cast("timestamp_ntz").alias("insert_date"),
+        ntz(AS_OF).alias("insert_date"),
     )
     return tables
 
 
 def tenant_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export each tenant's five final tables as ';' CSV files with a header."""
-    tables = final_tables(spark, root)
-    return export_tenants(tables, read_table(spark, root, "crm_accounts"), run_dir(spark, "tenant_csv_export"))
+    out = run_dir(spark, "tenant_csv_export")
+    # Materialise the final tables once: range partitioning samples its input
+    # and the counts read it again, so exporting from a plan would rebuild it
+    # three times.
+    stored = publish(final_tables(spark, root), f"{out}/current")
+    return export_tenants(stored, read_table(spark, root, "crm_accounts"), f"{out}/export")
 
 
 @dataclass

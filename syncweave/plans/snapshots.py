@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from syncweave.functions.convert import ntz
 from syncweave import schemas
 from syncweave.operators import snapshot
 from syncweave.session import run_dir
@@ -103,7 +104,7 @@ def deals_upsert(spark: SparkSession, root: str) -> DataFrame:
     correctly; the merge never rereads the log.
     """
     log = read_table(spark, root, "deal_log")
-    split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
+    split = ntz(UPSERT_SPLIT)
     stored_cols = [*DEAL_OUT, "insert_date"]
     store = run_dir(spark, "deals_upsert")
     current = snapshot.latest_versions(log.filter(F.col("insert_date") < split), ["project_id", "id"], stored_cols)

@@ -259,3 +259,19 @@ def test_ad_request_parameters(spark):
     assert json.loads(got["meta"]["time_range"]) == {"since": "2024-01-01", "until": "2024-01-08"}
     assert got["meta"]["level"] == "ad" and got["meta"]["time_increment"] == "1"
     assert got["google"]["query"].endswith("BETWEEN '2024-01-01' AND '2025-01-01'")
+
+
+def test_session_time_zone_does_not_shift_clock_values(spark):
+    as_of = T(2025, 1, 1)
+    df = spark.createDataFrame([("A", T(2024, 12, 30, 21, 0))], "project_id string, watermark timestamp_ntz")
+    rows = [page("A", "fact_deals_tmp", 1, 0, {"result": [{"ID": "1", "DATE_MODIFY": "2024-03-10T02:30:00+03:00"}]},
+                 start=T(2024, 3, 1))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        windows = [(r.window_start, r.window_end) for r in incremental.daily_windows(df, as_of).orderBy("window_no").collect()]
+        staged = crm.ingest(pages_df(spark, rows), schemas.FACT_DEALS, as_of).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert windows == [(T(2024, 12, 30, 21), T(2024, 12, 31, 21))]
+    assert staged.insert_date == as_of and staged.date_modify == T(2024, 3, 10, 2, 30)
