@@ -181,23 +181,21 @@ def approx_distinct_deals(spark: SparkSession, root: str) -> DataFrame:
     return per.select("project_id", "rows", "est_deals", (F.col("rows") / total).alias("share"))
 
 
-def deal_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the deal snapshot as daily incremental runs would.
-
-    Daily loads (by calendar day of the load time) are merged in order. The
-    merge is associative, so every day's snapshot is a slowly changing
-    history: per deal, the days on which its latest version changed, each
-    valid until the next change. That history is written once (partitioned
-    by the day it took effect) instead of one full snapshot per day; the
-    snapshot after any day is the rows valid on it, and the final snapshot
-    is the rows still valid. The history is ordered by deal within each
-    file rather than split into one folder per day, which would write a
-    small file per day and task.
+def snapshot_history(log: DataFrame) -> DataFrame:
+    """Slowly changing history of the deal snapshot under daily loads.
+
+    Daily loads (by calendar day of the load time) merge in order. The merge
+    is associative, so the snapshot after day D holds, per deal, the latest
+    versions among loads up to D. The history keeps, per deal, each day on
+    which that set changed (``load_day``) and the next such day
+    (``valid_until``, NULL while current).
     """
-    log = read_table(spark, root, "deal_log").filter(F.col("id").isNotNull() & F.col("date_modify").isNotNull())
+    log = log.filter(F.col("id").isNotNull() & F.col("date_modify").isNotNull())
     keys = ["project_id", "id"]
-    day = F.to_date("insert_date")
-    per_day = snapshot.latest_versions(log.withColumn("load_day", day), [*keys, "load_day"], [*DEAL_OUT, "insert_date", "load_day"])
+    per_day = snapshot.latest_versions(
+        log.withColumn("load_day", F.to_date("insert_date")), [*keys, "load_day"],
+        [*DEAL_OUT, "insert_date", "load_day"],
+    )
     best = per_day.groupBy(*keys, "load_day").agg(F.max(F.struct("date_modify", "insert_date")).alias("best"))
     w = Window.partitionBy(*keys).orderBy("load_day")
     changes = (
@@ -206,8 +204,43 @@ def deal_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("valid_until", F.lead("load_day").over(w))
         .select(*keys, "load_day", "valid_until")
     )
-    history = per_day.join(changes, [*keys, "load_day"])
-    out = run_dir(spark, "deal_snapshot_replay")
-    history.sortWithinPartitions(*keys, "load_day").write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
+    return per_day.join(changes, [*keys, "load_day"])
+
+
+def snapshot_as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """The deal snapshot after the loads of ``day``: rows valid on that day."""
+    valid = (F.col("load_day") <= F.lit(day)) & (F.col("valid_until").isNull() | (F.col("valid_until") > F.lit(day)))
+    return history.filter(valid).select(*DEAL_OUT).distinct()
+
+
+def _stored_history(spark: SparkSession, root: str, job: str) -> DataFrame:
+    history = snapshot_history(read_table(spark, root, "deal_log"))
+    out = run_dir(spark, job)
+    # Ordered by deal within each file rather than split into a folder per
+    # day, which would write a small file per day and task.
+    history.sortWithinPartitions("project_id", "id", "load_day").write.mode("overwrite").parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def deal_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the deal snapshot as daily incremental runs would.
+
+    Every day's snapshot is kept as the slowly changing history written by
+    :func:`snapshot_history`; the final snapshot is the rows still valid.
+    """
+    stored = _stored_history(spark, root, "deal_snapshot_replay")
     return stored.filter(F.col("valid_until").isNull()).select(*DEAL_OUT).distinct()
+
+
+HISTORY_DAY = dt.date(2024, 12, 1)
+
+DEAL_HISTORY_AS_OF_SQL = LATEST_DEALS_SQL.replace(
+    "WHERE id IS NOT NULL AND date_modify IS NOT NULL",
+    "WHERE id IS NOT NULL AND date_modify IS NOT NULL AND CAST(insert_date AS DATE) <= DATE '2024-12-01'",
+)
+
+
+def deal_history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The deal snapshot as it stood after the loads of 2024-12-01, read from
+    the snapshot history (point-in-time reporting without a rebuild)."""
+    return snapshot_as_of(_stored_history(spark, root, "deal_history_as_of"), HISTORY_DAY)
