@@ -13,6 +13,7 @@ from syncweave.functions.convert import convert, to_bigint, to_timestamp_day_fir
 from syncweave.functions.records import (
     TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, list_at, parses,
 )
+from syncweave.session import prepare
 from syncweave.sources.pages import (
     committed_pages, explode_records, one_fetch_per_page, parsed_pages, with_crm_records,
 )
@@ -211,6 +212,7 @@ def custom_field_rows(pages: DataFrame) -> DataFrame:
     only non-empty values: NULL, '', numeric zero, false, [] and {} are
     dropped; the string '0' stays. Value text is as received (compact JSON
     for non-strings)."""
+    prepare(pages.sparkSession)
     tbl = pages.filter((F.col("table_name") == "deals_custom_fields_tmp") & (F.col("status") == 200))
     both = tbl.select(
         *PAGE_KEY[:3], "project_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave.functions.records import list_at, parses
-from syncweave.session import cut_lineage
+from syncweave.session import cut_lineage, prepare
 from syncweave.schemas import RECORD_PATHS, record_path
 
 CRM_PATH_TABLES = tuple(RECORD_PATHS)
@@ -33,6 +33,7 @@ def with_crm_records(pages: DataFrame, pages_table: str | None = None) -> DataFr
     record list). Custom-field metadata pages hold an object, not a list;
     their ``good`` says whether ``result`` is an object. When all pages are
     of one known table, only that table's record path is parsed."""
+    prepare(pages.sparkSession)
     meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
     if pages_table == "custom_fields":
         return pages.withColumn("records", F.lit(None).cast("array<map<string,string>>")).withColumn(
@@ -95,7 +96,11 @@ def one_fetch_per_page(pages: DataFrame, good: str = "good", keys: list[str] | N
     ``fetched_at``, then the smallest body (or body hash). A page is
     identified by its tenant, table, request and number unless ``keys``
     says otherwise."""
-    keys = keys or [*REQUEST_KEY, "page_no"]
+    if keys is None:
+        # Hash-partitioning by request satisfies this window and every later
+        # join or aggregate on the request, so the pages move only once.
+        keys = [*REQUEST_KEY, "page_no"]
+        pages = pages.repartition(*REQUEST_KEY)
     tie = "_tie" if "_tie" in pages.columns else "body"
     order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col(tie).asc_nulls_last()]
     w = Window.partitionBy(*keys).orderBy(*order)
