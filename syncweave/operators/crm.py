@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncweave import schemas
-from syncweave.functions.convert import convert, to_bigint, to_timestamp_day_first, ntz
+from syncweave.functions.convert import convert, ntz, to_timestamp_day_first
 from syncweave.functions.records import (
     TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, list_at, parses,
 )

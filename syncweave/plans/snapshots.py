@@ -170,15 +170,17 @@ APPROX_TOLERANCE = 0.01
 def approx_distinct_deals(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: rows, an estimate of distinct deals (HyperLogLog++ with 1%
     relative standard deviation) and its share of all rows. One aggregation
-    pass; the total comes from a window over the per-tenant rows, which are
-    few."""
+    pass with map-side sketches; the total is one row, broadcast to the
+    per-tenant rows."""
     log = read_table(spark, root, "deal_log").select("project_id", "id")
     per = log.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("id", APPROX_TOLERANCE).cast("double").alias("est_deals"),
     )
-    total = F.sum("rows").over(Window.partitionBy())
-    return per.select("project_id", "rows", "est_deals", (F.col("rows") / total).alias("share"))
+    total = per.agg(F.sum("rows").alias("_total"))
+    return per.crossJoin(F.broadcast(total)).select(
+        "project_id", "rows", "est_deals", (F.col("rows") / F.col("_total")).alias("share")
+    )
 
 
 def snapshot_history(log: DataFrame) -> DataFrame:
