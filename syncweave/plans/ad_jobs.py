@@ -304,17 +304,21 @@ def history_csv_write(spark: SparkSession, root: str) -> DataFrame:
     return files.read_csv(spark, out, files.written_schema(rows, parts)).select(*HISTORY_COLUMNS, "platform")
 
 
-def read_history(spark: SparkSession, base: str, projects: list[str] | None = None) -> DataFrame:
+def read_history(spark: SparkSession, base: str, projects: DataFrame | list[str] | None = None) -> DataFrame:
     """Read stored CSV history under ``base`` (one folder per project).
 
-    Requested projects without a folder simply contribute no rows: the
-    filter on the partition column prunes folders instead of listing them.
+    ``projects`` limits the scan: a list of names is a filter on the
+    partition column, so other folders are never listed or read; a DataFrame
+    of names is semi-joined on it (Spark prunes folders dynamically when that
+    pays). A requested project without a folder contributes no rows.
     """
     stored = spark.createDataFrame([], schemas.schema("ad_daily"))
     df = files.read_csv(spark, base, files.written_schema(stored, ["project_name"])).select(*HISTORY_COLUMNS)
-    if projects is not None:
-        df = df.filter(F.col("project_name").isin(projects))
-    return df
+    if projects is None:
+        return df
+    if isinstance(projects, list):
+        return df.filter(F.col("project_name").isin(projects))
+    return df.join(F.broadcast(projects.select("project_name").distinct()), "project_name", "left_semi")
 
 
 HISTORY_CSV_SCAN_SQL = """
@@ -326,12 +330,14 @@ FROM ad_daily
 
 def history_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Write all stored history as CSV per project, then scan the folders of
-    every project plus one that has none."""
+    every stored project plus one that has none."""
     history = read_table(spark, root, "ad_daily")
     out = run_dir(spark, "history_csv_scan")
     files.write_csv(history, out, ["project_name"])
-    projects = [r.project_name for r in history.select("project_name").distinct().collect()]
-    return read_history(spark, out, [*projects, "p_missing"])
+    requested = history.select("project_name").distinct().unionByName(
+        spark.createDataFrame([("p_missing",)], "project_name string")
+    )
+    return read_history(spark, out, requested).select(*HISTORY_COLUMNS)
 
 
 REPLAY_SCHEMA = "project_name string, source_id bigint, account_id bigint, step int, date date"

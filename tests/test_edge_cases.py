@@ -275,3 +275,12 @@ def test_session_time_zone_does_not_shift_clock_values(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert windows == [(T(2024, 12, 30, 21), T(2024, 12, 31, 21))]
     assert staged.insert_date == as_of and staged.date_modify == T(2024, 3, 10, 2, 30)
+
+
+def test_history_scan_of_missing_project_is_empty(spark, tmp_path):
+    from syncweave.plans.ad_jobs import read_history
+    history = _history(spark, [dict(date=D(2024, 1, 1)), dict(date=D(2024, 1, 2), project_name="q")])
+    files.write_csv(history, str(tmp_path / "h"), ["project_name"])
+    assert read_history(spark, str(tmp_path / "h"), ["p_missing"]).count() == 0
+    assert read_history(spark, str(tmp_path / "h"), ["q", "p_missing"]).count() == 1
+    assert read_history(spark, str(tmp_path / "nothing"), ["q"]).count() == 0
