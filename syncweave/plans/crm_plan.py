@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncweave import schemas
 from syncweave.operators import incremental
 from syncweave.sources import registry
+from syncweave.session import run_dir
 from syncweave.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -30,8 +31,10 @@ FROM (SELECT DISTINCT * FROM crm_accounts)
 
 def account_registry(spark: SparkSession, root: str) -> DataFrame:
     """The validated CRM tenant registry. Tenants listed with differing values
-    are reported by :func:`registry.conflicting_tenants`."""
-    return registry.crm_registry(read_table(spark, root, "crm_accounts"))
+    are flagged in a table of their own, written next to the run."""
+    reg = registry.crm_registry(read_table(spark, root, "crm_accounts"))
+    registry.conflicting_tenants(reg).write.mode("overwrite").parquet(f"{run_dir(spark, 'account_registry')}/conflicts")
+    return reg
 
 
 CRM_WATERMARK_SQL = """

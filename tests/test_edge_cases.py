@@ -284,3 +284,13 @@ def test_history_scan_of_missing_project_is_empty(spark, tmp_path):
     assert read_history(spark, str(tmp_path / "h"), ["p_missing"]).count() == 0
     assert read_history(spark, str(tmp_path / "h"), ["q", "p_missing"]).count() == 1
     assert read_history(spark, str(tmp_path / "nothing"), ["q"]).count() == 0
+
+
+def test_registry_flags_tenants_listed_with_differing_values(spark):
+    # Invented registry rows: tenant 7 twice with other start dates, tenant 8 twice identically.
+    rows = [("7", "A ", None, None, T(2024, 1, 1), " fact_leads, ", None), ("7", "A", None, None, T(2024, 2, 1), None, None),
+            ("8", "B", None, None, None, "", "/x"), ("8", "B", None, None, None, "", "/x")]
+    reg = registry.crm_registry(spark.createDataFrame(rows, schemas.schema("crm_accounts")))
+    assert [r.project_id for r in registry.conflicting_tenants(reg).collect()] == ["7"]
+    got = sorted((r.project_id, r.project_name, tuple(r.exceptions), r.export_root) for r in reg.collect())
+    assert got == [("7", "A", (), "/exports/default"), ("7", "A", ("fact_leads",), "/exports/default"), ("8", "B", (), "/x")]
