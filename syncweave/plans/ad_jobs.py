@@ -138,6 +138,19 @@ def google_report_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+MICROS_TO_CURRENCY_SQL = """
+WITH p AS (SELECT * FROM ad_pages WHERE platform = 'google' AND status = 200 AND json_valid(body)
+           AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'),
+e AS (SELECT request_id, page_no, fetched_at, i, json_extract(body, '$.results[' || i || ']') AS el
+      FROM p, range(CAST(json_array_length(body, '$.results') AS BIGINT)) r(i)),
+c AS (SELECT request_id, page_no, fetched_at, CAST(i AS INTEGER) AS pos,
+             json_extract_string(el, '$.metrics.cost_micros') AS raw FROM e WHERE json_type(el) = 'OBJECT')
+SELECT request_id, page_no, fetched_at, pos, cost_micros,
+       CAST(CAST(cost_micros AS DECIMAL(38, 6)) / 1000000 AS DECIMAL(20, 6)) AS spend
+FROM (SELECT *, CASE WHEN regexp_full_match(raw, '[+-]?[0-9]+') THEN TRY_CAST(raw AS BIGINT) END AS cost_micros FROM c)
+"""
+
+
 def micros_to_currency(spark: SparkSession, root: str) -> DataFrame:
     """Google cost in micros converted to currency units exactly."""
     return ads.google_cost_rows(read_table(spark, root, "ad_pages"))

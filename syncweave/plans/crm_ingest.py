@@ -71,6 +71,37 @@ def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     return crm.conversion_failures(_pages(spark, root))
 
 
+_CRM_LIST_PATH = ("CASE WHEN table_name = 'deals_stage_history_tmp' THEN '$.result.items' "
+                  "WHEN table_name = 'dim_deals_categories' THEN '$.result.categories' ELSE '$.result' END")
+
+PAGE_QUARANTINE_SQL = f"""
+SELECT 'crm' AS source, request_id, page_no, fetched_at, status,
+       CASE WHEN status <> 200 THEN 'status'
+            WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+            WHEN json_type(body) <> 'OBJECT' THEN 'unparseable'
+            WHEN table_name = 'custom_fields' THEN
+                 CASE WHEN coalesce(json_type(body, '$.result'), '') = 'OBJECT' THEN NULL ELSE 'no_records' END
+            WHEN coalesce(json_type(body, {_CRM_LIST_PATH}), '') <> 'ARRAY' THEN 'no_records' END AS reason
+FROM crm_pages
+WHERE status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+   OR (table_name = 'custom_fields' AND coalesce(json_type(body, '$.result'), '') <> 'OBJECT')
+   OR (table_name <> 'custom_fields' AND coalesce(json_type(body, {_CRM_LIST_PATH}), '') <> 'ARRAY')
+UNION ALL
+SELECT 'ads', request_id, page_no, fetched_at, status, reason FROM (
+  SELECT request_id, page_no, fetched_at, status,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+              WHEN json_type(body) <> 'OBJECT' THEN 'unparseable'
+              WHEN platform NOT IN ('meta', 'google') THEN 'no_records'
+              WHEN coalesce(json_type(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END), '') <> 'ARRAY'
+                   THEN 'no_records'
+              WHEN json_array_length(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END) = 0
+                   THEN 'empty' END AS reason
+  FROM ad_pages)
+WHERE reason IS NOT NULL
+"""
+
+
 def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every landed CRM and ad page that cannot be used, with the reason.
 
@@ -86,6 +117,16 @@ def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return crm_bad.select(*cols).unionByName(ads_bad.select(*cols))
 
 
+PAGE_DEDUP_SQL = """
+SELECT project_id, table_name, api_method, request_id, task_id, window_start, window_end, page_no, status, fetched_at, body
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id, page_no
+                                   ORDER BY (status = 200) DESC, fetched_at DESC, body ASC NULLS LAST,
+                                            project_id ASC NULLS LAST, table_name ASC NULLS LAST) AS rn
+      FROM crm_pages)
+WHERE rn = 1
+"""
+
+
 def page_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One landed copy of each CRM page: a status-200 fetch if any, then the
     latest, then the smallest body."""
@@ -98,6 +139,25 @@ def unknown_fields(spark: SparkSession, root: str) -> DataFrame:
     return crm.unknown_fields(_pages(spark, root))
 
 
+CRM_COMMIT_POINT_SQL = f"""
+WITH p AS (
+  SELECT project_id, table_name, request_id, page_no, window_start, window_end,
+         status = 200 AND CASE WHEN json_valid(body) THEN coalesce(json_type(body, {_CRM_LIST_PATH}), '') = 'ARRAY'
+                               ELSE false END AS ok
+  FROM crm_pages WHERE table_name IN ('fact_deals_tmp', 'fact_leads_tmp', 'deals_stage_history_tmp')),
+pg AS (SELECT project_id, table_name, request_id, page_no, min(window_start) AS ws, max(window_end) AS we, bool_or(ok) AS ok
+       FROM p GROUP BY ALL),
+r AS (SELECT project_id, table_name, request_id, min(ws) AS ws, max(we) AS we, bool_and(ok) AS good FROM pg GROUP BY ALL),
+f AS (SELECT project_id, table_name, min(ws) FILTER (WHERE NOT good) AS ff FROM r GROUP BY ALL)
+SELECT r.project_id, r.table_name,
+       max(r.we) FILTER (WHERE r.good AND (f.ff IS NULL OR r.ws < f.ff)) AS committed_until,
+       any_value(f.ff) AS first_failed_start,
+       count(*) FILTER (WHERE r.good) AS good_windows, count(*) FILTER (WHERE NOT r.good) AS failed_windows
+FROM r JOIN f ON f.project_id IS NOT DISTINCT FROM r.project_id AND f.table_name = r.table_name
+GROUP BY r.project_id, r.table_name
+"""
+
+
 def crm_commit_point(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant and delta table: how far landed pages can be committed."""
     return landed.crm_commit_point(_pages(spark, root))

@@ -102,7 +102,8 @@ def one_fetch_per_page(pages: DataFrame, good: str = "good", keys: list[str] | N
         keys = [*REQUEST_KEY, "page_no"]
         pages = pages.repartition(*REQUEST_KEY)
     tie = "_tie" if "_tie" in pages.columns else "body"
-    order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col(tie).asc_nulls_last()]
+    order = [F.col(good).desc(), F.col("fetched_at").desc(), F.col(tie).asc_nulls_last(),
+             F.col("project_id").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
     w = Window.partitionBy(*keys).orderBy(*order)
     return pages.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 

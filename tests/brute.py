@@ -225,6 +225,7 @@ def _best_fetches(pages, good, by_tenant=True):
         groups.setdefault((*key, p["request_id"], p["page_no"]), []).append(p)
     chosen = []
     for fetches in groups.values():
+        fetches.sort(key=lambda p: (p["project_id"] is None, p["project_id"] or "", p["table_name"] or ""))
         fetches.sort(key=lambda p: (p["body"] is None, p["body"] or ""))
         fetches.sort(key=lambda p: p["fetched_at"], reverse=True)
         fetches.sort(key=lambda p: good(p), reverse=True)
