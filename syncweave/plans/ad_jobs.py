@@ -125,11 +125,58 @@ def ad_history_distinct(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ad_daily").distinct()
 
 
+_INT = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+_DAY = "CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS DATE) END"
+_NUM = "CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({v} AS DECIMAL(20, 6)) END"
+
+
+def _elements_sql(platform: str, key: str) -> str:
+    return f"""
+p AS (SELECT * FROM ad_pages WHERE platform = '{platform}' AND status = 200 AND json_valid(body)
+      AND coalesce(json_type(body, '$.{key}'), '') = 'ARRAY'),
+e AS (SELECT p.*, CAST(i AS INTEGER) AS pos, json_extract(body, '$.{key}[' || i || ']') AS el
+      FROM p, range(CAST(json_array_length(body, '$.{key}') AS BIGINT)) r(i))"""
+
+
+def _s(path: str) -> str:
+    return f"json_extract_string(el, '$.{path}')"
+
+
+META_INSIGHT_ROWS_SQL = f"""
+WITH {_elements_sql("meta", "data")}
+SELECT request_id, page_no, fetched_at, pos, window_start,
+       {_INT.format(v=_s("account_id"))} AS account_id, {_INT.format(v=_s("ad_id"))} AS ad_id,
+       {_s("ad_name")} AS ad_name, {_INT.format(v=_s("campaign_id"))} AS campaign_id,
+       {_s("campaign_name")} AS campaign_name, {_DAY.format(v=_s("date_start"))} AS date,
+       {_INT.format(v=_s("impressions"))} AS impressions, {_INT.format(v=_s("reach"))} AS reach,
+       {_INT.format(v=_s("clicks"))} AS clicks, {_NUM.format(v=_s("spend"))} AS spend, project_name, source_id
+FROM e WHERE json_type(el) = 'OBJECT'
+"""
+
+
 def meta_insight_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed Meta insight pages decoded to typed rows."""
     return ads.meta_insight_rows(read_table(spark, root, "ad_pages"))
 
 
+GOOGLE_REPORT_ROWS_SQL = f"""
+WITH {_elements_sql("google", "results")},
+g AS (SELECT request_id, page_no, fetched_at, pos, account_id, project_name, source_id,
+             {_INT.format(v=_s("ad_group.id"))} AS ad_id, {_s("ad_group.name")} AS ad_name,
+             {_INT.format(v=_s("campaign.id"))} AS campaign_id, {_s("campaign.name")} AS campaign_name,
+             {_INT.format(v=_s("metrics.impressions"))} AS impressions, {_INT.format(v=_s("metrics.clicks"))} AS clicks,
+             {_INT.format(v=_s("metrics.engagements"))} AS engagements,
+             {_INT.format(v=_s("metrics.cost_micros"))} AS cost_micros, {_DAY.format(v=_s("segments.date"))} AS date
+      FROM e WHERE json_type(el) = 'OBJECT')
+SELECT request_id, page_no, fetched_at, pos, account_id, ad_id, ad_name, campaign_id, campaign_name, date,
+       impressions, clicks, engagements, CAST(CAST(cost_micros AS DECIMAL(38, 6)) / 1000000 AS DECIMAL(20, 6)) AS spend,
+       project_name, source_id
+FROM g
+WHERE ad_id IS NOT NULL AND campaign_id IS NOT NULL AND impressions IS NOT NULL AND clicks IS NOT NULL
+  AND engagements IS NOT NULL AND cost_micros IS NOT NULL AND date IS NOT NULL
+"""
+
+
 def google_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed Google report pages flattened to typed rows."""
     return ads.google_report_rows(read_table(spark, root, "ad_pages")).select(
