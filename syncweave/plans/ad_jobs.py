@@ -220,6 +220,66 @@ def store_history(history: DataFrame, platform: str, out: str) -> DataFrame:
     return files.read_csv(rows.sparkSession, out, files.written_schema(rows, parts)).select(*history.columns)
 
 
+def _refresh_sql(platform: str, source: str, key: str, decoded: str, columns: str, committed_rule: str,
+                 new_rows: str, finish: str) -> str:
+    return f"""
+WITH acc AS (SELECT DISTINCT project_name, source_id, account_id FROM ad_accounts WHERE lower(source_name) = '{source}'),
+pg AS (SELECT a.project_name, a.source_id, a.account_id, a.request_id, a.window_start,
+              a.status = 200 AND CASE WHEN json_valid(a.body) THEN coalesce(json_type(a.body, '$.{key}'), '') = 'ARRAY'
+                                      ELSE false END AS ok
+       FROM ad_pages a JOIN acc USING (project_name, source_id, account_id) WHERE a.platform = '{platform}'),
+rq AS (SELECT project_name, source_id, account_id, request_id, min(window_start) AS ws, bool_and(ok) AS good
+       FROM pg GROUP BY ALL),
+ff AS (SELECT project_name, source_id, account_id, min(ws) FILTER (WHERE NOT good) AS ff FROM rq GROUP BY ALL),
+cm AS (SELECT rq.* FROM rq JOIN ff USING (project_name, source_id, account_id) WHERE {committed_rule}),
+d AS ({decoded}),
+dec AS (SELECT d.* FROM d JOIN cm ON cm.request_id = d.request_id AND cm.project_name = d.project_name
+        AND cm.source_id = d.source_id AND cm.account_id = d.page_account_id),
+nw AS ({new_rows}),
+hist AS (SELECT h.* FROM ad_daily h JOIN acc USING (project_name, source_id, account_id)),
+last AS (SELECT project_name, source_id, account_id, max(date) AS d FROM hist GROUP BY ALL),
+kept AS (SELECT h.* FROM hist h WHERE NOT EXISTS (
+           SELECT 1 FROM last l JOIN (SELECT DISTINCT project_name, source_id, account_id FROM cm) c
+             USING (project_name, source_id, account_id)
+           WHERE l.project_name = h.project_name AND l.source_id = h.source_id AND l.account_id = h.account_id
+             AND l.d = h.date))
+{finish.format(columns=columns)}
+"""
+
+
+_META_DECODED = META_INSIGHT_ROWS_SQL.strip().removeprefix("WITH ").replace(
+    "SELECT request_id, page_no, fetched_at, pos, window_start,",
+    "SELECT request_id, page_no, fetched_at, pos, window_start, e.account_id AS page_account_id,",
+)
+_META_COLUMNS = "account_id, ad_id, ad_name, campaign_id, campaign_name, date, impressions, reach, clicks, spend, project_name, source_id"
+
+META_REFRESH_SQL = _refresh_sql(
+    "meta", "facebook", "data",
+    decoded="SELECT * FROM (WITH " + _META_DECODED + ")",
+    columns=_META_COLUMNS,
+    committed_rule="good AND (ff IS NULL OR ws < ff)",
+    new_rows="SELECT * FROM dec QUALIFY window_start = max(window_start) OVER "
+             "(PARTITION BY project_name, source_id, account_id, ad_id, date)",
+    finish="SELECT DISTINCT * FROM (SELECT {columns} FROM kept UNION ALL SELECT {columns} FROM nw)",
+)
+
+_GOOGLE_DECODED = GOOGLE_REPORT_ROWS_SQL.strip().removeprefix("WITH ").replace(
+    "SELECT request_id, page_no, fetched_at, pos, account_id, ad_id,",
+    "SELECT request_id, page_no, fetched_at, pos, account_id AS page_account_id, account_id, ad_id,",
+)
+_GOOGLE_COLUMNS = ("account_id, ad_id, ad_name, campaign_id, campaign_name, date, impressions, clicks, engagements, "
+                   "spend, project_name, source_id")
+
+GOOGLE_REFRESH_SQL = _refresh_sql(
+    "google", "google", "results",
+    decoded="SELECT * FROM (WITH " + _GOOGLE_DECODED + ")",
+    columns=_GOOGLE_COLUMNS,
+    committed_rule="good",
+    new_rows="SELECT * FROM dec",
+    finish="SELECT {columns} FROM kept UNION ALL SELECT {columns} FROM nw",
+)
+
+
 def meta_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh stored Meta history from landed weekly pages and store it."""
     out = run_dir(spark, "meta_refresh")
