@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncweave import schemas
 from syncweave.operators import crm, reshape
 from syncweave.operators.ads import ad_page_rejections
+from syncweave.functions.records import is_date_like
 from syncweave.operators.incremental import delta_order
 from syncweave.sources import pages as landed
 from syncweave.sources.tables import read_table
@@ -163,6 +164,57 @@ def crm_commit_point(spark: SparkSession, root: str) -> DataFrame:
     return landed.crm_commit_point(_pages(spark, root))
 
 
+_SQL_TYPES = {
+    "bigint": "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END",
+    "decimal(18,2)": "CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]{{0,2}})?|[.][0-9]{{1,2}})') "
+                     "THEN TRY_CAST({v} AS DECIMAL(18, 2)) END",
+    "timestamp_ntz": "CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                     "THEN TRY_CAST({v} AS TIMESTAMP) END",
+    "string": "{v}",
+}
+
+
+def _field_sql(name: str, dtype: str) -> str:
+    """The record value of ``name`` (key matched ignoring case, last match), typed."""
+    key = f"list_filter(json_keys(el), lambda k: lower(k) = '{name}')[-1]"
+    raw = f"json_extract_string(el, '$.\"' || {key} || '\"')"
+    if is_date_like(name):
+        raw = f"left({raw}, 19)"
+    return f"{_SQL_TYPES[dtype].format(v=raw)} AS {name}"
+
+
+def committed_records_sql(table: schemas.CrmTable) -> str:
+    """CTEs ending in ``e(project_id, el)``: record objects of committed pages."""
+    path = "$." + ".".join(table.record_path)
+    return f"""
+pg AS (SELECT *, status = 200 AND CASE WHEN json_valid(body) THEN coalesce(json_type(body, '{path}'), '') = 'ARRAY'
+                                       ELSE false END AS ok
+       FROM crm_pages WHERE table_name = '{table.pages_table}'),
+ch AS (SELECT * FROM pg QUALIFY row_number() OVER (PARTITION BY project_id, table_name, request_id, page_no
+                                                    ORDER BY ok DESC, fetched_at DESC, body ASC NULLS LAST) = 1),
+rq AS (SELECT project_id, table_name, request_id, min(window_start) AS ws, bool_and(ok) AS good FROM ch GROUP BY ALL),
+ff AS (SELECT project_id, table_name, min(ws) FILTER (WHERE NOT good) AS ff FROM rq GROUP BY ALL),
+cm AS (SELECT rq.* FROM rq JOIN ff ON ff.project_id IS NOT DISTINCT FROM rq.project_id AND ff.table_name = rq.table_name
+       WHERE good AND (ff IS NULL OR ws < ff)),
+cp AS (SELECT ch.* FROM ch JOIN cm ON cm.project_id IS NOT DISTINCT FROM ch.project_id AND cm.table_name = ch.table_name
+       AND cm.request_id = ch.request_id),
+e0 AS (SELECT cp.project_id, json_extract(body, '{path}[' || i || ']') AS el
+       FROM cp, range(CAST(json_array_length(body, '{path}') AS BIGINT)) r(i)),
+e AS (SELECT * FROM e0 WHERE json_type(el) = 'OBJECT')"""
+
+
+def ingest_sql(table: schemas.CrmTable) -> str:
+    cols = ", ".join(_field_sql(n, t) for n, t in table.columns)
+    stamp = "TIMESTAMP '2025-01-01 00:00:00' AS insert_date"
+    tail = f"{stamp}, project_id" if table is schemas.DEALS_STAGE_HISTORY else f"project_id, {stamp}"
+    return f"WITH {committed_records_sql(table)}\nSELECT {cols}, {tail} FROM e"
+
+
+DEAL_PAGE_INGEST_SQL = ingest_sql(schemas.FACT_DEALS)
+LEAD_PAGE_INGEST_SQL = ingest_sql(schemas.FACT_LEADS)
+STAGE_HISTORY_PAGE_INGEST_SQL = ingest_sql(schemas.DEALS_STAGE_HISTORY)
+
+
 def _ingest_job(spark: SparkSession, root: str, table: schemas.CrmTable, job: str) -> DataFrame:
     pages = _pages(spark, root)
     rows = delta_order(crm.ingest(pages, table, AS_OF), table.delta_column)

@@ -14,7 +14,7 @@ from syncweave.functions.convert import ntz
 from syncweave import schemas
 from syncweave.operators import crm
 from syncweave.operators.incremental import delta_order
-from syncweave.plans import snapshots
+from syncweave.plans import crm_ingest, snapshots
 from syncweave.plans.crm_ingest import append_staging, write_quarantine
 from syncweave.session import prepare, run_dir
 from syncweave.sources import files, registry
@@ -201,6 +201,20 @@ def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF,
     return SyncResult(staged, stored, exports)
 
 
+_DEAL_COLS = ", ".join(snapshots.DEAL_OUT + ["insert_date"])
+
+CRM_SYNC_SQL = f"""
+WITH reg AS (SELECT DISTINCT project_id,
+                    list_filter(string_split(replace(coalesce(exception_tables, ''), ' ', ''), ','), lambda x: x <> '') AS ex
+             FROM crm_accounts),
+t AS (SELECT project_id, list_reduce(list(ex), lambda a, b: list_intersect(a, b)) AS ex FROM reg GROUP BY project_id),
+staged AS (SELECT s.* FROM ({crm_ingest.DEAL_PAGE_INGEST_SQL}) s JOIN t ON t.project_id = s.project_id
+           WHERE NOT list_contains(t.ex, 'fact_deals')),
+versions AS (SELECT {_DEAL_COLS} FROM deal_log UNION ALL SELECT {_DEAL_COLS} FROM staged)
+{snapshots.LATEST_DEALS_SQL.replace("FROM deal_log", "FROM versions")}
+"""
+
+
 def crm_sync(spark: SparkSession, root: str) -> DataFrame:
     """Run one CRM sync and return the current deals table after it."""
     result = sync(spark, root, run_dir(spark, "crm_sync"))
