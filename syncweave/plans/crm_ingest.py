@@ -359,3 +359,175 @@ def join_departments(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(
         "project_id", "id", "field", "value", join_list(F.col("value")).alias("joined")
     )
+
+
+# Reference SQL for the page-level jobs above, over the landed ``crm_pages``.
+
+def _good_records_sql(pages_table: str, path: str = "$.result", one_fetch: bool = False) -> str:
+    """CTEs ending in ``e``: record objects (``el``, 0-based ``pos``) of good pages."""
+    pick = ("QUALIFY row_number() OVER (PARTITION BY project_id, table_name, request_id, page_no "
+            "ORDER BY fetched_at DESC, body ASC NULLS LAST) = 1") if one_fetch else ""
+    return f"""
+pg AS (SELECT * FROM crm_pages WHERE table_name = '{pages_table}' AND status = 200
+       AND CASE WHEN json_valid(body) THEN coalesce(json_type(body, '{path}'), '') = 'ARRAY' ELSE false END {pick}),
+e0 AS (SELECT pg.*, CAST(i AS INTEGER) AS pos, json_extract(body, '{path}[' || i || ']') AS el
+       FROM pg, range(CAST(json_array_length(body, '{path}') AS BIGINT)) r(i)),
+e AS (SELECT * FROM e0 WHERE json_type(el) = 'OBJECT')"""
+
+
+def _value_sql(key: str) -> str:
+    """Text of the record value whose key matches ``key`` ignoring case (last match)."""
+    return f"json_extract_string(el, '$.\"' || list_filter(json_keys(el), lambda k: lower(k) = '{key}')[-1] || '\"')"
+
+
+_DAY_FIRST_SQL = """CASE
+  WHEN regexp_full_match({v}, '[0-9]{{1,2}}[.][0-9]{{1,2}}[.][0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') THEN TRY_CAST(
+    regexp_extract({v}, '^[0-9]+[.][0-9]+[.]([0-9]+)', 1) || '-' || lpad(regexp_extract({v}, '^[0-9]+[.]([0-9]+)', 1), 2, '0')
+    || '-' || lpad(regexp_extract({v}, '^([0-9]+)', 1), 2, '0') || 'T'
+    || lpad(regexp_extract({v}, ' ([0-9]+):', 1), 2, '0') || ':' || lpad(regexp_extract({v}, ':([0-9]+):', 1), 2, '0')
+    || ':' || lpad(regexp_extract({v}, ':([0-9]+)$', 1), 2, '0') AS TIMESTAMP)
+  WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({v} AS TIMESTAMP)
+  WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS TIMESTAMP) END"""
+
+_PAGE_KEY_SQL = "request_id, page_no, fetched_at, pos"
+
+CONFORM_COLUMNS_SQL = f"""
+WITH {_good_records_sql("fact_deals_tmp")}
+SELECT {_PAGE_KEY_SQL}, {", ".join(f"{_value_sql(n)} AS {n}" for n, _ in schemas.DEAL_COLUMNS)} FROM e
+"""
+
+TRUNCATE_TIMESTAMPS_SQL = f"""
+WITH {_good_records_sql("fact_deals_tmp")},
+k AS (SELECT {_PAGE_KEY_SQL}, el, unnest(list_distinct(json_keys(el))) AS field FROM e)
+SELECT {_PAGE_KEY_SQL}, field, json_extract_string(el, '$."' || field || '"') AS raw,
+       left(json_extract_string(el, '$."' || field || '"'), 19) AS value
+FROM k
+WHERE (lower(field) LIKE '%date%' OR lower(field) LIKE '%time%' OR lower(field) LIKE '%deadline%')
+  AND json_type(el, '$."' || field || '"') = 'VARCHAR'
+"""
+
+PARSE_TIMESTAMPS_SQL = f"""
+WITH {_good_records_sql("tasks_history_tmp")}
+SELECT {_PAGE_KEY_SQL}, json_extract_string(el, '$.createdDate') AS raw,
+       {_DAY_FIRST_SQL.format(v="json_extract_string(el, '$.createdDate')")} AS created_date
+FROM e
+"""
+
+COERCE_TYPES_SQL = f"""
+WITH c AS ({CONFORM_COLUMNS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT {_PAGE_KEY_SQL}, '{n}' AS column_name, {n} AS raw FROM c WHERE {n} IS NOT NULL AND "
+    f"({_SQL_TYPES[t].format(v=f'left({n}, 19)' if is_date_like(n) else n)}) IS NULL"
+    for n, t in schemas.DEAL_COLUMNS if t != "string"
+)
+
+_KNOWN = {
+    "fact_deals_tmp": schemas.names(schemas.DEAL_COLUMNS),
+    "fact_leads_tmp": schemas.names(schemas.LEAD_COLUMNS),
+}
+
+UNKNOWN_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT project_id, table_name, field, count(*) AS records FROM (
+  WITH {_good_records_sql(t, one_fetch=True)}
+  SELECT DISTINCT project_id, table_name, request_id, page_no, pos, lower(unnest(json_keys(el))) AS field FROM e)
+WHERE field NOT IN ({", ".join(f"'{c}'" for c in cols)}) GROUP BY ALL"""
+    for t, cols in _KNOWN.items()
+)
+
+
+def _dictionary_sql(pages_table: str, path: str, columns, tail: str) -> str:
+    typed = ", ".join(_field_sql(n, t) for n, t in columns)
+    return f"""
+WITH ok AS (SELECT project_id FROM crm_pages WHERE table_name = '{pages_table}' GROUP BY project_id
+            HAVING bool_and(status = 200 AND CASE WHEN json_valid(body)
+                            THEN coalesce(json_type(body, '{path}'), '') = 'ARRAY' ELSE false END)),
+{_good_records_sql(pages_table, path, one_fetch=True).replace("WHERE table_name", "WHERE project_id IN (SELECT project_id FROM ok) AND table_name", 1)}
+SELECT {typed}, {tail} FROM e"""
+
+
+_FRESH_STATUS_SQL = _dictionary_sql("dim_status", "$.result", schemas.STATUS_COLUMNS,
+                                    "TIMESTAMP '2025-01-01 00:00:00' AS insert_date, project_id")
+
+DICTIONARY_REPLACE_SQL = f"""
+SELECT * FROM ({_FRESH_STATUS_SQL})
+UNION ALL
+SELECT * FROM status_dict WHERE project_id NOT IN (
+  SELECT project_id FROM crm_pages WHERE table_name = 'dim_status' GROUP BY project_id
+  HAVING bool_and(status = 200 AND CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.result'), '') = 'ARRAY'
+                  ELSE false END))
+"""
+
+CATEGORY_DICTIONARY_REFRESH_SQL = _dictionary_sql(
+    "dim_deals_categories", "$.result.categories", schemas.CATEGORY_COLUMNS,
+    "project_id, TIMESTAMP '2025-01-01 00:00:00' AS insert_date")
+
+TASK_PAGE_INGEST_SQL = f"""
+WITH {_good_records_sql("tasks_tmp", one_fetch=True)},
+l AS (SELECT *, list_filter(json_keys(el), lambda k: lower(k) = 'ufcrmtask')[-1] AS lk FROM e)
+SELECT {_value_sql("id")} AS id,
+       {_SQL_TYPES["timestamp_ntz"].format(v=f"left({_value_sql('changeddate')}, 19)")} AS changeddate,
+       unnest(json_extract_string(json_extract(el, '$."' || lk || '"'), '$[*]')) AS ufcrmtask, project_id,
+       TIMESTAMP '2025-01-01 00:00:00' AS insert_date
+FROM l WHERE json_type(el, '$."' || lk || '"') = 'ARRAY' AND json_array_length(el, '$."' || lk || '"') > 0
+"""
+
+FLATTEN_TASK_HISTORY_SQL = f"""
+WITH {_good_records_sql("tasks_history_tmp")}
+SELECT {_PAGE_KEY_SQL}, task_id, {_DAY_FIRST_SQL.format(v="json_extract_string(el, '$.createdDate')")} AS created_date,
+       json_extract_string(el, '$.field') AS field_name, json_extract_string(el, '$.value.from') AS value_before,
+       json_extract_string(el, '$.value.to') AS value_after, project_id
+FROM e
+"""
+
+TASK_HISTORY_SYNC_SQL = f"""
+WITH ev AS (SELECT DISTINCT task_id, created_date, field_name, value_before, value_after, project_id
+            FROM ({FLATTEN_TASK_HISTORY_SQL}) WHERE created_date IS NOT NULL),
+o AS ({OPEN_TASKS_SQL})
+SELECT ev.* FROM ev JOIN o ON o.project_id = ev.project_id AND o.id = ev.task_id
+EXCEPT
+SELECT task_id, created_date, field_name, value_before, value_after, project_id FROM task_changes
+"""
+
+UNPIVOT_FIELDS_SQL = f"""
+WITH {_good_records_sql("deals_custom_fields_tmp")},
+k AS (SELECT {_PAGE_KEY_SQL}, el, project_id, unnest(list_distinct(json_keys(el))) AS field FROM e),
+v AS (SELECT *, json_type(el, '$."' || field || '"') AS t, json_extract(el, '$."' || field || '"') AS j,
+             json_extract_string(el, '$."' || field || '"') AS value FROM k)
+SELECT {_PAGE_KEY_SQL}, json_extract_string(el, '$.ID') AS id, field, value,
+       {_SQL_TYPES["timestamp_ntz"].format(v="left(json_extract_string(el, '$.DATE_MODIFY'), 19)")} AS date_modify,
+       project_id
+FROM v
+WHERE t <> 'NULL' AND NOT (t = 'VARCHAR' AND value = '') AND NOT (t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(value AS DOUBLE) = 0)
+  AND NOT (t = 'BOOLEAN' AND value = 'false') AND NOT (t = 'ARRAY' AND json_array_length(j) = 0)
+  AND NOT (t = 'OBJECT' AND len(json_keys(j)) = 0)
+"""
+
+CUSTOM_FIELD_LATEST_SQL = f"""
+SELECT DISTINCT project_id, id, field, value, date_modify FROM (
+  SELECT *, rank() OVER (PARTITION BY project_id, id, field ORDER BY date_modify DESC) AS r
+  FROM ({UNPIVOT_FIELDS_SQL}) WHERE date_modify IS NOT NULL AND field NOT IN ('ID', 'DATE_MODIFY'))
+WHERE r = 1
+"""
+
+ENUM_DIMENSIONS_SQL = """
+WITH pg AS (SELECT * FROM crm_pages WHERE table_name = 'custom_fields' AND status = 200
+            AND CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.result'), '') = 'OBJECT' ELSE false END
+            QUALIFY row_number() OVER (PARTITION BY project_id, table_name, request_id, page_no
+                                       ORDER BY fetched_at DESC, body ASC NULLS LAST) = 1),
+f AS (SELECT project_id, body, unnest(json_keys(body, '$.result')) AS uf_id FROM pg),
+it AS (SELECT project_id, uf_id, json_extract(body, '$.result."' || uf_id || '".items') AS items FROM f),
+el AS (SELECT project_id, uf_id, json_extract(items, '$[' || i || ']') AS item
+       FROM it, range(CAST(json_array_length(items) AS BIGINT)) r(i) WHERE json_type(items) = 'ARRAY'),
+m AS (SELECT DISTINCT dim_name, uf_id FROM field_dims)
+SELECT m.dim_name, el.uf_id, json_extract_string(item, '$.ID') AS id, json_extract_string(item, '$.VALUE') AS name,
+       el.project_id AS source_id
+FROM el JOIN m ON m.uf_id = el.uf_id WHERE json_type(item) = 'OBJECT'
+"""
+
+CUSTOM_FIELD_LABELS_SQL = f"""
+WITH l AS ({CUSTOM_FIELD_LATEST_SQL}), d AS ({ENUM_DIMENSIONS_SQL}),
+m AS (SELECT DISTINCT dim_name, uf_id FROM field_dims)
+SELECT l.project_id, l.id, l.field, l.value, m.dim_name, d.name AS label
+FROM l JOIN m ON m.uf_id = l.field
+LEFT JOIN d ON d.dim_name = m.dim_name AND d.uf_id = l.field AND d.source_id = l.project_id AND d.id = l.value
+"""
