@@ -280,6 +280,61 @@ GOOGLE_REFRESH_SQL = _refresh_sql(
 )
 
 
+AD_PAGES_STREAM_HISTORY_SQL = f"""
+SELECT DISTINCT {_META_COLUMNS} FROM (
+  SELECT *, max(window_start) OVER (PARTITION BY project_name, source_id, account_id, ad_id, date) AS latest
+  FROM ({META_INSIGHT_ROWS_SQL}))
+WHERE window_start = latest
+"""
+
+
+def _count_sql(platform: str, source: str, refreshed: str, new_rows: str, combined: str) -> str:
+    return f"""
+SELECT a.project_name, a.source_id, a.account_id, '{platform}' AS platform,
+       coalesce(x.n, 0) AS existing,
+       coalesce(x.n, 0) - CASE WHEN rf.account_id IS NOT NULL THEN coalesce(x.last_n, 0) ELSE 0 END AS trimmed,
+       coalesce(nw.n, 0) AS new_rows, coalesce(cb.n, 0) AS combined, coalesce(fp.n, 0) AS failed_pages
+FROM (SELECT DISTINCT project_name, source_id, account_id FROM ad_accounts WHERE lower(source_name) = '{source}') a
+LEFT JOIN (SELECT project_name, source_id, account_id, count(*) AS n, count(*) FILTER (WHERE date = last) AS last_n
+           FROM (SELECT *, max(date) OVER (PARTITION BY project_name, source_id, account_id) AS last FROM ad_daily)
+           GROUP BY ALL) x USING (project_name, source_id, account_id)
+LEFT JOIN ({refreshed}) rf USING (project_name, source_id, account_id)
+LEFT JOIN (SELECT project_name, source_id, account_id, count(*) AS n FROM ({new_rows}) GROUP BY ALL) nw
+       USING (project_name, source_id, account_id)
+LEFT JOIN (SELECT project_name, source_id, account_id, count(*) AS n FROM ({combined}) GROUP BY ALL) cb
+       USING (project_name, source_id, account_id)
+LEFT JOIN (SELECT project_name, source_id, account_id, count(*) AS n FROM ad_pages
+           WHERE status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+              OR platform NOT IN ('meta', 'google')
+              OR coalesce(json_type(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END), '') <> 'ARRAY'
+              OR json_array_length(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END) = 0
+           GROUP BY ALL) fp USING (project_name, source_id, account_id)
+"""
+
+
+def _refresh_part(platform: str, source: str, key: str, decoded: str, columns: str, rule: str, new_rows: str,
+                  finish: str) -> str:
+    return _refresh_sql(platform, source, key, decoded, columns, rule, new_rows, finish)
+
+
+_META_ARGS = ("meta", "facebook", "data", "SELECT * FROM (WITH " + _META_DECODED + ")", _META_COLUMNS,
+              "good AND (ff IS NULL OR ws < ff)",
+              "SELECT * FROM dec QUALIFY window_start = max(window_start) OVER "
+              "(PARTITION BY project_name, source_id, account_id, ad_id, date)")
+_GOOGLE_ARGS = ("google", "google", "results", "SELECT * FROM (WITH " + _GOOGLE_DECODED + ")", _GOOGLE_COLUMNS,
+                "good", "SELECT * FROM dec")
+
+LOAD_COUNTS_SQL = "\nUNION ALL\n".join(
+    _count_sql(
+        args[0], args[1],
+        refreshed=_refresh_part(*args, "SELECT DISTINCT project_name, source_id, account_id FROM cm"),
+        new_rows=_refresh_part(*args, "SELECT {columns} FROM nw"),
+        combined=combined,
+    )
+    for args, combined in ((_META_ARGS, META_REFRESH_SQL), (_GOOGLE_ARGS, GOOGLE_REFRESH_SQL))
+)
+
+
 def meta_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh stored Meta history from landed weekly pages and store it."""
     out = run_dir(spark, "meta_refresh")
@@ -301,10 +356,18 @@ def google_refresh(spark: SparkSession, root: str) -> DataFrame:
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of both refreshes per routed account, written as a run log."""
     rejected = ads.ad_page_rejections(read_table(spark, root, "ad_pages"))
-    counts = ads.load_counts(_refreshes(spark, root), rejected)
+    refreshes = _refreshes(spark, root)
+    for r in refreshes.values():
+        # Decoded rows and refreshed accounts feed several counts; keep them.
+        r.new_rows = r.new_rows.cache()
+        r.refreshed = r.refreshed.cache()
+    counts = ads.load_counts(refreshes, rejected).withColumn("run_date", F.lit(AS_OF))
     out = run_dir(spark, "load_counts")
-    counts.withColumn("run_date", F.lit(AS_OF)).write.mode("append").parquet(out)
-    return counts
+    counts.write.mode("append").parquet(out)
+    for r in refreshes.values():
+        r.new_rows.unpersist()
+        r.refreshed.unpersist()
+    return spark.read.schema(counts.schema).parquet(out).drop("run_date")
 
 
 def _routed_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -115,7 +115,9 @@ def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "page_quarantine")
     write_quarantine(crm_bad.select(*cols, "body"), f"{out}/crm")
     write_quarantine(ads_bad.select(*cols, "body"), f"{out}/ads")
-    return crm_bad.select(*cols).unionByName(ads_bad.select(*cols))
+    schema = crm_bad.select(*cols, "body").schema
+    stored = [spark.read.schema(schema).parquet(f"{out}/{part}").select(*cols) for part in ("crm", "ads")]
+    return stored[0].unionByName(stored[1])
 
 
 PAGE_DEDUP_SQL = """
@@ -256,7 +258,7 @@ def category_dictionary_refresh(spark: SparkSession, root: str) -> DataFrame:
     tenants, fresh = crm.decode_categories(_pages(spark, root), AS_OF)
     out = run_dir(spark, "category_dictionary_refresh")
     fresh.write.mode("overwrite").partitionBy("project_id").parquet(out)
-    return fresh
+    return spark.read.schema(fresh.schema).parquet(out).select(*fresh.columns)
 
 
 def task_page_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -337,6 +339,8 @@ def enum_dimensions(spark: SparkSession, root: str) -> DataFrame:
     dims = reshape.enum_dimensions(items, read_table(spark, root, "field_dims"))
     out = run_dir(spark, "enum_dimensions")
     dims.write.mode("overwrite").partitionBy("dim_name", "source_id").parquet(out)
+    # The items are few; recomputing them is cheaper than listing a folder
+    # per dimension and tenant to read them back.
     return dims
 
 
