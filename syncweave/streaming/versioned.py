@@ -8,7 +8,7 @@ rows; the manifest only records which versions are complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,3 +45,62 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         spark = df.sparkSession
         spark.createDataFrame([(version,)], MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.path}/_manifest")
+
+
+class BucketedVersionedTable:
+    """A keyed table split into hash buckets, each published in versions.
+
+    A micro-batch rewrites only the buckets its rows fall into, so the work
+    of a batch follows the batch, not the table. Version ``k`` of a bucket
+    is written by batch ``k`` alone and overwritten if that batch runs
+    again; the manifest lists (version, bucket) pairs that are complete. The
+    current table is the latest version of every bucket; the number of
+    buckets bounds what the driver reads from the manifest.
+    """
+
+    def __init__(self, path: str, schema: StructType, keys: list[str], buckets: int = 64):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _latest(self, spark: SparkSession, before: int | None, only: list[int] | None = None) -> dict[int, int]:
+        try:
+            m = spark.read.schema("version bigint, bucket int").parquet(f"{self.path}/_manifest")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return {}
+            raise
+        if before is not None:
+            m = m.filter(F.col("version") < before)
+        if only is not None:
+            m = m.filter(F.col("bucket").isin(only))
+        return {r["bucket"]: r["v"] for r in m.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+
+    def read(self, spark: SparkSession, before: int | None = None, only: list[int] | None = None) -> DataFrame:
+        latest = self._latest(spark, before, only)
+        if not latest:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(latest.items())]
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, batch: DataFrame, version: int, combine) -> None:
+        """Publish version ``version`` of the buckets ``batch`` touches:
+        ``combine(previous_rows, batch)`` over those buckets."""
+        spark = batch.sparkSession
+        tagged = batch.withColumn("_bucket", self.bucket())
+        touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        previous = self.read(spark, before=version, only=touched)
+        merged = combine(previous, tagged.drop("_bucket")).withColumn("bucket", self.bucket())
+        out = f"{self.path}/v={version}"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(out)
+        # Buckets whose rows all fell out (no valid key) keep their last version.
+        written = [r["bucket"] for r in spark.read.schema("bucket int").parquet(out).select("bucket").distinct().collect()]
+        if written:
+            spark.createDataFrame([(version, b) for b in written], "version bigint, bucket int") \
+                .write.mode("append").parquet(f"{self.path}/_manifest")
