@@ -55,7 +55,7 @@ class BucketedVersionedTable:
     is written by batch ``k`` alone and overwritten if that batch runs
     again; the manifest lists (version, bucket) pairs that are complete. The
     current table is the latest version of every bucket; the number of
-    buckets bounds what the driver reads from the manifest.
+    buckets bounds what Spark's driver reads from the manifest.
     """
 
     def __init__(self, path: str, schema: StructType, keys: list[str], buckets: int = 64):
