@@ -1,9 +1,9 @@
-"""A table published in numbered versions, one per micro-batch.
+"""Tables published in numbered versions by streaming micro-batches.
 
 ``foreachBatch`` may run a batch again after a failure. Writing version
-``k`` is deterministic (it depends only on version ``k - 1`` and batch
-``k``) and overwrites its own folder, so a repeated batch publishes the same
-rows; the manifest only records which versions are complete.
+``k`` is deterministic (it depends only on earlier versions and batch ``k``)
+and overwrites its own folder, so a repeated batch publishes the same rows;
+the manifest only records which versions are complete.
 """
 
 from __future__ import annotations
@@ -12,40 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST_SCHEMA = "version bigint"
-
-
-class VersionedTable:
-    def __init__(self, path: str, schema: StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _manifest(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/_manifest")
-
-    def last_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        try:
-            m = self._manifest(spark)
-            if before is not None:
-                m = m.filter(F.col("version") < before)
-            row = m.agg(F.max("version").alias("v")).first()
-        except Exception as err:  # no manifest yet: nothing published
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return None if row is None else row["v"]
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        version = self.last_version(spark, before)
-        if version is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
-
-    def publish(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        spark = df.sparkSession
-        spark.createDataFrame([(version,)], MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.path}/_manifest")
-
 
 class BucketedVersionedTable:
     """A keyed table split into hash buckets, each published in versions.
