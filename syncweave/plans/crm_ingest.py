@@ -367,7 +367,7 @@ def join_departments(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL for the page-level jobs above, over the landed ``crm_pages``.
 
-def _good_records_sql(pages_table: str, path: str = "$.result", one_fetch: bool = False) -> str:
+def good_records_sql(pages_table: str, path: str = "$.result", one_fetch: bool = False) -> str:
     """CTEs ending in ``e``: record objects (``el``, 0-based ``pos``) of good pages."""
     pick = ("QUALIFY row_number() OVER (PARTITION BY project_id, table_name, request_id, page_no "
             "ORDER BY fetched_at DESC, body ASC NULLS LAST) = 1") if one_fetch else ""
@@ -396,12 +396,12 @@ _DAY_FIRST_SQL = """CASE
 _PAGE_KEY_SQL = "request_id, page_no, fetched_at, pos"
 
 CONFORM_COLUMNS_SQL = f"""
-WITH {_good_records_sql("fact_deals_tmp")}
+WITH {good_records_sql("fact_deals_tmp")}
 SELECT {_PAGE_KEY_SQL}, {", ".join(f"{_value_sql(n)} AS {n}" for n, _ in schemas.DEAL_COLUMNS)} FROM e
 """
 
 TRUNCATE_TIMESTAMPS_SQL = f"""
-WITH {_good_records_sql("fact_deals_tmp")},
+WITH {good_records_sql("fact_deals_tmp")},
 k AS (SELECT {_PAGE_KEY_SQL}, el, unnest(list_distinct(json_keys(el))) AS field FROM e)
 SELECT {_PAGE_KEY_SQL}, field, json_extract_string(el, '$."' || field || '"') AS raw,
        left(json_extract_string(el, '$."' || field || '"'), 19) AS value
@@ -411,7 +411,7 @@ WHERE (lower(field) LIKE '%date%' OR lower(field) LIKE '%time%' OR lower(field)
 """
 
 PARSE_TIMESTAMPS_SQL = f"""
-WITH {_good_records_sql("tasks_history_tmp")}
+WITH {good_records_sql("tasks_history_tmp")}
 SELECT {_PAGE_KEY_SQL}, json_extract_string(el, '$.createdDate') AS raw,
        {_DAY_FIRST_SQL.format(v="json_extract_string(el, '$.createdDate')")} AS created_date
 FROM e
@@ -432,7 +432,7 @@ _KNOWN = {
 
 UNKNOWN_FIELDS_SQL = "\nUNION ALL\n".join(
     f"""SELECT project_id, table_name, field, count(*) AS records FROM (
-  WITH {_good_records_sql(t, one_fetch=True)}
+  WITH {good_records_sql(t, one_fetch=True)}
   SELECT DISTINCT project_id, table_name, request_id, page_no, pos, lower(unnest(json_keys(el))) AS field FROM e)
 WHERE field NOT IN ({", ".join(f"'{c}'" for c in cols)}) GROUP BY ALL"""
     for t, cols in _KNOWN.items()
@@ -445,7 +445,7 @@ def _dictionary_sql(pages_table: str, path: str, columns, tail: str) -> str:
 WITH ok AS (SELECT project_id FROM crm_pages WHERE table_name = '{pages_table}' GROUP BY project_id
             HAVING bool_and(status = 200 AND CASE WHEN json_valid(body)
                             THEN coalesce(json_type(body, '{path}'), '') = 'ARRAY' ELSE false END)),
-{_good_records_sql(pages_table, path, one_fetch=True).replace("WHERE table_name", "WHERE project_id IN (SELECT project_id FROM ok) AND table_name", 1)}
+{good_records_sql(pages_table, path, one_fetch=True).replace("WHERE table_name", "WHERE project_id IN (SELECT project_id FROM ok) AND table_name", 1)}
 SELECT {typed}, {tail} FROM e"""
 
 
@@ -466,7 +466,7 @@ CATEGORY_DICTIONARY_REFRESH_SQL = _dictionary_sql(
     "project_id, TIMESTAMP '2025-01-01 00:00:00' AS insert_date")
 
 TASK_PAGE_INGEST_SQL = f"""
-WITH {_good_records_sql("tasks_tmp", one_fetch=True)},
+WITH {good_records_sql("tasks_tmp", one_fetch=True)},
 l AS (SELECT *, list_filter(json_keys(el), lambda k: lower(k) = 'ufcrmtask')[-1] AS lk FROM e)
 SELECT {_value_sql("id")} AS id,
        {_SQL_TYPES["timestamp_ntz"].format(v=f"left({_value_sql('changeddate')}, 19)")} AS changeddate,
@@ -476,7 +476,7 @@ FROM l WHERE json_type(el, '$."' || lk || '"') = 'ARRAY' AND json_array_length(e
 """
 
 FLATTEN_TASK_HISTORY_SQL = f"""
-WITH {_good_records_sql("tasks_history_tmp")}
+WITH {good_records_sql("tasks_history_tmp")}
 SELECT {_PAGE_KEY_SQL}, task_id, {_DAY_FIRST_SQL.format(v="json_extract_string(el, '$.createdDate')")} AS created_date,
        json_extract_string(el, '$.field') AS field_name, json_extract_string(el, '$.value.from') AS value_before,
        json_extract_string(el, '$.value.to') AS value_after, project_id
@@ -493,7 +493,7 @@ SELECT task_id, created_date, field_name, value_before, value_after, project_id
 """
 
 UNPIVOT_FIELDS_SQL = f"""
-WITH {_good_records_sql("deals_custom_fields_tmp")},
+WITH {good_records_sql("deals_custom_fields_tmp")},
 k AS (SELECT {_PAGE_KEY_SQL}, el, project_id, unnest(list_distinct(json_keys(el))) AS field FROM e),
 v AS (SELECT *, json_type(el, '$."' || field || '"') AS t, json_extract(el, '$."' || field || '"') AS j,
              json_extract_string(el, '$."' || field || '"') AS value FROM k)

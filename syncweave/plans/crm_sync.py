@@ -133,6 +133,21 @@ def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
+TENANT_CSV_EXPORT_SQL = f"""
+WITH d AS ({snapshots.LATEST_DEALS_SQL}), l AS ({snapshots.LATEST_LEADS_SQL}), h AS ({snapshots.STAGE_HISTORY_DISTINCT_SQL}),
+c AS (SELECT * FROM (WITH {crm_ingest.good_records_sql("dim_deals_categories", "$.result.categories", one_fetch=True)}
+                     SELECT project_id FROM e)),
+n AS (SELECT 'fact_deals' AS table_name, project_id, count(*) AS row_count FROM d GROUP BY project_id
+      UNION ALL SELECT 'fact_leads', project_id, count(*) FROM l GROUP BY project_id
+      UNION ALL SELECT 'deals_stage_history', project_id, count(*) FROM h GROUP BY project_id
+      UNION ALL SELECT 'dim_status', project_id, count(*) FROM status_dict GROUP BY project_id
+      UNION ALL SELECT 'dim_deals_categories', project_id, count(*) FROM c GROUP BY project_id),
+t AS (SELECT DISTINCT project_id, project_name, coalesce(export_directory, '/exports/default') AS export_root FROM crm_accounts)
+SELECT t.project_id, n.table_name, t.export_root || '/' || t.project_name || '/' || n.table_name || '.csv' AS path, n.row_count
+FROM t JOIN n ON n.project_id = t.project_id
+"""
+
+
 def tenant_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export each tenant's five final tables as ';' CSV files with a header."""
     out = run_dir(spark, "tenant_csv_export")
