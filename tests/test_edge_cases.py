@@ -294,3 +294,14 @@ def test_registry_flags_tenants_listed_with_differing_values(spark):
     assert [r.project_id for r in registry.conflicting_tenants(reg).collect()] == ["7"]
     got = sorted((r.project_id, r.project_name, tuple(r.exceptions), r.export_root) for r in reg.collect())
     assert got == [("7", "A", (), "/exports/default"), ("7", "A", ("fact_leads",), "/exports/default"), ("8", "B", (), "/x")]
+
+
+def test_every_planned_ad_window_gets_parameters(spark):
+    import os
+
+    from syncweave.plans import ad_jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = ad_jobs.ads_request_plan(spark, root)
+    params = ad_jobs.ads_request_parameters(spark, root)
+    keys = ["project_name", "source_id", "account_id", "window_no"]
+    assert params.count() == plan.count() == params.select(*keys).distinct().count()
