@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 RECORD = "map<string,string>"
 TYPED_RECORD = "map<string,variant>"
 
+# How a large or small JSON number comes out of a text parse.
+_SCIENTIFIC = r"\A-?[0-9]+[.][0-9]+E-?[0-9]+\z"
+
 
 def _nest(path: Sequence[str], leaf: str) -> str:
     """DDL schema holding ``leaf`` at ``path``, e.g. ``result struct<items: leaf>``."""
@@ -39,6 +42,9 @@ def list_at(body: Column, path: Sequence[str], element: str = RECORD) -> Column:
     direct = _at(F.from_json(body, _nest(path, f"array<{element}>")), path)
     if element == "string":
         return direct
+    if element == RECORD:
+        typed = _at(F.from_json(body, _nest(path, f"array<{TYPED_RECORD}>")), path)
+        direct = _as_sent(direct, typed)
     # A list mixing objects with other values fails the direct parse as a
     # whole; only then parse element by element.
     texts = _at(F.from_json(body, _nest(path, "array<string>")), path)
@@ -46,9 +52,31 @@ def list_at(body: Column, path: Sequence[str], element: str = RECORD) -> Column:
     return F.coalesce(direct, fallback)
 
 
+def _as_sent(records: Column, typed: Column) -> Column:
+    """Records in which a key repeated with one spelling keeps its last value and
+    numbers are written out (``12345678.9``, not ``1.23456789E7``). The typed
+    parse is only made for lists that hold such a number."""
+
+    def written_out(pair: Column) -> Column:
+        def value(e: Column) -> Column:
+            sent = F.try_element_at(pair["typed"], e["key"])
+            number = e["value"].rlike(_SCIENTIFIC) & (json_type(sent) != "STRING")
+            return F.struct(e["key"], F.when(number, sent.cast("string")).otherwise(e["value"]))
+
+        return F.when(pair["record"].isNotNull(), F.map_from_entries(F.transform(F.map_entries(pair["record"]), value)))
+
+    scientific = F.exists(records, lambda r: F.exists(F.map_values(r), lambda v: v.rlike(_SCIENTIFIC)))
+    pairs = F.arrays_zip(records.alias("record"), typed.alias("typed"))
+    return F.when(F.coalesce(scientific, F.lit(False)), F.transform(pairs, written_out)).otherwise(
+        F.transform(records, lambda r: F.map_from_entries(F.map_entries(r))))
+
+
 def parses(body: Column) -> Column:
-    """True when the body is a well-formed JSON object."""
-    return F.from_json(body, RECORD).isNotNull()
+    """True when the body is one valid JSON value, and nothing else."""
+    # In a list, text after the value and quotes of the wrong kind are errors.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return listed.isNotNull() & F.try_variant_get(listed, "$[0]", "variant").isNotNull() & \
+        F.try_variant_get(listed, "$[1]", "variant").isNull()
 
 
 def fold_keys(record: Column) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave.functions.convert import micros_to_currency, to_bigint, to_date_iso, to_decimal
-from syncweave.functions.records import parses
+from syncweave.functions.records import json_type, parses
 from syncweave.operators.incremental import ACCOUNT_KEY, trim_last_day
+from syncweave.session import prepare
 from syncweave.sources.pages import commit_status
 
 PAGE_COLUMNS = ["request_id", "page_no", "fetched_at"]
@@ -18,24 +19,20 @@ REQUEST = [*ACCOUNT_KEY, "request_id"]
 
 META_FIELDS = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date_start",
                "date_stop", "impressions", "reach", "clicks", "spend"]
-META_ELEMENT = "struct<" + ", ".join(f"`{f}`: string" for f in META_FIELDS) + ">"
-GOOGLE_ELEMENT = (
-    "struct<ad_group: struct<id: string, name: string>, campaign: struct<id: string, name: string>, "
-    "metrics: struct<impressions: string, clicks: string, engagements: string, cost_micros: string>, "
-    "segments: struct<date: string>>"
-)
 META_COLUMNS = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date",
                 "impressions", "reach", "clicks", "spend", "project_name", "source_id"]
 GOOGLE_COLUMNS = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_name", "date",
                   "impressions", "clicks", "engagements", "spend", "project_name", "source_id"]
 
 
-def meta_list(body: Column) -> Column:
-    return F.from_json(body, f"data array<{META_ELEMENT}>").getField("data")
+def _elements(body: Column, key: str) -> Column:
+    """The list at ``key``, each element on its own: one that is odd takes no
+    other with it. NULL without a list."""
+    return F.from_json(body, f"{key} array<variant>").getField(key)
 
 
-def google_list(body: Column) -> Column:
-    return F.from_json(body, f"results array<{GOOGLE_ELEMENT}>").getField("results")
+def _text(element: Column, path: str) -> Column:
+    return F.try_variant_get(element, f"$.{path}", "string")
 
 
 def with_ad_status(pages: DataFrame) -> DataFrame:
@@ -47,7 +44,8 @@ def with_ad_status(pages: DataFrame) -> DataFrame:
         F.col("platform") == "google",
         F.from_json(F.col("body"), "results array<string>").getField("results").isNotNull(),
     ).otherwise(F.lit(False))
-    return pages.withColumn("good", (F.col("status") == 200) & has_list)
+    prepare(pages.sparkSession)
+    return pages.withColumn("good", (F.col("status") == 200) & parses(F.col("body")) & has_list)
 
 
 def ad_page_rejections(pages: DataFrame) -> DataFrame:
@@ -71,24 +69,25 @@ def meta_insight_rows(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
     """One typed row per element of good Meta pages. Unreadable values give
     NULL and the row stays; tenant columns come from the page. ``carry``
     names further page columns to keep."""
-    good = pages.filter((F.col("platform") == "meta") & (F.col("status") == 200))
+    prepare(pages.sparkSession)
+    good = pages.filter((F.col("platform") == "meta") & (F.col("status") == 200) & parses(F.col("body")))
     rows = good.select(
         *PAGE_COLUMNS, "window_start", "project_name", "source_id", *carry,
-        F.posexplode(meta_list(F.col("body"))).alias("pos", "e"),
-    ).filter(F.col("e").isNotNull())
+        F.posexplode(_elements(F.col("body"), "data")).alias("pos", "e"),
+    ).filter(json_type(F.col("e")).startswith("OBJECT"))
     e = F.col("e")
     return rows.select(
         *PAGE_COLUMNS, F.col("pos").cast("int").alias("pos"), "window_start",
-        to_bigint(e["account_id"]).alias("account_id"),
-        to_bigint(e["ad_id"]).alias("ad_id"),
-        e["ad_name"].alias("ad_name"),
-        to_bigint(e["campaign_id"]).alias("campaign_id"),
-        e["campaign_name"].alias("campaign_name"),
-        to_date_iso(e["date_start"]).alias("date"),
-        to_bigint(e["impressions"]).alias("impressions"),
-        to_bigint(e["reach"]).alias("reach"),
-        to_bigint(e["clicks"]).alias("clicks"),
-        to_decimal(e["spend"], "decimal(20,6)").alias("spend"),
+        to_bigint(_text(e, "account_id")).alias("account_id"),
+        to_bigint(_text(e, "ad_id")).alias("ad_id"),
+        _text(e, "ad_name").alias("ad_name"),
+        to_bigint(_text(e, "campaign_id")).alias("campaign_id"),
+        _text(e, "campaign_name").alias("campaign_name"),
+        to_date_iso(_text(e, "date_start")).alias("date"),
+        to_bigint(_text(e, "impressions")).alias("impressions"),
+        to_bigint(_text(e, "reach")).alias("reach"),
+        to_bigint(_text(e, "clicks")).alias("clicks"),
+        to_decimal(_text(e, "spend"), "decimal(20,6)").alias("spend"),
         "project_name", "source_id", *carry,
     )
 
@@ -97,25 +96,26 @@ def google_report_rows(pages: DataFrame) -> DataFrame:
     """One typed row per element of good Google pages; the ad group stands for
     the ad. Elements with a missing or unreadable id, metric or date are
     dropped. Spend is ``cost_micros / 1e6`` exactly."""
-    good = pages.filter((F.col("platform") == "google") & (F.col("status") == 200))
+    prepare(pages.sparkSession)
+    good = pages.filter((F.col("platform") == "google") & (F.col("status") == 200) & parses(F.col("body")))
     rows = good.select(
         *PAGE_COLUMNS, "window_start", "account_id", "project_name", "source_id",
-        F.posexplode(google_list(F.col("body"))).alias("pos", "e"),
-    ).filter(F.col("e").isNotNull())
+        F.posexplode(_elements(F.col("body"), "results")).alias("pos", "e"),
+    ).filter(json_type(F.col("e")).startswith("OBJECT"))
     e = F.col("e")
-    micros = to_bigint(e["metrics"]["cost_micros"])
+    micros = to_bigint(_text(e, "metrics.cost_micros"))
     out = rows.select(
         *PAGE_COLUMNS, F.col("pos").cast("int").alias("pos"), "window_start", "account_id",
-        to_bigint(e["ad_group"]["id"]).alias("ad_id"),
-        e["ad_group"]["name"].alias("ad_name"),
-        to_bigint(e["campaign"]["id"]).alias("campaign_id"),
-        e["campaign"]["name"].alias("campaign_name"),
-        to_bigint(e["metrics"]["impressions"]).alias("impressions"),
-        to_bigint(e["metrics"]["clicks"]).alias("clicks"),
-        to_bigint(e["metrics"]["engagements"]).alias("engagements"),
+        to_bigint(_text(e, "ad_group.id")).alias("ad_id"),
+        _text(e, "ad_group.name").alias("ad_name"),
+        to_bigint(_text(e, "campaign.id")).alias("campaign_id"),
+        _text(e, "campaign.name").alias("campaign_name"),
+        to_bigint(_text(e, "metrics.impressions")).alias("impressions"),
+        to_bigint(_text(e, "metrics.clicks")).alias("clicks"),
+        to_bigint(_text(e, "metrics.engagements")).alias("engagements"),
         micros.alias("cost_micros"),
         micros_to_currency(micros).alias("spend"),
-        to_date_iso(e["segments"]["date"]).alias("date"),
+        to_date_iso(_text(e, "segments.date")).alias("date"),
         "project_name", "source_id",
     )
     required = ["ad_id", "campaign_id", "impressions", "clicks", "engagements", "cost_micros", "date"]
@@ -126,7 +126,8 @@ def google_report_rows(pages: DataFrame) -> DataFrame:
 
 def google_cost_rows(pages: DataFrame) -> DataFrame:
     """Cost in micros of every Google element with its currency amount."""
-    good = pages.filter((F.col("platform") == "google") & (F.col("status") == 200))
+    prepare(pages.sparkSession)
+    good = pages.filter((F.col("platform") == "google") & (F.col("status") == 200) & parses(F.col("body")))
     rows = good.select(
         *PAGE_COLUMNS, F.posexplode(google_list(F.col("body"))).alias("pos", "e")
     ).filter(F.col("e").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncweave import schemas
 from syncweave.functions.convert import convert, ntz, to_timestamp_day_first
 from syncweave.functions.records import (
-    TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, list_at, parses,
+    TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, json_type, list_at, parses,
 )
 from syncweave.session import prepare
 from syncweave.sources.pages import (
@@ -255,10 +255,10 @@ def custom_field_metadata(pages: DataFrame) -> DataFrame:
     if "good" not in tbl.columns:
         tbl = with_crm_records(tbl, "custom_fields")
     chosen = one_fetch_per_page(tbl).filter("good")
-    meta = F.from_json(
-        F.col("body"), "`result` map<string, struct<items: array<struct<ID: string, VALUE: string>>>>"
-    ).getField("result")
+    # Fields and items are read one by one, so an odd one takes no other with it.
+    meta = F.from_json(F.col("body"), "`result` map<string, variant>").getField("result")
     fields = chosen.select("project_id", F.explode(meta).alias("uf_id", "meta"))
-    return fields.select(
-        "project_id", "uf_id", F.explode(F.col("meta.items")).alias("item")
-    ).select("project_id", "uf_id", F.col("item.ID").alias("id"), F.col("item.VALUE").alias("name"))
+    items = fields.select("project_id", "uf_id", F.explode(F.try_variant_get("meta", "$.items", "array<variant>")).alias("item"))
+    return items.filter(json_type(F.col("item")).startswith("OBJECT")).select(
+        "project_id", "uf_id", F.try_variant_get("item", "$.ID", "string").alias("id"),
+        F.try_variant_get("item", "$.VALUE", "string").alias("name"))

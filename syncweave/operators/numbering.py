@@ -5,9 +5,8 @@ so one group holding a third of the rows would serialise the job. Here the
 rows are range-partitioned on (group, order) instead, so a large group
 spreads over many tasks; each task's position of a row is read from
 ``monotonically_increasing_id`` (which counts rows in partition order), and
-a small table of per-partition group counts gives every partition the
-number of rows of its groups in earlier partitions. That table has at most
-one entry per partition and group boundary, so it is broadcast safely.
+a small table tells how many rows of a partition's first group lie in earlier
+partitions. That table has one row per partition, so it is broadcast safely.
 """
 
 from __future__ import annotations
@@ -35,20 +34,21 @@ def _place(df: DataFrame, keys: Sequence, partitions: int | None) -> DataFrame:
 
 
 def _numbered(placed: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    blocks = placed.groupBy("_pid", *groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # Group keys may be NULL (a group of their own), so they match null-safely.
-    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_pid", *groups]], "_first", "_offset")
-    cond = F.col("_pid") == F.col("_o__pid")
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    # A group is numbered inside each partition; only a partition's first group can
+    # go on from earlier ones, so one row per partition tells how far it had come.
+    key = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0))
+    blocks = placed.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    ends = blocks.groupBy("_pid").agg(
+        F.min_by(key, "_first").alias("_starts"), F.max_by(F.struct(key.alias("k"), F.col("_n").alias("n")), "_first").alias("_ends"))
+    later, earlier = ends.select("_pid", "_starts"), ends.select(F.col("_pid").alias("_before"), "_ends")
+    carried = (later.join(earlier, F.col("_starts").eqNullSafe(F.col("_ends.k")) & (F.col("_before") < F.col("_pid")))
+               .groupBy(F.col("_pid").alias("_o_pid"), "_starts").agg(F.sum("_ends.n").alias("_offset")))
+    inside = Window.partitionBy("_pid", *groups).orderBy("_pos")
     return (
-        placed.join(F.broadcast(o), cond)
-        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint"))
-        .drop("_first", "_offset", *[f"_o_{c}" for c in ["_pid", *groups]])
+        placed.withColumn(name, F.row_number().over(inside) - 1)
+        .join(F.broadcast(carried), (F.col("_pid") == F.col("_o_pid")) & key.eqNullSafe(F.col("_starts")), "left")
+        .withColumn(name, (F.col(name) + F.coalesce("_offset", F.lit(0))).cast("bigint"))
+        .drop("_o_pid", "_starts", "_offset")
     )
 
 

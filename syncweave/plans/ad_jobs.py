@@ -15,7 +15,7 @@ from syncweave.operators.incremental import ACCOUNT_KEY
 from syncweave.session import run_dir
 from syncweave.sources import files, registry
 from syncweave.sources.pages import commit_status
-from syncweave.sources.tables import read_table
+from syncweave.sources.tables import clustered, read_table
 
 AS_OF = dt.date(2025, 1, 1)
 DIMENSION_SPLIT = dt.date(2024, 7, 1)
@@ -409,8 +409,8 @@ def ad_star(spark: SparkSession, root: str) -> DataFrame:
     dim = star.ad_dimension(rows)
     fact = star.marketing_fact(rows.withColumn("reach", F.when(F.col("platform") == "meta", F.col("reach"))), dim)
     out = run_dir(spark, "ad_star")
-    star.publish_dimension(dim).write.mode("overwrite").partitionBy("project_name", "platform").parquet(f"{out}/dim_ad")
-    fact.write.mode("overwrite").partitionBy("project_name", "platform").parquet(f"{out}/fact_marketing")
+    clustered(star.publish_dimension(dim), "project_name", "platform").write.mode("overwrite").partitionBy("project_name", "platform").parquet(f"{out}/dim_ad")
+    clustered(fact, "project_name", "platform").write.mode("overwrite").partitionBy("project_name", "platform").parquet(f"{out}/fact_marketing")
     stored = spark.read.schema(fact.schema).parquet(f"{out}/fact_marketing")
     return stored.select(*fact.columns)
 

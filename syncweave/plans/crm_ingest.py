@@ -14,7 +14,7 @@ from syncweave.operators.ads import ad_page_rejections
 from syncweave.functions.records import is_date_like
 from syncweave.operators.incremental import delta_order
 from syncweave.sources import pages as landed
-from syncweave.sources.tables import read_table
+from syncweave.sources.tables import clustered, read_table
 from syncweave.session import prepare, run_dir
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -29,7 +29,7 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 def append_staging(rows: DataFrame, log_path: str) -> DataFrame:
     """Append staged rows to a staging log (Parquet, partitioned by tenant) and
     return the log as stored. Empty input appends no data file."""
-    rows.write.mode("append").partitionBy("project_id").parquet(log_path)
+    clustered(rows, "project_id").write.mode("append").partitionBy("project_id").parquet(log_path)
     return rows.sparkSession.read.schema(rows.schema).parquet(log_path).select(*rows.columns)
 
 
@@ -79,7 +79,6 @@ PAGE_QUARANTINE_SQL = f"""
 SELECT 'crm' AS source, request_id, page_no, fetched_at, status,
        CASE WHEN status <> 200 THEN 'status'
             WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
-            WHEN json_type(body) <> 'OBJECT' THEN 'unparseable'
             WHEN table_name = 'custom_fields' THEN
                  CASE WHEN coalesce(json_type(body, '$.result'), '') = 'OBJECT' THEN NULL ELSE 'no_records' END
             WHEN coalesce(json_type(body, {_CRM_LIST_PATH}), '') <> 'ARRAY' THEN 'no_records' END AS reason
@@ -92,8 +91,7 @@ SELECT 'ads', request_id, page_no, fetched_at, status, reason FROM (
   SELECT request_id, page_no, fetched_at, status,
          CASE WHEN status <> 200 THEN 'status'
               WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
-              WHEN json_type(body) <> 'OBJECT' THEN 'unparseable'
-              WHEN platform NOT IN ('meta', 'google') THEN 'no_records'
+                WHEN platform NOT IN ('meta', 'google') THEN 'no_records'
               WHEN coalesce(json_type(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END), '') <> 'ARRAY'
                    THEN 'no_records'
               WHEN json_array_length(body, CASE WHEN platform = 'meta' THEN '$.data' ELSE '$.results' END) = 0
@@ -248,7 +246,7 @@ def dictionary_replace(spark: SparkSession, root: str) -> DataFrame:
     stored = read_table(spark, root, "status_dict")
     result = crm.replace_tenants(stored, tenants, fresh)
     out = run_dir(spark, "dictionary_replace")
-    result.write.mode("overwrite").partitionBy("project_id").parquet(out)
+    clustered(result, "project_id").write.mode("overwrite").partitionBy("project_id").parquet(out)
     return spark.read.schema(schemas.schema("status_dict")).parquet(out).select(*stored.columns)
 
 
@@ -257,7 +255,7 @@ def category_dictionary_refresh(spark: SparkSession, root: str) -> DataFrame:
     category dictionary of those tenants is replaced by them."""
     tenants, fresh = crm.decode_categories(_pages(spark, root), AS_OF)
     out = run_dir(spark, "category_dictionary_refresh")
-    fresh.write.mode("overwrite").partitionBy("project_id").parquet(out)
+    clustered(fresh, "project_id").write.mode("overwrite").partitionBy("project_id").parquet(out)
     return spark.read.schema(fresh.schema).parquet(out).select(*fresh.columns)
 
 
@@ -295,8 +293,8 @@ def open_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 OPEN_TASK_LINKS_SQL = f"""
 WITH o AS ({OPEN_TASKS_SQL}),
-r AS (SELECT t.*, rank() OVER (PARTITION BY t.project_id, t.id ORDER BY changeddate DESC, insert_date DESC NULLS LAST) AS rk
-      FROM task_log t JOIN o ON o.project_id = t.project_id AND o.id = t.id WHERE t.changeddate IS NOT NULL),
+r AS (SELECT t.*, rank() OVER (PARTITION BY t.project_id, t.id ORDER BY changeddate DESC NULLS LAST, insert_date DESC NULLS LAST) AS rk
+      FROM task_log t JOIN o ON o.project_id = t.project_id AND o.id = t.id),
 l AS (SELECT DISTINCT project_id, id AS task_id, unnest(ufcrmtask) AS link FROM r WHERE rk = 1)
 SELECT project_id, task_id, link,
        CASE WHEN position('_' IN link) = 0 THEN 'other'
@@ -338,7 +336,7 @@ def enum_dimensions(spark: SparkSession, root: str) -> DataFrame:
     items = crm.custom_field_metadata(_pages(spark, root))
     dims = reshape.enum_dimensions(items, read_table(spark, root, "field_dims"))
     out = run_dir(spark, "enum_dimensions")
-    dims.write.mode("overwrite").partitionBy("dim_name", "source_id").parquet(out)
+    clustered(dims, "dim_name", "source_id").write.mode("overwrite").partitionBy("dim_name", "source_id").parquet(out)
     # The items are few; recomputing them is cheaper than listing a folder
     # per dimension and tenant to read them back.
     return dims

@@ -70,6 +70,9 @@ def table_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return tenant_sizes(stored)
 
 
+EXPORT_FOLDERS = ["export_root", "project_name", "tenant"]
+
+
 def export_tenants(
     tables: dict[str, DataFrame], accounts: DataFrame, out: str,
     default_root: str = registry.DEFAULT_EXPORT_ROOT,
@@ -77,9 +80,10 @@ def export_tenants(
     """Export each tenant's final tables as ';' CSV with a header.
 
     One write per table covers every tenant: rows are joined to the (small)
-    registry and partitioned by export root and tenant name, so the files
-    of tenant T and table X sit in ``out/X/export_root=R/project_name=T``,
-    which stands for ``R/T/X.csv``. Each table's folder is replaced whole,
+    registry and partitioned by export root, tenant name and tenant, so the
+    files of tenant P named T and table X sit in
+    ``out/X/export_root=R/project_name=T/tenant=P``, which stands for
+    ``R/T/X.csv``; tenants that share a name stay apart. Each table's folder is replaced whole,
     so a tenant whose table is now empty keeps no stale file. Returns one
     row per written (tenant, table) with its logical path and row count.
     """
@@ -91,13 +95,9 @@ def export_tenants(
     ).distinct()
     results = []
     for name, df in tables.items():
-        rows = df.join(tenants, "project_id").select(*df.columns, "export_root", "project_name")
-        # Range-partition on the tenant plus a row hash: each task holds few
-        # tenants (few files), and a very large tenant still spreads over
-        # several tasks.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        rows = rows.repartitionByRange("export_root", "project_name", spread)
-        files.write_csv(rows, f"{out}/{name}", ["export_root", "project_name"], sep=";")
+        rows = df.join(tenants, "project_id").select(
+            *df.columns, "export_root", "project_name", F.col("project_id").alias("tenant"))
+        files.write_csv(rows, f"{out}/{name}", EXPORT_FOLDERS, sep=";")
         sizes = df.groupBy("project_id").agg(F.count(F.lit(1)).alias("row_count"))
         results.append(
             tenants.join(sizes, "project_id").select(
@@ -115,7 +115,7 @@ def export_tenants(
 def read_export(spark: SparkSession, out: str, table: str, schema: StructType) -> DataFrame:
     """Read one exported table back, all tenants; ``schema`` is the table's."""
     full = StructType([*[f for f in schema.fields if f.name != "project_name"],
-                       *StructType.fromDDL("export_root string, project_name string").fields])
+                       *StructType.fromDDL("export_root string, project_name string, tenant string").fields])
     return files.read_csv(spark, f"{out}/{table}", full, sep=";")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Records are decoded into maps whose keys are then lower-cased; when a
 # record spells one key twice (``ID`` and ``id``) the later one must win
 # instead of raising.
-_REQUIRED = {"spark.sql.mapKeyDedupPolicy": "LAST_WIN"}
+# Variants likewise have to take an object that repeats a key.
+_REQUIRED = {"spark.sql.mapKeyDedupPolicy": "LAST_WIN", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def prepare(spark: SparkSession) -> SparkSession:

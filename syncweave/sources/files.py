@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from syncweave.sources.tables import clustered
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -48,6 +50,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, s
     With ``partition_by`` each partition value gets its own folder; a
     partition with no rows gets no folder, so nothing stale stays behind.
     """
+    if partition_by:
+        df = clustered(df, *partition_by)
     writer = df.write.mode("overwrite").options(**WRITE_OPTIONS).option("sep", sep).option(
         "maxRecordsPerFile", max_records_per_file
     )

@@ -37,17 +37,17 @@ def with_crm_records(pages: DataFrame, pages_table: str | None = None) -> DataFr
     meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
     if pages_table == "custom_fields":
         return pages.withColumn("records", F.lit(None).cast("array<map<string,string>>")).withColumn(
-            "good", (F.col("status") == 200) & meta.isNotNull()
+            "good", (F.col("status") == 200) & parses(F.col("body")) & meta.isNotNull()
         )
     if pages_table is not None:
         records = list_at(F.col("body"), record_path(pages_table))
         return pages.withColumn("records", records).withColumn(
-            "good", (F.col("status") == 200) & F.col("records").isNotNull()
+            "good", (F.col("status") == 200) & parses(F.col("body")) & F.col("records").isNotNull()
         )
     records = crm_records(pages)
     return pages.withColumn("records", records).withColumn(
         "good",
-        (F.col("status") == 200)
+        (F.col("status") == 200) & parses(F.col("body"))
         & F.when(F.col("table_name") == "custom_fields", meta.isNotNull()).otherwise(
             F.col("records").isNotNull()
         ),

@@ -12,8 +12,9 @@ unwritten scan would fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,39 +44,39 @@ def next_cursor(body: str) -> object:
     return doc.get("next_page_token") or None
 
 
-def scan_request(request: dict, fetch: Fetch, max_pages: int = 100_000) -> list[dict]:
-    """All pages of one request: page 0, then follow cursors until the last
-    page or a failed one (a failed page is landed too, so the request is
-    known to be incomplete)."""
-    pages, cursor = [], None
-    for page_no in range(max_pages):
+def scan_request(request: dict, fetch: Fetch) -> Iterator[dict]:
+    """All pages of one request as they arrive: page 0, then follow cursors until
+    the last page or a failed one (a failed page is landed too, so the request is
+    known to be incomplete). A cursor that comes back would never end: an error."""
+    cursor, seen = None, set()
+    for page_no in itertools.count():
         status, body = fetch(request, page_no, cursor)
-        pages.append({**request, "page_no": page_no, "status": int(status),
-                      "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "body": body})
-        if status != 200:
-            break
-        cursor = next_cursor(body)
+        yield {**request, "page_no": page_no, "status": int(status),
+               "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "body": body}
+        cursor = next_cursor(body) if status == 200 else None
         if cursor is None:
-            break
-    return pages
+            return
+        if str(cursor) in seen:
+            raise ValueError(f"page {page_no} repeats the cursor {cursor!r}")
+        seen.add(str(cursor))
 
 
 def paged_scan(requests: DataFrame, fetch: Fetch, partition_by: str | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, private: Sequence[str] = ()) -> DataFrame:
     """Fetch all pages of every request; one output row per landed page with
-    the request columns, ``page_no``, ``status``, ``fetched_at`` and ``body``."""
+    the request columns, ``page_no``, ``status``, ``fetched_at`` and ``body``.
+    Columns named in ``private`` reach ``fetch`` only."""
     if partition_by is not None:
         requests = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism,
                                         partition_by)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
-    out_schema = f"{schema}, {PAGE_FIELDS}"
-    columns = requests.columns
+    columns = [c for c in requests.columns if c not in private]
+    schema = ", ".join(f"`{c}` {requests.schema[c].dataType.simpleString()}" for c in columns)
+    out = [*columns, "page_no", "status", "fetched_at", "body"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for request in batch.to_dict("records"):
-                rows.extend(scan_request(request, fetch))
-            yield pd.DataFrame(rows, columns=[*columns, "page_no", "status", "fetched_at", "body"])
+            for request in batch.astype(object).where(batch.notna(), None).to_dict("records"):
+                for page in scan_request(request, fetch):
+                    yield pd.DataFrame([page], columns=out)
 
-    return requests.mapInPandas(run, out_schema)
+    return requests.mapInPandas(run, f"{schema}, {PAGE_FIELDS}")

@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from syncweave import schemas
 
 
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one partition folder next to each other, before a write partitioned
+    by ``columns``: files then follow the size of the folders, not the number of
+    tasks. A large folder is spread over several tasks."""
+    return df.hint("rebalance", *columns)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 
