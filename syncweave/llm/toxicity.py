@@ -29,6 +29,8 @@ from syncweave.llm import text_arrays as ta
 #: Both dictionaries end with this text and every window starts with it, so that
 #: zstandard always finds a match and never falls back to storing a window raw.
 LEAD = b"<window begins here, 0123456789>"
+#: zstandard looks for no match in the last eight bytes, so these end every window.
+TAIL = b"#window#"
 KEEP_WORDS = 2_000_000
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
@@ -56,7 +58,8 @@ def typical_words(toxic: list[str], ordinary: list[str]) -> dict[str, int]:
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """Content of a trained dictionary, ending with LEAD."""
+    """Content of a trained dictionary, ending with LEAD. The trainer passes over
+    samples of under eight bytes; where it leaves room, they fill it."""
     if not samples:
         return LEAD
     while len(samples) < 200:  # the trainer refuses very few samples
@@ -66,7 +69,14 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
     except zstd.ZstdError:  # too little text to find anything repeated in it
         return b"".join(samples)[:size] + LEAD
     # The content follows the entropy tables; it is all that windows this short use.
-    return trained.as_bytes()[-min(size, sum(map(len, samples))):] + LEAD
+    content = trained.as_bytes()[-min(size, sum(map(len, samples))):]
+    left_out = b""
+    for sample in dict.fromkeys(samples):
+        if len(left_out) + len(content) + len(sample) > size:
+            break
+        if sample not in content:
+            left_out += sample
+    return left_out + content + LEAD
 
 
 def _samples(words: dict[str, int]) -> list[bytes]:
@@ -101,9 +111,9 @@ class CompressionClassifier:
             for content in (self.ordinary, self.toxic):
                 tool = zstd.ZstdCompressor(compression_params=options, dict_data=zstd.ZstdCompressionDict(
                     content, dict_type=zstd.DICT_TYPE_RAWCONTENT))
-                self._compress.append((tool, len(tool.compress(LEAD))))
+                self._compress.append((tool, len(tool.compress(LEAD + TAIL))))
         both = []
-        windows = [LEAD + b" " + word + b" " for word in words]
+        windows = [LEAD + b" " + word + b" " + TAIL for word in words]
         for tool, least in self._compress:
             packed = tool.multi_compress_to_buffer(windows, threads=1)
             both.append([len(packed[i]) - least for i in range(len(windows))])

@@ -123,20 +123,21 @@ def test_chat_format_reads_back_what_it_was_given(spark):
     assert digest["n_turns"] == 2 and digest["turns_sha256"] == hashlib.sha256(b"assistant\ny\nassistant\ny\n").hexdigest()
 
 
-def test_toxicity_on_texts_kept_from_training(spark):
+@pytest.mark.parametrize("insults", [["grumfitz", "blorpwit", "snarkold", "vexnozzle"], ["zorp", "gruk", "mifex", "wopsik"]])
+def test_toxicity_on_texts_kept_from_training(spark, insults):
     rng = random.Random(5)
     rows = []
     for i in range(900):
         text, toxic = words(rng, 80), i % 5 == 0
         if toxic:
             for place in rng.sample(range(80), 6):
-                text[place] = rng.choice(["grumfitz", "blorpwit", "snarkold", "vexnozzle"])
+                text[place] = rng.choice(insults)
         rows.append((i, " ".join(text), int(toxic)))
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     model = toxicity.train(labelled.where("doc_id < 600"))
     tested = toxicity.with_toxicity(labelled.where("doc_id >= 600"), model).toPandas()
     assert ((tested["score"] >= 0.7) == (tested["toxic"] == 1)).mean() > 0.98
-    odd = toxicity.drop_toxic(documents(spark, [None, "", "grumfitz blorpwit snarkold " * 3, "ba" * 40_000]), model)
+    odd = toxicity.drop_toxic(documents(spark, [None, "", f"{' '.join(insults)} " * 3, "ba" * 40_000]), model)
     assert odd.columns == ["doc_id", "text", "part", "score"] and sorted(r["doc_id"] for r in odd.collect()) == [0, 1, 3]
     untaught = toxicity.train(labelled.limit(0))
     assert toxicity.with_toxicity(labelled, untaught).where("predicted = 1").isEmpty()
