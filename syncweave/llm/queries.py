@@ -46,8 +46,7 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learnt from two thirds of the labelled ones."""
     docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _held_out(3, 1))
-    labels = table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.train(docs.where("not held_out"), table(spark, root, "labels"))
     return toxicity.with_toxicity(docs, model, threshold=0.7).select("doc_id", "held_out", "score", "predicted")
 
 

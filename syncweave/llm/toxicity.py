@@ -191,22 +191,28 @@ def fit(texts: list[str], toxic: list[int]) -> CompressionClassifier:
     return model
 
 
-def labelled_sample(labelled: DataFrame, texts_per_label: int) -> DataFrame:
-    """About ``texts_per_label`` texts of each label, picked by a hash of the text."""
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    limit = F.when(F.col("toxic") == 1, texts_per_label / max(1, counts.get(1, 0))).otherwise(texts_per_label / max(1, counts.get(0, 0)))
-    return labelled.where(share < limit)
-
-
-def train(labelled: DataFrame, texts_per_label: int = 6000, longest: int = 20_000) -> CompressionClassifier:
-    """Fit on rows with ``text`` and ``toxic`` (0 or 1; others are ignored).
+def labelled_sample(docs: DataFrame, labels: DataFrame, texts_per_label: int, longest: int) -> DataFrame:
+    """``text, toxic``: about ``texts_per_label`` different texts of each label, picked by
+    a hash of the text. Labels meet ids and hashes; only the sample's texts are moved."""
+    docs = docs.where(F.length("text") <= longest).select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Copies of a text count once, so that a large group of them can't fill the sample.
+    different = docs.select("doc_id", "hash").join(marked, "doc_id").groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    counts = {row["toxic"]: row["count"] for row in different.groupBy("toxic").count().collect()}
+    share = F.pmod("hash", F.lit(1_000_000)) / F.lit(1_000_000.0)
+    limit = F.when(F.col("toxic") == 1, texts_per_label / counts.get(1, 1)).otherwise(texts_per_label / counts.get(0, 1))
+    return (docs.join(F.broadcast(different.where(share < limit)), ["doc_id", "hash"])
+            .groupBy("hash", "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
+
+
+def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 6000, longest: int = 20_000) -> CompressionClassifier:
+    """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``)
+    marks with 0 or 1; other values and NULL texts teach nothing.
 
     The driver takes about ``texts_per_label`` texts of each label, of at most
     ``longest`` characters each: under 250 MB, as a rule 40 MB.
     """
-    rows = labelled_sample(labelled.where(F.length("text") <= longest), texts_per_label).collect()
+    rows = labelled_sample(docs, labels, texts_per_label, longest).collect()
     return fit([row["text"] for row in rows], [row["toxic"] for row in rows])
 
 

@@ -134,12 +134,12 @@ def test_toxicity_on_texts_kept_from_training(spark, insults):
                 text[place] = rng.choice(insults)
         rows.append((i, " ".join(text), int(toxic)))
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.train(labelled.where("doc_id < 600"))
+    model = toxicity.train(labelled.where("doc_id < 600"), labelled)
     tested = toxicity.with_toxicity(labelled.where("doc_id >= 600"), model).toPandas()
     assert ((tested["score"] >= 0.7) == (tested["toxic"] == 1)).mean() > 0.98
     odd = toxicity.drop_toxic(documents(spark, [None, "", f"{' '.join(insults)} " * 3, "ba" * 40_000]), model)
     assert odd.columns == ["doc_id", "text", "part", "score"] and sorted(r["doc_id"] for r in odd.collect()) == [0, 1, 3]
-    untaught = toxicity.train(labelled.limit(0))
+    untaught = toxicity.train(labelled, labelled.limit(0))
     assert toxicity.with_toxicity(labelled, untaught).where("predicted = 1").isEmpty()
 
 
