@@ -8,6 +8,7 @@ the manifest only records which versions are complete.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +22,8 @@ class BucketedVersionedTable:
     is written by batch ``k`` alone and overwritten if that batch runs
     again; the manifest lists (version, bucket) pairs that are complete. The
     current table is the latest version of every bucket; the number of
-    buckets bounds what Spark's driver reads from the manifest.
+    buckets bounds what Spark's driver reads from the manifest. The number
+    given when the table is first written is stored with it and stays.
     """
 
     def __init__(self, path: str, schema: StructType, keys: list[str], buckets: int = 64):
@@ -33,6 +35,19 @@ class BucketedVersionedTable:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def _settle_buckets(self, spark: SparkSession) -> None:
+        path = f"{self.path}/_buckets"
+        try:
+            stored = spark.read.schema("buckets int").parquet(path).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = None
+        if stored is None:
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+        else:
+            self.buckets = stored["buckets"]
+
     def _latest(self, spark: SparkSession, before: int | None, only: list[int] | None = None) -> dict[int, int]:
         try:
             m = spark.read.schema("version bigint, bucket int").parquet(f"{self.path}/_manifest")
@@ -57,6 +72,7 @@ class BucketedVersionedTable:
         """Publish version ``version`` of the buckets ``batch`` touches:
         ``combine(previous_rows, batch)`` over those buckets."""
         spark = batch.sparkSession
+        self._settle_buckets(spark)
         tagged = batch.withColumn("_bucket", self.bucket())
         touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
         if not touched:
