@@ -7,8 +7,8 @@ within that radius is found. Windows that pass are confirmed by the
 weighted overlap of their word shingles, each weighted by how often it occurs.
 
 Similarity needs a common shingle, so only windows around one are fingerprinted, and only
-of lengths whose items share enough of the text: all others are below the threshold. That leaves the result as it is and saves nearly all
-the work on clean documents.
+of lengths whose items share enough of the text: all others are below the threshold. That
+leaves the result as it is and saves nearly all the work on clean documents.
 """
 
 from __future__ import annotations
