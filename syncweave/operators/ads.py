@@ -129,9 +129,9 @@ def google_cost_rows(pages: DataFrame) -> DataFrame:
     prepare(pages.sparkSession)
     good = pages.filter((F.col("platform") == "google") & (F.col("status") == 200) & parses(F.col("body")))
     rows = good.select(
-        *PAGE_COLUMNS, F.posexplode(google_list(F.col("body"))).alias("pos", "e")
-    ).filter(F.col("e").isNotNull())
-    micros = to_bigint(F.col("e")["metrics"]["cost_micros"])
+        *PAGE_COLUMNS, F.posexplode(_elements(F.col("body"), "results")).alias("pos", "e")
+    ).filter(json_type(F.col("e")).startswith("OBJECT"))
+    micros = to_bigint(_text(F.col("e"), "metrics.cost_micros"))
     return rows.select(
         *PAGE_COLUMNS, F.col("pos").cast("int").alias("pos"),
         micros.alias("cost_micros"), micros_to_currency(micros).alias("spend"),

@@ -1,5 +1,8 @@
 """Run counts, the Meta page stream, the week replay and distinct-deal estimates."""
 
+from decimal import Decimal
+
+from syncweave.operators import ads
 from syncweave.plans import ad_jobs, snapshots
 from syncweave.streaming import jobs
 from tests import brute
@@ -43,3 +46,14 @@ def test_distinct_deal_estimate_within_five_percent(spark, root):
     for r in out:
         n = len(exact.get(r.project_id, ()))
         assert abs(r.est_deals - n) <= 0.05 * n
+
+
+def test_google_costs_of_odd_elements(spark):
+    # A made-up page: text and number costs, one unreadable, one missing, and an element that is no record.
+    body = '''{"results": [{"metrics": {"cost_micros": "1234567"}}, {"metrics": {"cost_micros": 5}},
+                           {"metrics": {"cost_micros": "x"}}, {"campaign": {}}, 7]}'''
+    pages = spark.createDataFrame([("r", 0, "t", "google", 200, body), ("s", 0, "t", "google", 500, body), ("m", 0, "t", "meta", 200, body)],
+                                  "request_id string, page_no int, fetched_at string, platform string, status int, body string")
+    found = ads.google_cost_rows(pages).select("request_id", "pos", "cost_micros", "spend").collect()
+    assert sorted(map(tuple, found)) == [("r", 0, 1234567, Decimal("1.234567")), ("r", 1, 5, Decimal("0.000005")),
+                                         ("r", 2, None, None), ("r", 3, None, None)]
