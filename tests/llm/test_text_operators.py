@@ -195,6 +195,20 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in html_text.main_text(frame).collect()} == {i: t for i, (_, _, t) in enumerate(pages)}
 
 
+def test_main_text_keeps_copies_and_quotations(spark):
+    rng = random.Random(12)
+    notice, quotation, passage = "we use small files to remember what you like", "to be or not to be is asked", " ".join(words(rng, 60))
+    own = [" ".join(words(rng, 30)) for _ in range(5)]
+    article = f"<p>{own[0]}</p><p>{own[1]}</p>"
+    pages = [("http://a.b/1", article, f"{own[0]}\n{own[1]}"), ("http://a.b/1", article, f"{own[0]}\n{own[1]}"),
+             ("http://a.b/print/1", article, f"{own[0]}\n{own[1]}")]
+    for i, text in enumerate(own[2:]):  # three different pages with one notice, one quotation and one long passage
+        pages.append((f"http://c.d/{i}", f"<div>{notice}</div><p>{text} {quotation} {text}</p><p>{i} {passage}</p>", f"{text} {quotation} {text}\n{i}"))
+    pages.append(("http://c.d/copy", *pages[-1][1:]))
+    frame = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(pages)], "page_id bigint, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.main_text(frame).collect()} == {i: t for i, (_, _, t) in enumerate(pages)}
+
+
 def test_order_minhash_tells_edits_and_order(spark):
     rng = random.Random(9)
     texts = [" ".join(words(rng, 400)) for _ in range(6)] + ["", None, "ba", "ko " * 500]
