@@ -1,6 +1,7 @@
 """Benchmark passages inside documents, found by SimHash and confirmed exactly.
 
-A window of a document has as many words as the benchmark item it is held against.
+A window of a document has as many words as the benchmark item it is held against, or all
+words of a shorter document.
 Its SimHash is compared with the items' through a multi-index: 64 bits in 17 blocks, of
 which at least one must be equal whenever at most 16 bits differ, so every fingerprint
 within that radius is found. Windows that pass are confirmed by the
@@ -111,9 +112,11 @@ class BenchmarkIndex:
         hits = np.flatnonzero(self.known[place] == text)
         count = self.first[place[hits] + 1] - self.first[place[hits]]
         holders = self.holders[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.first[place[hits]], count)]
-        # An item of n shingles at this similarity shares 2 t / (1 + t) n of them.
+        # An item of n shingles and a window of m at this similarity share t / (1 + t) (n + m)
+        # of them; a text shorter than the item is its own window.
         items, shared = np.unique(holders, return_counts=True)
-        lengths = np.unique(self.counts[items[shared >= 2 * threshold / (1 + threshold) * self.counts[items] - 1e-9]])
+        both = self.counts[items] + np.minimum(self.counts[items], len(text))
+        lengths = np.unique(self.counts[items[shared >= threshold / (1 + threshold) * both - 1e-9]])
         best: dict[int, tuple[float, int, int]] = {}
         for n in lengths.tolist():
             # Windows of n shingles around the hits; hits far apart make separate runs.

@@ -172,6 +172,15 @@ def test_benchmark_passages_are_found_and_nothing_else(spark):
     assert decontaminate.find_benchmark(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def test_shortened_benchmark_items_are_found(spark):
+    rng = random.Random(14)
+    items = [words(rng, 59) for _ in range(8)]  # 55 shingles each
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    texts = [" ".join(item[:50]) for item in items] + [" ".join(item[:47]) for item in items]  # 46 and 43 of them
+    found = decontaminate.find_benchmark(documents(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"], r["n_words"]) for r in found) == [(i, i, 46 / 55, 50) for i in range(8)]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")]
     urls = {"https://WWW.Shop.com/en/1?x": ("www.shop.com", "/en/1", "www.shop.com/en/", "allow"), "http://a.shop.com/en/": ("a.shop.com", "/en/", "shop.com/en/", "block"),
