@@ -2,8 +2,8 @@
 
 A window of a document has as many words as the benchmark item it is held against, or all
 words of a shorter document.
-Its SimHash is compared with the items' through a multi-index: 64 bits in 17 blocks, of
-which at least one must be equal whenever at most 16 bits differ, so every fingerprint
+Its SimHash is compared with the items' through a multi-index: 64 bits in 25 blocks, of
+which at least one must be equal whenever at most 24 bits differ, so every fingerprint
 within that radius is found. Windows that pass are confirmed by the
 weighted overlap of their word shingles, each weighted by how often it occurs.
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from syncweave.llm import text_arrays as ta
 
 #: Two texts whose shingles overlap by 80 % differ in 10 bits on average, in over 16
-#: about once in a hundred cases; equal texts in none.
-RADIUS = 16
+#: about once in a hundred cases, in over 22 in none of 85,000; equal texts in none.
+RADIUS = 24
 _EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
 
 
@@ -116,9 +116,9 @@ class BenchmarkIndex:
         # of them; a text shorter than the item is its own window.
         items, shared = np.unique(holders, return_counts=True)
         both = self.counts[items] + np.minimum(self.counts[items], len(text))
-        lengths = np.unique(self.counts[items[shared >= threshold / (1 + threshold) * both - 1e-9]])
+        named = items[shared >= threshold / (1 + threshold) * both - 1e-9]
         best: dict[int, tuple[float, int, int]] = {}
-        for n in lengths.tolist():
+        for n in np.unique(self.counts[named]).tolist():
             # Windows of n shingles around the hits; hits far apart make separate runs.
             reach = min(n, len(text))
             for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
@@ -130,7 +130,8 @@ class BenchmarkIndex:
                     prints = _fingerprints(total[reach:] - total[:-reach])
                     seen = set()
                     for windows, items in self._near(n, prints):
-                        seen.update(zip(windows.tolist(), items.tolist()))
+                        shares = np.isin(items, named)
+                        seen.update(zip(windows[shares].tolist(), items[shares].tolist()))
                     for window, item in sorted(seen):
                         start = part + window
                         found = weighted_similarity(text[start:start + reach], self.shingles[item])

@@ -10,9 +10,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from syncweave.llm import text_arrays as ta
 from syncweave.llm import (bpe, chat_format, components, decontaminate, html_text, language_id, near_dedup, order_minhash,
                            token_counts, toxicity, url_filter)
 
@@ -181,6 +183,16 @@ def test_shortened_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"], r["similarity"], r["n_words"]) for r in found) == [(i, i, 46 / 55, 50) for i in range(8)]
 
 
+def test_no_passage_just_above_the_threshold_is_lost():
+    rng = random.Random(15)
+    items = [[f"w{rng.getrandbits(40)}" for _ in range(59)] for _ in range(800)]
+    index = decontaminate.build_index(list(range(800)), [" ".join(item) for item in items], 5)
+    for i, item in enumerate(items):  # 49 of 55 shingles are left, a similarity of 49/61
+        edited = pa.array([" ".join(item[:53] + [f"x{k}" for k in range(6)])])
+        hashes, _ = ta.word_hashes(*ta.column_bytes(edited), ta.NON_WORD)
+        assert [(found, similarity) for found, similarity, _, _ in index.search(hashes, 0.8)] == [(i, 49 / 61)]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")]
     urls = {"https://WWW.Shop.com/en/1?x": ("www.shop.com", "/en/1", "www.shop.com/en/", "allow"), "http://a.shop.com/en/": ("a.shop.com", "/en/", "shop.com/en/", "block"),
