@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.llm import (bpe, decontaminate, html_text, language_id, near_dedup, order_minhash, token_counts, toxicity,
-                           url_filter)
+from syncweave.llm import (bpe, decontaminate, html_text, language_id, near_dedup, order_minhash, source_divergence,
+                           token_counts, tokenizer_alignment, toxicity, url_filter, warc)
 from syncweave.session import run_dir
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
              ("net/es/", "block"), ("net/fr/", "block"))
 TOKENIZER = "byte_bpe_multi_50k"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: The time that archives of stored pages give as that of the fetch.
+ARCHIVED = "2025-01-01T00:00:00Z"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +96,25 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, and how alike it is to an edited version's and to
     the next document's."""
     return order_minhash.compare_edits(table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives, as the archives give it back."""
+    folder = run_dir(spark, "page-archives")
+    pages = table(spark, root, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    warc.write_archives(pages, folder, ARCHIVED, prefix="urn:page:")
+    page = {name: F.substring_index(column, ":", -1).try_cast("long") for name, column in (("page_id", "record_id"), ("refers_to", "refers_to"))}
+    return warc.read_chunks(spark, folder, payloads=False).select(
+        page["page_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to"))
+
+
+def source_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source is from the other sources of its language, and
+    the terms that set it apart."""
+    return source_divergence.divergence(table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    files = tokenizer_alignment.tokenizer_files(spark, *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED))
+    return tokenizer_alignment.align(table(spark, root, "documents"), files)[0]
