@@ -14,22 +14,25 @@ along the same bitmaps to the documents: nothing is emitted per document and pai
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from syncweave.llm.bpe import PATTERN
 from syncweave.session import run_dir
 
-#: Characters that are split into words at once, and words that a worker remembers.
-PIECE_CHARS, KEPT_WORDS = 1 << 20, 500_000
+#: Characters split into words at once, words put together at once, words remembered.
+PIECE_CHARS, PIECE_WORDS, KEPT_WORDS = 1 << 20, 1 << 17, 500_000
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 PAIR_FIELDS = "a int, b int, documents int, bits binary, planes array<binary>"
@@ -48,59 +51,80 @@ class Words:
     """What both tokenizers make of single words, kept while a worker lives."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_buffer(byte_level)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=pieces)
         # Byte-level vocabularies write a byte as itself if it is visible in Latin-1,
         # the others as the characters from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        self._a_bytes = {i: bytes(byte_of[c] for c in token) for token, i in self._a.get_vocab(False).items()}
+        stored = json.loads(byte_level)
+        special = {token["content"] for token in stored["added_tokens"]}
+        # Ids follow the order of merges, so they serve as ranks.
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items()
+                 if token not in special}
+        self._a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._b = SentencePieceProcessor(model_proto=pieces)
+        self._a_bytes = {i: token for token, i in ranks.items()}
         self._b_bytes = [
             bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
             else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())]
+        self._size = max(*ranks.values(), len(self._b_bytes)) + 1
+        self._spelt = np.array([f"{i}{end}" for end in ",|;" for i in range(self._size)], dtype=object)
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.counts: list[tuple[int, int, int, int]] = []  # all 0 if the bytes differ
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.times: list[np.ndarray] = []
-
-    def index(self, word: str) -> int:
-        found = self.known.get(word)
-        if found is None:
-            found = self.known[word] = len(self.counts)
-            self._add(word)
-        return found
-
-    def _add(self, word: str) -> None:
-        a, b = self._a.encode(f" {word}", add_special_tokens=False).ids, self._b.encode(word)
-        sides = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        groups, links = [], Counter()
-        if b"".join(sides[0]) == b"".join(sides[1]) == f" {word}".encode():
-            ends = [np.cumsum([len(t) for t in side]) for side in sides]
-            shared = np.intersect1d(*ends)
-            cuts = [np.searchsorted(end, shared) + 1 for end in ends]
-            i = j = 0
-            for next_i, next_j in zip(*cuts):
-                left, right = a[i:next_i], b[j:next_j]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                others = Counter(right)
-                for x, n in Counter(left).items():
-                    for y, m in others.items():
-                        links[x << 32 | y] += n * m
-                i, j = next_i, next_j
-        self.counts.append((len(a), len(b), len(groups), links.total()) if groups else (0, 0, 0, 0))
-        self.groups.append(";".join(groups))
-        self.pairs.append(np.fromiter(links, np.int64, len(links)))
-        self.times.append(np.fromiter(links.values(), np.int64, len(links)))
+        self.counts = np.zeros((0, 4), np.int64)  # all 0 if the bytes differ
+        # Linked pairs of all words, how often each is linked, and the words' parts of them.
+        self.pairs, self.times, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Numbers of words; new ones have to be encoded before their figures are read."""
+        known = self.known
+        return np.fromiter([known.setdefault(word, len(known)) for word in words], np.int32, len(words))
+
+    def encode_new(self) -> None:
+        """Work out the figures of all words that came since the last call."""
+        words = list(islice(self.known, len(self.groups), None))
+        if not words:
+            return
+        sides = [self._a.encode_ordinary(f" {w}") for w in words], self._b.encode(words, num_threads=1)
+        spelt = [[list(map(known.__getitem__, ids)) for ids in side] for side, known in zip(sides, (self._a_bytes, self._b_bytes))]
+        same = [b"".join(a) == b"".join(b) == f" {w}".encode() for w, a, b in zip(words, *spelt)]
+        ids, ends, sizes = [], [], []
+        for side, tokens in zip(sides, spelt):
+            ids.append(np.fromiter(chain.from_iterable(compress(side, same)), np.int64))
+            ends.append(np.cumsum(np.fromiter(map(len, chain.from_iterable(compress(tokens, same))), np.int64)))
+            sizes.append(np.fromiter(map(len, side), np.int64, len(words)) * same)
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(shared, end) for end in ends]
+        last = np.searchsorted(shared, np.append(0, ends[0])[np.cumsum(sizes[0])], "right")
+        n_groups = np.diff(last, prepend=0)
+
+        # Every id of a group on one side with every one on the other.
+        (key_a, n_a), (key_b, n_b) = (np.unique(g << 32 | i, return_counts=True) for g, i in zip(group, ids))
+        partners = np.bincount(key_b >> 32, minlength=len(shared))
+        n = partners[key_a >> 32]
+        a = np.repeat(np.arange(len(key_a)), n)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + np.repeat((np.cumsum(partners) - partners)[key_a >> 32], n)
+        times = n_a[a] * n_b[b]
+        until = np.searchsorted(key_a[a] >> 32, last)
+        links = np.diff(np.append(0, np.cumsum(times))[until], prepend=0)
+
+        # The groups as text: ids in order, those of the first side before the others.
+        side = np.repeat([0, 1], [len(ids[0]), len(ids[1])])
+        place = np.concatenate(group) * 2 + side
+        order = np.argsort(place, kind="stable")
+        place, mark = place[order], side[order] + 1
+        mark[:-1][place[1:] == place[:-1]] = 0
+        texts = self._spelt[mark * self._size + np.concatenate(ids)[order]].tolist()
+        cuts = np.cumsum(sizes[0] + sizes[1]).tolist()
+        self.groups += ["".join(texts[i:j]) for i, j in zip([0, *cuts], cuts)]
+
+        self.counts = np.concatenate([self.counts, np.stack([*sizes, n_groups, links], axis=1)])
+        self.starts = np.concatenate([self.starts, until + len(self.pairs)])
+        self.pairs = np.concatenate([self.pairs, (key_a[a] & 0xFFFFFFFF) << 32 | key_b[b] & 0xFFFFFFFF])
+        self.times = np.concatenate([self.times, times])
 
 
 _words: dict[int, Words] = {}
@@ -143,16 +167,12 @@ def _postings(words: Words, found: list[np.ndarray]) -> Iterator[tuple[int, np.n
     """Pair, documents and number of links in each, from the words of the documents."""
     size = len(found)
     row = np.repeat(np.arange(size), [len(f) for f in found])
-    seen, times = np.unique(np.concatenate(found) * size + row, return_counts=True)
+    seen, times = np.unique(np.concatenate(found).astype(np.int64) * size + row, return_counts=True)
     word, row = np.divmod(seen, size)
-    used, place = np.unique(word, return_inverse=True)
-    lengths = np.array([len(words.pairs[w]) for w in used])
-    starts = np.cumsum(lengths) - lengths
-    pairs, pair_of = np.unique(np.concatenate([words.pairs[w] for w in used]), return_inverse=True)
-    links = np.concatenate([words.times[w] for w in used])
-    n = lengths[place]
-    at = np.arange(n.sum()) + np.repeat(starts[place] - (np.cumsum(n) - n), n)
-    key, times = pair_of[at] * size + np.repeat(row, n), links[at] * np.repeat(times, n)
+    pairs, pair_of = np.unique(words.pairs, return_inverse=True)
+    n = np.diff(words.starts)[word]
+    at = np.arange(n.sum()) + np.repeat(words.starts[word] - (np.cumsum(n) - n), n)
+    key, times = pair_of[at] * size + np.repeat(row, n), words.times[at] * np.repeat(times, n)
     order = np.argsort(key, kind="stable")
     key, times = key[order], times[order]
     first = np.flatnonzero(np.diff(key, prepend=-1))
@@ -166,18 +186,19 @@ def _postings(words: Words, found: list[np.ndarray]) -> Iterator[tuple[int, np.n
 def _align_block(words: Words, ids: pa.Array, texts: list[str | None], block: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     size, found, rows = len(texts), [], []
     for text in texts:
-        digest, parts, total, same = hashlib.sha256(), [], np.zeros(4, np.int64), bool(text)
-        for piece in split_words(text or ""):
-            at = np.fromiter(map(words.index, piece), np.int64, len(piece))
-            counts = np.array([words.counts[i] for i in at.tolist()])
-            same = same and bool(counts[:, 0].all())
-            if not same:
-                break
-            digest.update(f"{';' if parts else ''}{';'.join([words.groups[i] for i in at.tolist()])}".encode())
-            parts.append(at)
-            total += counts.sum(axis=0)
-        found.append(np.concatenate(parts) if same else np.zeros(0, np.int64))
-        rows.append((*total.tolist(), digest.hexdigest()) if same else (0, 0, 0, 0, ""))
+        parts = [words.places(piece) for piece in split_words(text or "")]
+        found.append(np.concatenate(parts) if parts else np.zeros(0, np.int32))
+    words.encode_new()
+    for i, at in enumerate(found):
+        digest, total = hashlib.sha256(), np.zeros(4, np.int64)
+        same = len(at) > 0 and bool(words.counts[at, 0].all())
+        for start in range(0, len(at) if same else 0, PIECE_WORDS):
+            piece = at[start:start + PIECE_WORDS]
+            text = "".join(map(words.groups.__getitem__, piece.tolist()))
+            digest.update(text.encode() if start + PIECE_WORDS < len(at) else text[:-1].encode())
+            total += words.counts[piece].sum(axis=0)
+        rows.append((*total.tolist(), digest.hexdigest() if same else ""))
+        found[i] = at if same else at[:0]
 
     def batch(n: int, **columns) -> pa.RecordBatch:
         columns["block"] = [block] * n
