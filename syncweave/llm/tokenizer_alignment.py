@@ -16,9 +16,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, compress, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from sentencepiece import SentencePieceProcessor
 from syncweave.llm.bpe import PATTERN
 from syncweave.session import run_dir
 
-#: Characters split into words at once, words put together at once, words remembered.
-PIECE_CHARS, PIECE_WORDS, KEPT_WORDS = 1 << 20, 1 << 17, 500_000
+#: Characters split into words at once, words worked on at once, words remembered.
+PIECE_CHARS, WORDS_AT_ONCE, KEPT_WORDS = 1 << 20, 1 << 15, 200_000
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 PAIR_FIELDS = "a int, b int, documents int, bits binary, planes array<binary>"
@@ -67,12 +68,14 @@ class Words:
         self._b_bytes = [
             bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
             else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())]
+        self._lengths = [np.array([len(known[i]) if i in known else 0 for i in range(max(known) + 1)])
+                         for known in (self._a_bytes, dict(enumerate(self._b_bytes)))]
         self._size = max(*ranks.values(), len(self._b_bytes)) + 1
         self._spelt = np.array([f"{i}{end}" for end in ",|;" for i in range(self._size)], dtype=object)
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
         self.groups: list[str] = []
         self.counts = np.zeros((0, 4), np.int64)  # all 0 if the bytes differ
         # Linked pairs of all words, how often each is linked, and the words' parts of them.
@@ -80,22 +83,32 @@ class Words:
 
     def places(self, words: list[str]) -> np.ndarray:
         """Numbers of words; new ones have to be encoded before their figures are read."""
-        known = self.known
-        return np.fromiter([known.setdefault(word, len(known)) for word in words], np.int32, len(words))
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+
+    @staticmethod
+    def _spells(known: dict[int, bytes] | list[bytes], ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> bool:
+        """Whether the ids of all texts, ``sizes`` each, give the texts back."""
+        tokens = list(map(known.__getitem__, ids.tolist()))
+        until = np.append(0, np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))))[np.cumsum(sizes)]
+        return bool((until == np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))).all()) and b"".join(tokens) == b"".join(texts)
 
     def encode_new(self) -> None:
         """Work out the figures of all words that came since the last call."""
-        words = list(islice(self.known, len(self.groups), None))
-        if not words:
-            return
+        new = islice(self.known, len(self.groups), None)
+        while words := list(islice(new, WORDS_AT_ONCE)):
+            self._encode(words)
+
+    def _encode(self, words: list[str]) -> None:
         sides = [self._a.encode_ordinary(f" {w}") for w in words], self._b.encode(words, num_threads=1)
-        spelt = [[list(map(known.__getitem__, ids)) for ids in side] for side, known in zip(sides, (self._a_bytes, self._b_bytes))]
-        same = [b"".join(a) == b"".join(b) == f" {w}".encode() for w, a, b in zip(words, *spelt)]
-        ids, ends, sizes = [], [], []
-        for side, tokens in zip(sides, spelt):
-            ids.append(np.fromiter(chain.from_iterable(compress(side, same)), np.int64))
-            ends.append(np.cumsum(np.fromiter(map(len, chain.from_iterable(compress(tokens, same))), np.int64)))
-            sizes.append(np.fromiter(map(len, side), np.int64, len(words)) * same)
+        texts = [f" {w}".encode() for w in words]
+        sizes = [np.fromiter(map(len, side), np.int64, len(words)) for side in sides]
+        ids = [np.fromiter(chain.from_iterable(side), np.int32, n.sum()) for side, n in zip(sides, sizes)]
+        if not all(self._spells(*side, texts) for side in zip((self._a_bytes, self._b_bytes), ids, sizes)):
+            same = np.array([b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)) == text
+                             for a, b, text in zip(*sides, texts)])
+            ids = [i[np.repeat(same, n)] for i, n in zip(ids, sizes)]
+            sizes = [n * same for n in sizes]
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self._lengths, ids)]
         shared = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(shared, end) for end in ends]
         last = np.searchsorted(shared, np.append(0, ends[0])[np.cumsum(sizes[0])], "right")
@@ -117,9 +130,9 @@ class Words:
         order = np.argsort(place, kind="stable")
         place, mark = place[order], side[order] + 1
         mark[:-1][place[1:] == place[:-1]] = 0
-        texts = self._spelt[mark * self._size + np.concatenate(ids)[order]].tolist()
+        parts = self._spelt[mark * self._size + np.concatenate(ids)[order]].tolist()
         cuts = np.cumsum(sizes[0] + sizes[1]).tolist()
-        self.groups += ["".join(texts[i:j]) for i, j in zip([0, *cuts], cuts)]
+        self.groups += ["".join(parts[i:j]) for i, j in zip([0, *cuts], cuts)]
 
         self.counts = np.concatenate([self.counts, np.stack([*sizes, n_groups, links], axis=1)])
         self.starts = np.concatenate([self.starts, until + len(self.pairs)])
@@ -192,10 +205,10 @@ def _align_block(words: Words, ids: pa.Array, texts: list[str | None], block: in
     for i, at in enumerate(found):
         digest, total = hashlib.sha256(), np.zeros(4, np.int64)
         same = len(at) > 0 and bool(words.counts[at, 0].all())
-        for start in range(0, len(at) if same else 0, PIECE_WORDS):
-            piece = at[start:start + PIECE_WORDS]
+        for start in range(0, len(at) if same else 0, WORDS_AT_ONCE):
+            piece = at[start:start + WORDS_AT_ONCE]
             text = "".join(map(words.groups.__getitem__, piece.tolist()))
-            digest.update(text.encode() if start + PIECE_WORDS < len(at) else text[:-1].encode())
+            digest.update(text.encode() if start + WORDS_AT_ONCE < len(at) else text[:-1].encode())
             total += words.counts[piece].sum(axis=0)
         rows.append((*total.tolist(), digest.hexdigest() if same else ""))
         found[i] = at if same else at[:0]
@@ -253,7 +266,7 @@ def _scores(docs: pa.Table, pairs: pa.Table) -> pa.Table:
     return kept.append_column("n_best", pa.array(best[at])).append_column("count_sum", pa.array(sums[at]))
 
 
-def align(docs: DataFrame, files: Broadcast, block_rows: int = 1 << 16, block_chars: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+def align(docs: DataFrame, files: Broadcast, block_rows: int = 1 << 16, block_chars: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
     """Documents and pairs of token ids of the two tokenizers in ``files``.
 
     Documents: ``doc_id``, tokens of each side (``n_a``, ``n_b``), ``n_groups``,
