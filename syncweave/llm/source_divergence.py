@@ -108,14 +108,14 @@ class QuadTree:
     """The filled cells of a matrix. Each level has one bit for every quarter of the
     level above and the number of set bits before it, which is the quarter's own place."""
 
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, shape: tuple[int, int]):
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
         self.shape = shape
         self.depth = max(1, int(max(shape) - 1).bit_length())
         path = np.zeros(len(rows), np.int64)
         for bit in reversed(range(self.depth)):
             path = path << 2 | (rows >> bit & 1) << 1 | columns >> bit & 1
         order = np.argsort(path)
-        path, self.counts = path[order], counts[order]
+        path, self.values = path[order], values[order]
         self.bits, self.places, above = [], [], np.zeros(1, np.int64)
         for level in reversed(range(self.depth)):
             nodes = np.unique(path >> 2 * level)
@@ -130,8 +130,9 @@ class QuadTree:
         at = 4 * np.maximum(node, 0) + which
         return np.where((node >= 0) & self.bits[level][at], self.places[level][at], -1)
 
-    def sums(self, totals: np.ndarray) -> np.ndarray:
-        """For rows a and b, the gaps of a's shares to b's, summed over all columns."""
+    def sums(self, rest: np.ndarray) -> np.ndarray:
+        """For rows a and b, the gaps of a's values to b's, summed over all columns. An
+        empty cell has the value that ``rest`` gives for its row."""
         rows, columns = self.shape
         found, empty = np.zeros((rows, rows), np.int64), np.zeros((rows, rows), np.int64)
         # Nodes of both rows, then where their squares start: row, row, column.
@@ -159,12 +160,10 @@ class QuadTree:
                 waiting += [(level + 1, pairs[:, i:i + STEP]) for i in range(0, pairs.shape[1], STEP)]
                 continue
             x, y, a, b, _ = pairs[:, pairs[2] < pairs[3]]
-            p = shares(np.where(x < 0, 0, self.counts[x]), totals[a])
-            q = shares(np.where(y < 0, 0, self.counts[y]), totals[b])
-            np.add.at(found, (a, b), gaps(p, q))
-            np.add.at(found, (b, a), gaps(q, p))
+            p, q = np.where(x < 0, rest[a], self.values[x]), np.where(y < 0, rest[b], self.values[y])
+            np.add.at(found.reshape(-1), a * rows + b, gaps(p, q))
+            np.add.at(found.reshape(-1), b * rows + a, gaps(q, p))
         empty = np.triu(empty, 1)
-        rest = shares(np.zeros(rows, np.int64), totals)
         return found + (empty + empty.T) * gaps(rest[:, None], rest[None, :])
 
 
@@ -181,11 +180,12 @@ def _compare(cells: pa.Table, groups: pa.Table, top: int) -> pa.Table:
         terms = pc.unique(cells["term"]).sort()
         row, column = (pc.index_in(c, v).to_numpy().astype(np.int64) for c, v in ((cells["source"], sources), (cells["term"], terms)))
         n = cells["n"].to_numpy()
-        tree = QuadTree(row, column, n, (size, len(terms)))
-        out = [(a, sources.take(pa.array(b)), tree.sums(totals).ravel(), "pair")]
+        p = shares(n, totals[row])
+        tree = QuadTree(row, column, p, (size, len(terms)))
+        out = [(a, sources.take(pa.array(b)), tree.sums(shares(np.zeros(size, np.int64), totals)).ravel(), "pair")]
         everywhere = np.zeros(len(terms), np.int64)
         np.add.at(everywhere, column, n)
-        p, q = shares(n, totals[row]), shares(everywhere, groups["total"].to_numpy().sum() + vocabulary)[column]
+        q = shares(everywhere, groups["total"].to_numpy().sum() + vocabulary)[column]
         more = np.flatnonzero(p > q)
         value = gaps(p[more], q[more])
         order = np.lexsort((column[more], -value, row[more]))
@@ -218,7 +218,8 @@ def divergence(docs: DataFrame, least_texts: int = 3, top: int = 200, block_cell
     spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counted = docs.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, texts bigint")
-    cells = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    # One shuffle serves the sums and the number of texts over all sources.
+    cells = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
     spread = F.sum("texts").over(Window.partitionBy("lang", "term"))
     out = f"{run_dir(spark, 'source-divergence')}/cells"
     kept = cells.withColumn("spread", spread).where(F.col("term").isNull() | (F.col("spread") >= least_texts))

@@ -60,7 +60,8 @@ def test_tree_sums_equal_all_cells(shape):
     p = sd.shares(matrix, totals[:, None])
     expected = sd.gaps(p[:, None], p[None]).sum(2)
     np.fill_diagonal(expected, 0)
-    assert (sd.QuadTree(rows, columns, matrix[rows, columns], shape).sums(totals) == expected).all()
+    found = sd.QuadTree(rows, columns, p[rows, columns], shape).sums(sd.shares(np.zeros(shape[0], int), totals))
+    assert (found == expected).all()
 
 
 def test_shares_of_very_large_counts_are_exact():
