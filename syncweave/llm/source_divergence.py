@@ -25,7 +25,7 @@ from syncweave.session import run_dir
 #: Shares are whole numbers out of this many, plus one.
 SCALE = 1_000_000_000
 #: Cells of a block if all were filled, and pairs of squares that are split at once.
-BLOCK_CELLS, STEP = 1 << 22, 1 << 18
+BLOCK_CELLS, STEP = 1 << 18, 1 << 18
 #: Bytes of text whose words are listed at once.
 PIECE_BYTES = 1 << 22
 
