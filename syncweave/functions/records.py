@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 RECORD = "map<string,string>"
 TYPED_RECORD = "map<string,variant>"
 
-# How a large or small JSON number comes out of a text parse.
-_SCIENTIFIC = r"\A-?[0-9]+[.][0-9]+E-?[0-9]+\z"
+# How a large or small JSON number comes out of a text parse, alone or in a list.
+_SCIENTIFIC = r"[0-9][.][0-9]+E-?[0-9]"
 
 
 def _nest(path: Sequence[str], leaf: str) -> str:
@@ -46,10 +46,16 @@ def list_at(body: Column, path: Sequence[str], element: str = RECORD) -> Column:
         typed = _at(F.from_json(body, _nest(path, f"array<{TYPED_RECORD}>")), path)
         direct = _as_sent(direct, typed)
     # A list mixing objects with other values fails the direct parse as a
-    # whole; only then parse element by element.
-    texts = _at(F.from_json(body, _nest(path, "array<string>")), path)
-    fallback = F.transform(texts, lambda e: F.from_json(e, element))
-    return F.coalesce(direct, fallback)
+    # whole; only then read element by element.
+    return F.coalesce(direct, _one_by_one(body, path, element))
+
+
+def _one_by_one(body: Column, path: Sequence[str], element: str) -> Column:
+    elements = _at(F.from_json(body, _nest(path, "array<variant>")), path)
+    typed = F.transform(elements, lambda e: F.when(json_type(e).startswith("OBJECT"), F.try_variant_get(e, "$", TYPED_RECORD)))
+    if element == TYPED_RECORD:
+        return typed
+    return F.transform(typed, lambda record: F.transform_values(record, lambda _, value: value.cast("string")))
 
 
 def _as_sent(records: Column, typed: Column) -> Column:
@@ -116,6 +122,13 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def list_texts(value: Column) -> Column:
+    """Elements of a variant that holds a list, as text; NULL for anything else, such as
+    a text that looks like a list."""
+    listed = F.when(json_type(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    return F.transform(listed, lambda element: element.cast("string"))
+
+
 def join_list(text: Column) -> Column:
     """A JSON list of values (such as a user's departments) as one
     comma-separated text; NULL for a missing, non-list or empty list."""

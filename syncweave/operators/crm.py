@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncweave import schemas
 from syncweave.functions.convert import convert, ntz, to_timestamp_day_first
 from syncweave.functions.records import (
-    TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, json_type, list_at, parses,
+    TYPED_RECORD, cut19, date_like_key, fold_keys, get, is_date_like, json_type, list_at, list_texts, parses,
 )
 from syncweave.session import prepare
 from syncweave.sources.pages import (
@@ -58,11 +58,15 @@ def raw_page_records(pages: DataFrame) -> DataFrame:
 def ingest(pages: DataFrame, table: schemas.CrmTable, as_of: dt.datetime) -> DataFrame:
     """Typed staging rows of the committed requests of one delta table,
     stamped with the run's load time."""
-    committed = committed_pages(pages, table.pages_table)
-    records = explode_records(committed, ["project_id"])
+    return staging_rows(committed_pages(pages, table.pages_table), table, as_of)
+
+
+def staging_rows(pages: DataFrame, table: schemas.CrmTable, as_of: dt.datetime) -> DataFrame:
+    """Every record of parsed pages as a row of the table's staging log."""
+    records = explode_records(pages, ["project_id"])
     cols = conform(F.col("record"), table.columns)
     stamp = ntz(as_of).alias("insert_date")
-    if table is schemas.DEALS_STAGE_HISTORY:
+    if table in (schemas.DEALS_STAGE_HISTORY, schemas.LEADS_STAGE_HISTORY):
         return records.select(*cols, stamp, "project_id")
     return records.select(*cols, "project_id", stamp)
 
@@ -194,10 +198,11 @@ def task_history_events(pages: DataFrame) -> DataFrame:
 def task_links_from_pages(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Staged task-link rows from task pages: one per element of a non-empty
     ``ufCrmTask`` list (key matched ignoring case), one fetch per page."""
+    pages = pages.withColumn("typed", list_at(F.col("body"), ("result",), TYPED_RECORD))
     chosen = one_fetch_per_page(parsed_pages(pages, "tasks_tmp")).filter("good")
-    recs = explode_records(chosen, ["project_id"])
-    folded = fold_keys(F.col("record"))
-    links = F.from_json(get(folded, "ufcrmtask"), "array<string>")
+    recs = chosen.select("project_id", F.explode(F.arrays_zip("records", "typed")).alias("task")).filter("task.records is not null")
+    folded = fold_keys(F.col("task.records"))
+    links = list_texts(get(fold_keys(F.col("task.typed")), "ufcrmtask"))
     return recs.select(
         get(folded, "id").alias("id"),
         convert(cut19(get(folded, "changeddate")), "timestamp_ntz").alias("changeddate"),
@@ -207,13 +212,13 @@ def task_links_from_pages(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def custom_field_rows(pages: DataFrame) -> DataFrame:
-    """Long rows ``(id, field, value)`` of deal custom-field records, keeping
+def custom_field_rows(pages: DataFrame, pages_table: str = "deals_custom_fields_tmp") -> DataFrame:
+    """Long rows ``(id, field, value)`` of custom-field records, keeping
     only non-empty values: NULL, '', numeric zero, false, [] and {} are
     dropped; the string '0' stays. Value text is as received (compact JSON
     for non-strings)."""
     prepare(pages.sparkSession)
-    tbl = pages.filter((F.col("table_name") == "deals_custom_fields_tmp") & (F.col("status") == 200))
+    tbl = pages.filter((F.col("table_name") == pages_table) & (F.col("status") == 200))
     both = tbl.select(
         *PAGE_KEY[:3], "project_id",
         F.arrays_zip(

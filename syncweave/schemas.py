@@ -64,6 +64,16 @@ STAGE_COLUMNS: list[tuple[str, str]] = [
     ("stage_id", "string"),
 ]
 
+# Lead stage-change event columns, in order.
+LEAD_STAGE_COLUMNS: list[tuple[str, str]] = [
+    ("id", "string"),
+    ("type_id", "string"),
+    ("owner_id", "string"),
+    ("created_time", "timestamp_ntz"),
+    ("status_semantic_id", "string"),
+    ("status_id", "string"),
+]
+
 STATUS_COLUMNS: list[tuple[str, str]] = [
     ("id", "bigint"),
     ("entity_id", "string"),
@@ -105,6 +115,11 @@ def names(columns: list[tuple[str, str]]) -> list[str]:
     return [name for name, _ in columns]
 
 
+PAGE_COLUMNS = (
+    "project_id string, table_name string, api_method string, request_id bigint, task_id string, window_start timestamp_ntz, "
+    "window_end timestamp_ntz, page_no int, status int, fetched_at timestamp_ntz, body string"
+)
+
 # Stored and landed tables, by name.
 TABLES: dict[str, str] = {
     "crm_accounts": "project_id string, project_name string, url string, account_id string, "
@@ -112,12 +127,12 @@ TABLES: dict[str, str] = {
     "ad_accounts": "source_id bigint, source_name string, account_id bigint, project_name string",
     "field_dims": "dim_name string, uf_id string",
     "status_dict": ddl(STATUS_COLUMNS) + ", insert_date timestamp_ntz, project_id string",
-    "crm_pages": "project_id string, table_name string, api_method string, request_id bigint, "
-    "task_id string, window_start timestamp_ntz, window_end timestamp_ntz, page_no int, "
-    "status int, fetched_at timestamp_ntz, body string",
+    "crm_pages": PAGE_COLUMNS,
+    "crm_next_pages": PAGE_COLUMNS,
     "deal_log": ddl(DEAL_COLUMNS) + ", project_id string, insert_date timestamp_ntz",
     "lead_log": ddl(LEAD_COLUMNS) + ", project_id string, insert_date timestamp_ntz",
     "stage_log": ddl(STAGE_COLUMNS) + ", insert_date timestamp_ntz, project_id string",
+    "lead_stage_log": ddl(LEAD_STAGE_COLUMNS) + ", insert_date timestamp_ntz, project_id string",
     "task_log": "id string, changeddate timestamp_ntz, ufcrmtask array<string>, "
     "project_id string, insert_date timestamp_ntz",
     "task_changes": "task_id string, created_date timestamp_ntz, field_name string, "
@@ -170,6 +185,10 @@ DEALS_STAGE_HISTORY = CrmTable(
     "deals_stage_history", "deals_stage_history_tmp", "crm.stagehistory.list",
     ("result", "items"), tuple(STAGE_COLUMNS), "CREATED_TIME", "created_time", "stage_log", "2",
 )
+LEADS_STAGE_HISTORY = CrmTable(
+    "leads_stage_history", "leads_stage_history_tmp", "crm.stagehistory.list",
+    ("result", "items"), tuple(LEAD_STAGE_COLUMNS), "CREATED_TIME", "created_time", "lead_stage_log", "1",
+)
 DIM_STATUS = CrmTable(
     "dim_status", "dim_status", "crm.status.list", ("result",), tuple(STATUS_COLUMNS),
 )
@@ -188,6 +207,7 @@ DELTA_TABLES = tuple(t for t in TEMPLATE if t.delta_field)
 # other table keeps its records in a list at ``result``.
 RECORD_PATHS: dict[str, tuple[str, ...]] = {
     "deals_stage_history_tmp": ("result", "items"),
+    "leads_stage_history_tmp": ("result", "items"),
     "dim_deals_categories": ("result", "categories"),
 }
 

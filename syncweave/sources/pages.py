@@ -64,14 +64,10 @@ def parsed_pages(pages: DataFrame, pages_table: str) -> DataFrame:
     return tbl.withColumn("_tie", F.xxhash64("body")).drop("body")
 
 
-def parse_landed(pages: DataFrame) -> DataFrame:
-    """Parse every landed CRM page once and materialise the result.
-
-    Keeps the parsed ``records``, ``good``, the body hash ``_tie`` and a
-    quarantine ``reason``; the raw body stays only on rejected pages, which
-    are kept for inspection. Every decoding step of a sync then reads this
-    table instead of parsing the bodies again.
-    """
+def parse_fetches(pages: DataFrame) -> DataFrame:
+    """Every landed CRM page with its parsed ``records``, ``good``, the body hash
+    ``_tie`` and a quarantine ``reason``. The raw body stays only on rejected pages,
+    which are kept for inspection, and on field metadata."""
     meta = F.from_json(F.col("body"), "`result` map<string,string>").getField("result")
     tbl = with_crm_records(pages)
     has = F.when(F.col("table_name") == "custom_fields", meta.isNotNull()).otherwise(F.col("records").isNotNull())
@@ -80,12 +76,17 @@ def parse_landed(pages: DataFrame) -> DataFrame:
         .when(~parses(F.col("body")), "unparseable")
         .when(~has, "no_records")
     )
-    out = (
+    return (
         tbl.withColumn("reason", reason)
         .withColumn("_tie", F.xxhash64("body"))
         .withColumn("body", F.when(F.col("reason").isNotNull() | (F.col("table_name") == "custom_fields"), F.col("body")))
     )
-    return cut_lineage(out)
+
+
+def parse_landed(pages: DataFrame) -> DataFrame:
+    """:func:`parse_fetches`, materialised: every decoding step of a sync then reads
+    this table instead of parsing the bodies again."""
+    return cut_lineage(parse_fetches(pages))
 
 
 REQUEST_KEY = ["project_id", "table_name", "request_id"]

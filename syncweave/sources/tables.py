@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import schemas
@@ -14,6 +15,16 @@ def clustered(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def read_written(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """What jobs have written under ``path`` so far; no rows if none has."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 

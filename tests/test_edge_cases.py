@@ -305,3 +305,28 @@ def test_every_planned_ad_window_gets_parameters(spark):
     params = ad_jobs.ads_request_parameters(spark, root)
     keys = ["project_name", "source_id", "account_id", "window_no"]
     assert params.count() == plan.count() == params.select(*keys).distinct().count()
+
+
+def _deal_page(spark, table, *records):
+    body = f'{{"result":[{",".join(records)}]}}'
+    row = ("t", table, "m", 1, None, dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 2), 0, 200, dt.datetime(2025, 1, 1), body)
+    return prepare(spark).createDataFrame([row], schemas.schema("crm_pages"))
+
+
+def test_numbers_keep_their_digits_beside_other_values(spark):
+    """A list that also holds a text or a number is read element by element."""
+    pages = _deal_page(spark, "fact_deals_tmp", '{"ID":7,"OPPORTUNITY":12345678.90}', '"odd"', "3", '{"ID":"8","OPPORTUNITY":"5.00"}')
+    found = {r["id"]: r["opportunity"] for r in crm.ingest(pages, schemas.FACT_DEALS, dt.datetime(2025, 1, 1)).collect()}
+    assert found == {7: Decimal("12345678.90"), 8: Decimal("5.00")}
+
+
+def test_numbers_inside_lists_and_objects_are_written_out(spark):
+    pages = _deal_page(spark, "deals_custom_fields_tmp", '{"ID":1,"DATE_MODIFY":"2024-12-01T00:00:00","A":{"a":12345678.9},"B":[0.00001],"C":"1.5E7","D":12345678.9}')
+    found = {r["field"]: r["value"] for r in crm.custom_field_rows(pages).collect()}
+    assert {k: found[k] for k in "ABCD"} == {"A": '{"a":12345678.9}', "B": "[0.00001]", "C": "1.5E7", "D": "12345678.9"}
+
+
+def test_a_text_that_looks_like_a_list_links_nothing(spark):
+    pages = _deal_page(spark, "tasks_tmp", '{"id":"1","ufCrmTask":"[\\"D_7\\"]"}', '{"id":"2","ufCrmTask":["D_7","L_8"]}', '{"id":"3","ufCrmTask":false}')
+    rows = crm.task_links_from_pages(pages, dt.datetime(2025, 1, 1)).collect()
+    assert [(r["id"], r["ufcrmtask"]) for r in rows] == [("2", "D_7"), ("2", "L_8")]
