@@ -155,6 +155,7 @@ class Refresh:
     existing: DataFrame        # stored history of those accounts
     refreshed: DataFrame       # account keys that got new data
     trimmed: DataFrame         # existing minus refreshed accounts' last day
+    requests: DataFrame        # requests taken in: account keys and window
     new_rows: DataFrame        # decoded rows added
     result: DataFrame          # history after the refresh
 
@@ -170,7 +171,8 @@ def meta_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) -> R
     keys = accounts.select(*ACCOUNT_KEY).distinct()
     meta_pages = pages.filter(F.col("platform") == "meta").join(keys, ACCOUNT_KEY, "left_semi")
     status = commit_status(ad_request_status(meta_pages), ACCOUNT_KEY)
-    committed = status.filter("committed").select(*REQUEST)
+    taken = status.filter("committed").select(*REQUEST, "window_start", "window_end")
+    committed = taken.select(*REQUEST)
     refreshed = status.filter("committed").select(*ACCOUNT_KEY).distinct()
     decoded = meta_insight_rows(meta_pages.join(committed, REQUEST, "left_semi"))
     day_key = [*ACCOUNT_KEY, "ad_id", "date"]
@@ -183,7 +185,7 @@ def meta_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) -> R
     existing = history.join(keys, ACCOUNT_KEY, "left_semi").select(*META_COLUMNS)
     trimmed = trim_last_day(existing, refreshed)
     result = trimmed.unionByName(new_rows).distinct()
-    return Refresh(keys, existing, refreshed, trimmed, new_rows, result)
+    return Refresh(keys, existing, refreshed, trimmed, taken, new_rows, result)
 
 
 def google_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) -> Refresh:
@@ -202,7 +204,34 @@ def google_refresh(accounts: DataFrame, history: DataFrame, pages: DataFrame) ->
     existing = history.join(keys, ACCOUNT_KEY, "left_semi").select(*GOOGLE_COLUMNS)
     trimmed = trim_last_day(existing, refreshed)
     result = trimmed.unionByName(new_rows)
-    return Refresh(keys, existing, refreshed, trimmed, new_rows, result)
+    return Refresh(keys, existing, refreshed, trimmed, status, new_rows, result)
+
+
+METRICS = ["impressions", "reach", "clicks", "spend", "engagements"]
+
+
+def refresh_conflicts(history: DataFrame, refresh: Refresh) -> DataFrame:
+    """Stored rows on days that a refresh reads again whose metrics no new row of the
+    same ad and day has, each beside every new row (``new_*``, NULL if there is none).
+
+    NULLs are equal, repeated rows count once. Windows are spelt out as days, which the
+    calendar bounds, so stored rows meet them in an equi-join and not in a range join.
+    """
+    key = [*ACCOUNT_KEY, "ad_id", "date"]
+    days = refresh.requests.filter("window_start <= window_end").select(
+        *ACCOUNT_KEY, F.explode(F.sequence("window_start", "window_end")).alias("date")).distinct()
+    stored = history.join(days, [*ACCOUNT_KEY, "date"], "left_semi").select(*key, *METRICS).distinct()
+    types = {field.name: field.dataType for field in stored.schema}
+    new = refresh.new_rows.select(*key, *[
+        (F.col(m) if m in refresh.new_rows.columns else F.lit(None).cast(types[m])).alias(f"new_{m}") for m in METRICS]).distinct()
+    pairs = stored.join(new.withColumn("_new", F.lit(True)), key, "left")
+    same = F.col("_new").isNotNull()
+    for metric in METRICS:
+        same &= F.col(metric).eqNullSafe(F.col(f"new_{metric}"))
+    # The join has put all rows of an ad's day together, so this costs no shuffle.
+    settled = F.bool_or(same).over(Window.partitionBy(*key, *METRICS))
+    return pairs.withColumn("_settled", settled).filter(~F.col("_settled")).select(
+        *ACCOUNT_KEY, "date", "ad_id", *METRICS, *[f"new_{m}" for m in METRICS])
 
 
 def load_counts(refreshes: dict[str, Refresh], rejections: DataFrame) -> DataFrame:

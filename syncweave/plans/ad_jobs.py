@@ -370,6 +370,13 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(counts.schema).parquet(out).drop("run_date")
 
 
+def ads_refresh_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ad metrics that a refresh reads again with other values."""
+    history = read_table(spark, root, "ad_daily")
+    meta, google = (ads.refresh_conflicts(history, refresh) for refresh in _refreshes(spark, root).values())
+    return meta.unionByName(google)
+
+
 def _routed_rows(spark: SparkSession, root: str) -> DataFrame:
     return star.routed_history(read_table(spark, root, "ad_daily"), _routes(spark, root))
 

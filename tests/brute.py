@@ -441,7 +441,8 @@ HISTORY_GOOGLE = ["account_id", "ad_id", "ad_name", "campaign_id", "campaign_nam
                   "engagements", "spend", "project_name", "source_id"]
 
 
-def meta_refresh(root):
+def meta_new_rows(root):
+    """(committed requests by key, decoded rows of their latest windows)"""
     accounts = routed(root, "facebook")
     req = {k: v for k, v in _ad_requests(root, "meta", "data").items() if k[:3] in accounts}
     first_failed = {}
@@ -450,7 +451,6 @@ def meta_refresh(root):
             first_failed[k[:3]] = min(first_failed.get(k[:3], r["ws"]), r["ws"])
     committed = {k: r for k, r in req.items()
                  if r["good"] and (k[:3] not in first_failed or (r["ws"] is not None and r["ws"] < first_failed[k[:3]]))}
-    refreshed = {k[:3] for k in committed}
     new = []
     # Decoded rows of committed pages, with the window they came from.
     by_page = {}
@@ -469,7 +469,13 @@ def meta_refresh(root):
     for row in new:
         key = (row[15], row[16], row[5], row[6], row[10])
         latest[key] = max(latest.get(key, row[4]), row[4])
-    new_rows = [tuple(row[5:]) for row in new if row[4] == latest[(row[15], row[16], row[5], row[6], row[10])]]
+    return committed, [tuple(row[5:]) for row in new if row[4] == latest[(row[15], row[16], row[5], row[6], row[10])]]
+
+
+def meta_refresh(root):
+    accounts = routed(root, "facebook")
+    committed, new_rows = meta_new_rows(root)
+    refreshed = {k[:3] for k in committed}
     history = [h for h in rows(root, "ad_daily") if (h["project_name"], h["source_id"], h["account_id"]) in accounts]
     last = {}
     for h in history:
@@ -481,14 +487,20 @@ def meta_refresh(root):
     return list(set(kept + new_rows))
 
 
-def google_refresh(root):
+def google_new_rows(root):
+    """(good requests by key, decoded rows of them)"""
     accounts = routed(root, "google")
     req = {k: v for k, v in _ad_requests(root, "google", "results").items() if k[:3] in accounts and v["good"]}
-    refreshed = {k[:3] for k in req}
     good_pages = {(p["project_name"], p["source_id"], p["account_id"], p["request_id"], p["page_no"], p["fetched_at"])
                   for k, r in req.items() for p in r["pages"]}
-    new_rows = [(r[4], *r[5:]) for r in google_report_rows(root)
-                if (r[14], r[15], r[4], r[0], r[1], r[2]) in good_pages]
+    return req, [(r[4], *r[5:]) for r in google_report_rows(root)
+                 if (r[14], r[15], r[4], r[0], r[1], r[2]) in good_pages]
+
+
+def google_refresh(root):
+    accounts = routed(root, "google")
+    req, new_rows = google_new_rows(root)
+    refreshed = {k[:3] for k in req}
     history = [h for h in rows(root, "ad_daily") if (h["project_name"], h["source_id"], h["account_id"]) in accounts]
     last = {}
     for h in history:
@@ -500,6 +512,27 @@ def google_refresh(root):
     return kept + new_rows
 
 
+def ads_refresh_conflicts(root):
+    """Every stored row against every new row of its ad and day."""
+    metrics = ["impressions", "reach", "clicks", "spend", "engagements"]
+    out = set()
+    for (requests, new_rows), columns in ((meta_new_rows(root), HISTORY_META), (google_new_rows(root), HISTORY_GOOGLE)):
+        spans = {}
+        for key, request in requests.items():
+            first = min(p["window_start"] for p in request["pages"])
+            spans.setdefault(key[:3], []).append((first, max(p["window_end"] for p in request["pages"])))
+        new = {}
+        for row in (dict(zip(columns, r)) for r in new_rows):
+            key = row["project_name"], row["source_id"], row["account_id"], row["date"], row["ad_id"]
+            new.setdefault(key, set()).add(tuple(row.get(m) for m in metrics))
+        for row in rows(root, "ad_daily"):
+            key = row["project_name"], row["source_id"], row["account_id"], row["date"], row["ad_id"]
+            values = tuple(row[m] for m in metrics)
+            if any(a <= row["date"] <= b for a, b in spans.get(key[:3], [])) and values not in new.get(key, ()):
+                out |= {(*key, *values, *other) for other in new.get(key, {(None,) * 5})}
+    return list(out)
+
+
 LEAD_TYPES = [("id", "bigint"), ("title", "string"), ("name", "string"), ("second_name", "string"),
               ("last_name", "string"), ("company_title", "string"), ("company_id", "string"),
               ("contact_id", "string"), ("is_return_customer", "string"), ("birthdate", "string"),

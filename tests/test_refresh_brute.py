@@ -7,7 +7,7 @@ from tests import brute
 from tests.util import assert_same, bag, collect
 
 
-@pytest.mark.parametrize("name", ["meta_refresh", "google_refresh"])
+@pytest.mark.parametrize("name", ["meta_refresh", "google_refresh", "ads_refresh_conflicts"])
 def test_refresh_matches_brute_force(spark, root, name):
     job = getattr(ad_jobs, name)
     expected = getattr(brute, name)(root)
