@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from syncweave.functions.convert import ntz
 from syncweave import schemas
@@ -70,53 +70,41 @@ def table_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return tenant_sizes(stored)
 
 
-EXPORT_FOLDERS = ["export_root", "project_name", "tenant"]
+def export_targets(accounts: DataFrame, default_root: str = registry.DEFAULT_EXPORT_ROOT) -> DataFrame:
+    """``target, project_id, folder``: where each tenant's files go. A tenant listed with
+    several names or export roots has a folder for each; a missing name adds none."""
+    folder = F.concat_ws("/", F.coalesce("export_directory", F.lit(default_root)), "project_name", "project_id")
+    found = accounts.select("project_id", folder.alias("folder")).distinct().orderBy("project_id", "folder").collect()
+    # One row per tenant, as in the registry.
+    return accounts.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(found)], "target int, project_id string, folder string")
 
 
 def export_tenants(
     tables: dict[str, DataFrame], accounts: DataFrame, out: str,
     default_root: str = registry.DEFAULT_EXPORT_ROOT,
 ) -> DataFrame:
-    """Export each tenant's final tables as ';' CSV with a header.
-
-    One write per table covers every tenant: rows are joined to the (small)
-    registry and partitioned by export root, tenant name and tenant, so the
-    files of tenant P named T and table X sit in
-    ``out/X/export_root=R/project_name=T/tenant=P``, which stands for
-    ``R/T/X.csv``; tenants that share a name stay apart. Each table's folder is replaced whole,
-    so a tenant whose table is now empty keeps no stale file. Returns one
-    row per written (tenant, table) with its logical path and row count.
+    """Export each tenant's final tables as ';' CSV files with a header.
+
+    Returns one row per file: ``project_id, table_name, path, row_count``. The file of a
+    path lies at ``out`` followed by the path. ``out`` must be new, so that it holds this
+    export alone; a tenant without rows in a table has no file for it.
+
+    One write per table covers all tenants, with one writer per file, since a file is
+    written from its start to its end. The finished files are then moved to their paths.
     """
-    # One target per distinct (tenant, name, root): a tenant listed twice with
-    # other differences still gets each folder once.
-    tenants = accounts.select(
-        "project_id", "project_name",
-        F.coalesce("export_directory", F.lit(default_root)).alias("export_root"),
-    ).distinct()
+    spark = accounts.sparkSession
+    targets = export_targets(accounts, default_root)
+    folders = {row["target"]: row["folder"] for row in targets.collect()}
     results = []
     for name, df in tables.items():
-        rows = df.join(tenants, "project_id").select(
-            *df.columns, "export_root", "project_name", F.col("project_id").alias("tenant"))
-        files.write_csv(rows, f"{out}/{name}", EXPORT_FOLDERS, sep=";")
+        rows = df.join(targets.drop("folder"), "project_id").select(*df.columns, "target").repartition("target")
+        staged = f"{out}/staged/{name}"
+        rows.write.options(**files.WRITE_OPTIONS).option("sep", ";").partitionBy("target").csv(staged)
+        files.place_partitions(spark, staged, "target", {str(i): f"{out}{folder}/{name}.csv" for i, folder in folders.items()})
         sizes = df.groupBy("project_id").agg(F.count(F.lit(1)).alias("row_count"))
-        results.append(
-            tenants.join(sizes, "project_id").select(
-                "project_id", F.lit(name).alias("table_name"),
-                F.concat_ws("/", "export_root", "project_name", F.lit(f"{name}.csv")).alias("path"),
-                "row_count",
-            )
-        )
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
-
-
-def read_export(spark: SparkSession, out: str, table: str, schema: StructType) -> DataFrame:
-    """Read one exported table back, all tenants; ``schema`` is the table's."""
-    full = StructType([*[f for f in schema.fields if f.name != "project_name"],
-                       *StructType.fromDDL("export_root string, project_name string, tenant string").fields])
-    return files.read_csv(spark, f"{out}/{table}", full, sep=";")
+        results.append(targets.join(sizes, "project_id").select(
+            "project_id", F.lit(name).alias("table_name"), F.concat("folder", F.lit(f"/{name}.csv")).alias("path"), "row_count"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -143,7 +131,7 @@ n AS (SELECT 'fact_deals' AS table_name, project_id, count(*) AS row_count FROM
       UNION ALL SELECT 'dim_status', project_id, count(*) FROM status_dict GROUP BY project_id
       UNION ALL SELECT 'dim_deals_categories', project_id, count(*) FROM c GROUP BY project_id),
 t AS (SELECT DISTINCT project_id, project_name, coalesce(export_directory, '/exports/default') AS export_root FROM crm_accounts)
-SELECT t.project_id, n.table_name, t.export_root || '/' || t.project_name || '/' || n.table_name || '.csv' AS path, n.row_count
+SELECT t.project_id, n.table_name, concat_ws('/', t.export_root, t.project_name, t.project_id, n.table_name || '.csv') AS path, n.row_count
 FROM t JOIN n ON n.project_id = t.project_id
 """
 

@@ -60,6 +60,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, s
     writer.csv(path)
 
 
+def place_partitions(spark: SparkSession, path: str, column: str, targets: dict[str, str]) -> None:
+    """Move the one file of each partition of ``path`` (by ``column``) to the path that
+    ``targets`` gives for its value. The folder that was written is left empty."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    system = hadoop.Path(path).getFileSystem(conf)
+    for status in system.globStatus(hadoop.Path(f"{path}/{column}=*/part-*")) or []:
+        value = status.getPath().getParent().getName().partition("=")[2]
+        target = hadoop.Path(targets[value])
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(status.getPath(), target):
+            raise FileExistsError(f"{target} can't be written: it must not exist yet")
+
+
 def written_schema(df: DataFrame, partition_by: list[str] | None = None) -> StructType:
     """Schema to read back what :func:`write_csv` wrote from ``df``.
 
@@ -71,8 +84,8 @@ def written_schema(df: DataFrame, partition_by: list[str] | None = None) -> Stru
     return StructType([*data, *[df.schema[p] for p in parts]])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Read CSV written by :func:`write_csv` with the declared schema.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, sep: str = ",") -> DataFrame:
+    """Read CSV as written by :func:`write_csv` with the declared schema.
 
     A field that does not convert gives NULL. A missing root means no
     history yet and gives an empty DataFrame.

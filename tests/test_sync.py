@@ -1,11 +1,14 @@
 """The CRM sync and the per-tenant export."""
 
+from collections import Counter
+
 import pandas as pd
 import pyarrow as pa
 
 from syncweave import schemas
 from syncweave.plans import crm_sync, snapshots
 from syncweave.session import run_dir
+from syncweave.sources import files
 from syncweave.sources.tables import read_table
 from tests import brute
 from tests.util import assert_same, bag, collect
@@ -37,17 +40,18 @@ def test_export_round_trips_every_tenant_table(spark, root):
     accounts = read_table(spark, root, "crm_accounts")
     out = run_dir(spark, "export-test")
     written = crm_sync.export_tenants(tables, accounts, out).collect()
-    targets = {}
+    folders = {}
     for a in brute.rows(root, "crm_accounts"):
-        root_dir = a["export_directory"] or "/exports/default"
-        targets.setdefault(a["project_id"], set()).add(f"{root_dir}/{a['project_name']}")
+        parts = [a["export_directory"] or "/exports/default", a["project_name"], a["project_id"]]
+        folders.setdefault(a["project_id"], set()).add("/".join(p for p in parts if p is not None))
     for name, df in tables.items():
-        mine = collect(df.filter(df.project_id.isin(list(targets))))
-        expected = bag(r for r, n in mine.items() for tenant in [r[list(df.columns).index("project_id")]]
-                       for _ in range(n * len(targets[tenant])))
-        back = crm_sync.read_export(spark, out, name, df.schema).select(*df.columns)
-        assert_same(collect(back), expected)
-        for r in written:
-            if r.table_name == name:
-                assert r.path.rsplit("/", 1)[0] in targets[r.project_id]
-                assert r.path.endswith(f"/{name}.csv")
+        place, rows = df.columns.index("project_id"), collect(df)
+        expected = {}
+        for row, n in rows.items():
+            for folder in folders.get(row[place], ()):
+                expected.setdefault(f"{folder}/{name}.csv", Counter())[row] += n
+        assert {r["path"]: r["row_count"] for r in written if r["table_name"] == name} == {p: c.total() for p, c in expected.items()}
+        back = files.read_csv(spark, [f"{out}{p}" for p in expected], df.schema, sep=";")
+        assert_same(collect(back), sum(expected.values(), Counter()))
+        path = max(expected)  # one file read on its own holds that tenant's rows
+        assert_same(collect(files.read_csv(spark, f"{out}{path}", df.schema, sep=";")), expected[path])
