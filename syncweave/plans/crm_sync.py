@@ -95,9 +95,9 @@ def export_tenants(
     spark = accounts.sparkSession
     targets = export_targets(accounts, default_root)
     folders = {row["target"]: row["folder"] for row in targets.collect()}
-    results = []
+    writers, results = int(spark.conf.get("spark.sql.shuffle.partitions")), []
     for name, df in tables.items():
-        rows = df.join(targets.drop("folder"), "project_id").select(*df.columns, "target").repartition("target")
+        rows = df.join(targets.drop("folder"), "project_id").select(*df.columns, "target").repartition(writers, "target")
         staged = f"{out}/staged/{name}"
         rows.write.options(**files.WRITE_OPTIONS).option("sep", ";").partitionBy("target").csv(staged)
         files.place_partitions(spark, staged, "target", {str(i): f"{out}{folder}/{name}.csv" for i, folder in folders.items()})

@@ -3,7 +3,7 @@ raw responses.
 
 Requests are rows of a DataFrame; ``fetch`` is supplied by the caller (it
 holds credentials and the HTTP client, which never enter a DataFrame). The
-scan runs in parallel across requests with ``mapInPandas``; pages of one
+scan runs in parallel across requests with ``mapInArrow``; pages of one
 request are fetched in order because each needs the previous page's cursor.
 Land the output once (write it) before reading it again: every action on an
 unwritten scan would fetch again.
@@ -16,11 +16,14 @@ import itertools
 import json
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 Fetch = Callable[[dict, int, object], tuple[int, str]]
 
+#: Pages are handed on together once their bodies have this many characters.
+BATCH_CHARS = 1 << 22
+
 PAGE_FIELDS = "page_no int, status int, fetched_at timestamp_ntz, body string"
 
 
@@ -71,12 +74,20 @@ def paged_scan(requests: DataFrame, fetch: Fetch, partition_by: str | None = Non
                                         partition_by)
     columns = [c for c in requests.columns if c not in private]
     schema = ", ".join(f"`{c}` {requests.schema[c].dataType.simpleString()}" for c in columns)
-    out = [*columns, "page_no", "status", "fetched_at", "body"]
+    landed = requests.sparkSession.createDataFrame([], f"{schema}, {PAGE_FIELDS}")
+    fields = landed.toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages, chars = [], 0
         for batch in batches:
-            for request in batch.astype(object).where(batch.notna(), None).to_dict("records"):
-                for page in scan_request(request, fetch):
-                    yield pd.DataFrame([page], columns=out)
+            for i in range(batch.num_rows):
+                for page in scan_request(batch.slice(i, 1).to_pylist()[0], fetch):
+                    pages.append({name: page[name] for name in fields.names})
+                    chars += len(page["body"] or "")
+                    if chars >= BATCH_CHARS:
+                        yield pa.RecordBatch.from_pylist(pages, schema=fields)
+                        pages, chars = [], 0
+        if pages:
+            yield pa.RecordBatch.from_pylist(pages, schema=fields)
 
-    return requests.mapInPandas(run, f"{schema}, {PAGE_FIELDS}")
+    return requests.mapInArrow(run, landed.schema)
