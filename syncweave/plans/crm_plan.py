@@ -4,8 +4,9 @@ request parameters of the list calls."""
 from __future__ import annotations
 
 import datetime as dt
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncweave import schemas
@@ -132,9 +133,13 @@ def crm_request_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def list_parameters(plan: DataFrame) -> DataFrame:
     """Filter and order parameters of each planned list call."""
-    methods = F.create_map(*[x for t in schemas.TEMPLATE for x in (F.lit(t.name), F.lit(t.api_method))])
-    fields = F.create_map(*[x for t in schemas.DELTA_TABLES for x in (F.lit(t.name), F.lit(t.delta_field))])
-    field = F.try_element_at(fields, F.col("table_name"))
+    tables = (*schemas.TEMPLATE, schemas.LEADS_STAGE_HISTORY)
+
+    def by_table(attribute: str) -> Column:
+        pairs = [(F.lit(t.name), F.lit(getattr(t, attribute))) for t in tables if getattr(t, attribute)]
+        return F.try_element_at(F.create_map(*chain.from_iterable(pairs)), F.col("table_name"))
+
+    field, entity_type = by_table("delta_field"), by_table("entity_type_id")
     fmt = "yyyy-MM-dd HH:mm:ss"
     delta_params = F.map_from_arrays(
         F.array(
@@ -145,17 +150,12 @@ def list_parameters(plan: DataFrame) -> DataFrame:
             F.date_format("window_start", fmt), F.date_format("window_end", fmt), F.lit("ASC"), F.lit("ASC"),
         ),
     )
-    entity = F.create_map(F.lit("entityTypeId"), F.lit("2"))
     empty = F.create_map().cast("map<string,string>")
-    params = (
-        F.when(F.col("table_name") == "deals_stage_history", F.map_concat(delta_params, entity))
-        .when(F.col("kind") == "delta", delta_params)
-        .when(F.col("table_name") == "dim_deals_categories", entity)
-        .otherwise(empty)
-    )
+    entity = F.when(entity_type.isNotNull(), F.create_map(F.lit("entityTypeId"), entity_type)).otherwise(empty)
+    params = F.map_concat(F.when(F.col("kind") == "delta", delta_params).otherwise(empty), entity)
     return plan.select(
         "project_id", "table_name", "window_no",
-        F.try_element_at(methods, F.col("table_name")).alias("api_method"), params.alias("params"),
+        by_table("api_method").alias("api_method"), params.alias("params"),
     )
 
 

@@ -4,6 +4,7 @@ state and export per tenant, for every tenant in one run."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 from syncweave.functions.convert import ntz
 from syncweave import schemas
 from syncweave.operators import crm
-from syncweave.operators.incremental import delta_order
 from syncweave.plans import crm_ingest, snapshots
-from syncweave.plans.crm_ingest import append_staging, write_quarantine
 from syncweave.session import prepare, run_dir
 from syncweave.sources import files, registry
 from syncweave.sources import pages as landed
-from syncweave.sources.tables import read_table
+from syncweave.sources.ledger import PageLedger
+from syncweave.sources.tables import read_table, replace_dictionary
 
 AS_OF = dt.datetime(2025, 1, 1)
 FINAL_TABLES = ("fact_deals", "fact_leads", "deals_stage_history", "dim_status", "dim_deals_categories")
@@ -151,6 +151,7 @@ class SyncResult:
     staged: dict[str, DataFrame]
     current: dict[str, DataFrame]
     exports: DataFrame
+    export_folder: str
 
 
 def _loading(settings: DataFrame, table: str) -> DataFrame:
@@ -160,48 +161,44 @@ def _loading(settings: DataFrame, table: str) -> DataFrame:
     ).select("project_id")
 
 
-def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF,
-         stored_categories: DataFrame | None = None) -> SyncResult:
+def sync(spark: SparkSession, root: str, out: str, as_of: dt.datetime = AS_OF, landed_table: str = "crm_pages") -> SyncResult:
     """One CRM sync over landed pages, for every tenant at once.
 
-    1. Decode committed windows of each delta table for registered tenants
-       that do not exclude it; append them, stamped ``as_of``, to the
-       staging logs; quarantine pages that cannot be used.
-    2. Replace status and category dictionaries of tenants whose fetch
-       succeeded.
+    1. Stage, stamped ``as_of``, the records of committed windows of each delta table,
+       for registered tenants that don't exclude it; keep pages that can't be used.
+    2. Replace status and category dictionaries of tenants whose fetch succeeded.
     3. Rebuild current deals, leads and stage history and publish them.
     4. Export every tenant's five tables, excluded ones included.
+
+    ``out`` remembers what was staged and the categories, so the next run with the same
+    folder goes on from there and making a run again stages nothing twice.
     """
     prepare(spark)
     accounts = read_table(spark, root, "crm_accounts")
     settings = registry.tenant_settings(accounts)
-    pages = landed.parse_landed(read_table(spark, root, "crm_pages"))
-    write_quarantine(crm.quarantine_crm(pages), f"{out}/quarantine")
-
-    staged, logs = {}, {}
+    pages = read_table(spark, root, landed_table)
+    loaded = reduce(DataFrame.unionByName, [
+        _loading(settings, table.name).withColumn("table_name", F.lit(table.pages_table)) for table in schemas.TEMPLATE])
+    pages = pages.join(loaded, ["project_id", "table_name"], "left_semi").select(*pages.columns)
+
+    ledger = PageLedger(f"{out}/ledger")
+    run = f"{as_of:%Y-%m-%dT%H%M%S}"
+    ledger.stage(pages, run, as_of)
+    staged, logs = {}, []
     for table in schemas.DELTA_TABLES:
-        loads = _loading(settings, table.name)
-        rows = delta_order(crm.ingest(pages, table, as_of).join(loads, "project_id", "left_semi"), table.delta_column)
-        staged[table.name] = append_staging(rows, f"{out}/staging/{table.log_table}")
         base = read_table(spark, root, table.log_table)
-        logs[table.name] = base.unionByName(staged[table.name].select(*base.columns))
-
-    # Dictionaries are replaced only for tenants that load them and whose
-    # fetch succeeded; every other tenant keeps what is stored.
-    status_tenants, status_rows = crm.decode_status_dictionary(pages, as_of)
-    status_tenants = status_tenants.join(_loading(settings, "dim_status"), "project_id", "left_semi")
-    status_rows = status_rows.join(status_tenants, "project_id", "left_semi")
-    cat_tenants, cat_rows = crm.decode_categories(pages, as_of)
-    cat_tenants = cat_tenants.join(_loading(settings, "dim_deals_categories"), "project_id", "left_semi")
-    cat_rows = cat_rows.join(cat_tenants, "project_id", "left_semi")
-    if stored_categories is None:
-        stored_categories = spark.createDataFrame([], cat_rows.schema)
-    current = rebuild(logs["fact_deals"], logs["fact_leads"], logs["deals_stage_history"])
+        staged[table.name] = ledger.staged(spark, table)
+        logs.append(base.unionByName(staged[table.name]))
+
+    dictionaries = landed.parse_landed(pages.filter(F.col("table_name").isin("dim_status", "dim_deals_categories")))
+    crm.quarantine_crm(dictionaries).write.mode("overwrite").parquet(f"{out}/quarantine/{run}")
+    status_tenants, status_rows = crm.decode_status_dictionary(dictionaries, as_of)
+    current = rebuild(*logs)
     current["dim_status"] = crm.replace_tenants(read_table(spark, root, "status_dict"), status_tenants, status_rows)
-    current["dim_deals_categories"] = crm.replace_tenants(stored_categories, cat_tenants, cat_rows)
+    current["dim_deals_categories"] = replace_dictionary(*crm.decode_categories(dictionaries, as_of), f"{out}/categories")
     stored = publish(current, f"{out}/current")
-    exports = export_tenants(stored, accounts, f"{out}/export")
-    return SyncResult(staged, stored, exports)
+    folder = f"{out}/exports/{uuid.uuid4().hex}"
+    return SyncResult(staged, stored, export_tenants(stored, accounts, folder), folder)
 
 
 _DEAL_COLS = ", ".join(snapshots.DEAL_OUT + ["insert_date"])

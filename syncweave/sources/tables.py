@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from syncweave import schemas
 
@@ -25,6 +26,20 @@ def read_written(spark: SparkSession, path: str, schema: str, **options) -> Data
         return spark.createDataFrame([], schema)
 
 
+def replace_dictionary(tenants: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """Replace the rows that ``tenants`` (``project_id``) have in the dictionary stored at
+    ``path`` by ``rows``, and return the whole dictionary.
+
+    Only the folders of these tenants are written; all others keep their rows. A tenant
+    left without rows gets one marked absent, since a folder can't be replaced by nothing.
+    """
+    rows = rows.withColumn("present", F.lit(True))
+    gone = tenants.join(rows, "project_id", "left_anti").withColumn("present", F.lit(False))
+    clustered(rows.unionByName(gone, allowMissingColumns=True), "project_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("project_id").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).where("present").drop("present")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 

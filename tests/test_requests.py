@@ -6,8 +6,9 @@ import json
 import pytest
 
 from syncweave import schemas
-from syncweave.plans import crm_followup
+from syncweave.plans import crm_followup, crm_plan
 from syncweave.sources.ledger import PageLedger
+from syncweave.sources.tables import replace_dictionary
 from syncweave.streaming import jobs as streaming
 from tests import brute_requests
 from tests.util import assert_same, bag, collect
@@ -90,11 +91,27 @@ def test_windows_after_a_gap_wait_for_later_pages(spark, tmp_path):
 
 
 def test_users_of_incomplete_tenants_stay(spark, tmp_path):
-    schema = crm_followup.USERS
-    rows = [(1, "A", None, None, None, "x", AS_OF), (2, "B", None, None, None, "y", AS_OF), (3, "C", None, None, None, "z", AS_OF)]
-    users = spark.createDataFrame(rows, schema)
+    schema = "id bigint, name string, project_id string"
+    users = spark.createDataFrame([(1, "A", "x"), (2, "B", "y"), (3, "C", "z")], schema)
     tenants = users.select("project_id")
-    assert crm_followup.replace_users(tenants, users, str(tmp_path)).count() == 3
-    fresh = spark.createDataFrame([(4, "D", None, None, "5,6", "x", AS_OF)], schema)
-    now = crm_followup.replace_users(tenants.where("project_id <> 'z'"), fresh, str(tmp_path))
+    assert replace_dictionary(tenants, users, str(tmp_path)).count() == 3
+    fresh = spark.createDataFrame([(4, "D", "x")], schema)
+    now = replace_dictionary(tenants.where("project_id <> 'z'"), fresh, str(tmp_path))
     assert sorted((r["project_id"], r["id"]) for r in now.collect()) == [("x", 4), ("z", 3)]
+
+
+def test_parameters_of_planned_calls(spark):
+    start, end = dt.datetime(2024, 12, 1, 5, 6, 7), dt.datetime(2024, 12, 2)
+    rows = [("t", name, kind, 0, start, end) for name, kind in (
+        ("fact_deals", "delta"), ("deals_stage_history", "delta"), ("leads_stage_history", "delta"), ("dim_deals_categories", "dictionary"), ("dim_status", "dictionary"))]
+    plan = spark.createDataFrame(rows, "project_id string, table_name string, kind string, window_no int, window_start timestamp_ntz, window_end timestamp_ntz")
+    found = {r["table_name"]: (r["api_method"], r["params"]) for r in crm_plan.list_parameters(plan).collect()}
+
+    def changes(field, **more):
+        return {f"filter[>={field}]": "2024-12-01 05:06:07", f"filter[<={field}]": "2024-12-02 00:00:00", f"order[{field}]": "ASC", "order[ID]": "ASC", **more}
+
+    assert found == {
+        "fact_deals": ("crm.deal.list", changes("DATE_MODIFY")),
+        "deals_stage_history": ("crm.stagehistory.list", changes("CREATED_TIME", entityTypeId="2")),
+        "leads_stage_history": ("crm.stagehistory.list", changes("CREATED_TIME", entityTypeId="1")),
+        "dim_deals_categories": ("crm.category.list", {"entityTypeId": "2"}), "dim_status": ("crm.status.list", {})}

@@ -1,5 +1,6 @@
 """The CRM sync and the per-tenant export."""
 
+import datetime as dt
 from collections import Counter
 
 import pandas as pd
@@ -35,6 +36,20 @@ def test_sync_returns_latest_over_log_and_committed_pages(spark, root, duck):
     assert_same(collect(crm_sync.crm_sync(spark, root)), first)
 
 
+def test_a_second_sync_keeps_categories_and_adds_nothing_twice(spark, root):
+    out = run_dir(spark, "sync-test")
+    first = crm_sync.sync(spark, root, out)
+    deals, categories = collect(first.current["fact_deals"]), collect(first.current["dim_deals_categories"])
+    staged = {name: rows.count() for name, rows in first.staged.items()}
+    again = crm_sync.sync(spark, root, out)
+    assert {name: rows.count() for name, rows in again.staged.items()} == staged and staged["fact_deals"]
+    assert collect(again.current["fact_deals"]) == deals
+    # The next run's pages hold no categories: those of the first run stay.
+    later = crm_sync.sync(spark, root, out, dt.datetime(2025, 1, 2), "crm_next_pages")
+    assert categories and collect(later.current["dim_deals_categories"]) == categories
+    assert later.staged["fact_deals"].count() > staged["fact_deals"]
+
+
 def test_export_round_trips_every_tenant_table(spark, root):
     tables = crm_sync.final_tables(spark, root)
     accounts = read_table(spark, root, "crm_accounts")
