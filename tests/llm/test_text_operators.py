@@ -216,6 +216,30 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in html_text.main_text(frame).collect()} == {i: t for i, (_, _, t) in enumerate(pages)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>own text</article><section class=comments-area><article class=comment-body>bad</article></section>", "own text"),
+    ("<article><p>own text<article class='comment even'>bad</article></article>", "own text"),
+    ("<div class=has-comments><article><p>own text</article></div>", "own text"),
+    ("<article><p title=it's>own text</p><p>and it's more</p></article>", "own text\nand it's more"),
+    ("<article><p title='a>b' data-x=\"it's > 1\">own text</p></article>", "own text"),
+    ("<article><p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</article>", "so x=2 holds"),
+    ("<article><p>own<div class=search>how to search</div><div id=related-work>earlier work</div></article>", "own\nhow to search\nearlier work"),
+    ("<article><p>own<div hidden>bad</div><aside>bad</aside></article>", "own"),
+])
+def test_main_text_of_common_markup(spark, page, text):
+    frame = spark.createDataFrame([(1, "http://a.b/1", page)], "page_id bigint, url string, html string")
+    assert html_text.main_text(frame).first()["text"] == text
+
+
+def test_repetition_decides_what_an_article_leaves_unclear(spark):
+    rng = random.Random(21)
+    notice, shared = " ".join(words(rng, 12)), " ".join(words(rng, 30))
+    own = [" ".join(words(rng, 30)) for _ in range(4)]
+    pages = [(i, f"http://a.b/{i}", f"<article><p>{text}</p><div class=promo>{notice}</div><p>{shared}</p><div class=promo>{text} again</div></article>") for i, text in enumerate(own)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{text}\n{shared}\n{text} again" for i, text in enumerate(own)}
+
+
 def test_main_text_keeps_copies_and_quotations(spark):
     rng = random.Random(12)
     notice, quotation, passage = "we use small files to remember what you like", "to be or not to be is asked", " ".join(words(rng, 60))
