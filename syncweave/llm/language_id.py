@@ -8,7 +8,6 @@ broadcast (400 KB a language) and numpy adds up the rows that a text hits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from syncweave.llm import text_arrays as ta
 ORDERS = 3
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(0x3000)])
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -93,7 +91,7 @@ class LanguageModel:
                 chance /= chance.sum(axis=1, keepdims=True)
                 best = chance.argmax(axis=1)
             for i, text in enumerate(column.slice(low, high - low).to_pylist()):
-                known = bool(text) and bool(self.languages) and _LETTER.search(text) is not None
+                known = bool(text) and bool(self.languages) and any(map(str.isalpha, text))
                 names.append(self.languages[best[i]] if known else UNDETERMINED)
                 scores.append(float(chance[i, best[i]]) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],

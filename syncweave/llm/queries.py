@@ -37,12 +37,19 @@ def rank_path(folder: str | None = None) -> str:
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one committed batch
-    of inserts. The batch is sent twice, as after a lost answer; it counts once."""
-    ledger = run_dir(spark, "token-totals")
-    counted = token_counts.count_documents(table(spark, root, "documents"), bpe.rank_file(spark, rank_path()), TOKENIZER)
+    """Documents and tokens by source, language and tokenizer.
+
+    Documents are entered with an estimate, a token for every four bytes, so that totals
+    are there at once. The batch that follows takes the estimates back and enters the
+    tokens counted. It is sent twice, as after a lost answer; it counts once.
+    """
+    ledger, docs = run_dir(spark, "token-totals"), table(spark, root, "documents")
+    counted = token_counts.count_documents(docs, bpe.rank_file(spark, rank_path()), TOKENIZER)
+    estimated = docs.select("doc_id", "source", "lang", F.lit(TOKENIZER).alias("tokenizer"),
+                            F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4).alias("n_tokens"))
+    token_counts.commit_batch(token_counts.inserts(estimated), ledger, "estimates")
     for _ in range(2):
-        token_counts.commit_batch(token_counts.inserts(counted), ledger, "documents")
+        token_counts.commit_batch(token_counts.revisions(estimated, counted), ledger, "tokens")
     return token_counts.totals(spark, ledger)
 
 

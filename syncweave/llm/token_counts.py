@@ -74,7 +74,7 @@ def commit_batch(changes: DataFrame, root: str, batch: str) -> bool:
     sign = F.col("sign").cast("long")
     sums = changes.groupBy(*GROUP).agg(F.sum(sign).alias("documents"), F.sum(sign * F.coalesce("n_tokens", F.lit(0))).alias("tokens"))
     sums.withColumn("attempt", F.lit(attempt)).write.parquet(f"{root}/sums/{attempt}")
-    spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).write.parquet(f"{root}/commits/{batch}")
+    spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).write.mode("overwrite").parquet(f"{root}/commits/{batch}")
     return True
 
 

@@ -88,9 +88,13 @@ def learn_words(texts: DataFrame, column: str, vocabulary: int = 50_000) -> Word
 
 
 def tokens(host: str, path: str, words: WordModel) -> list[str]:
-    """Words of the host's labels and of the path, marked by where they stand."""
-    return ([f"h:{w}" for name in _NAMES.findall(host) for w in words.split(name)]
-            + [f"p:{w}" for name in _NAMES.findall(path.lower()) for w in words.split(name[:255])])
+    """Words of the host's labels and of the path, marked by where they stand.
+
+    The top-level domain is left out: rules for whole domains would make it outweigh
+    everything else.
+    """
+    return ([f"h:{w}" for name in _NAMES.findall(host.rpartition(".")[0] or host) for w in words.split(name)]
+            + [f"p:{w}" for name in _NAMES.findall(path.lower()) for w in words.split(name)])
 
 
 def _buckets(found: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:

@@ -108,7 +108,9 @@ def test_token_totals_follow_signed_batches(spark, ranks, tmp_path):
     assert not token_counts.commit_batch(token_counts.inserts(counted), root, "first")
     revised = counted.where("doc_id = 1").withColumn("n_tokens", F.lit(50).cast("bigint"))
     changes = token_counts.revisions(counted.where("doc_id = 1"), revised).unionByName(token_counts.deletes(counted.where("doc_id <> 1")))
-    assert token_counts.commit_batch(changes, root, "second")
+    (tmp_path / "commits" / "second").mkdir()  # left by an attempt that stopped while it committed
+    assert [tuple(r) for r in token_counts.totals(spark, root).where("lang = 'en'").collect()] == [("web", "en", "v1", 2, n[1] + n[3])]
+    assert token_counts.commit_batch(changes, root, "second") and not token_counts.commit_batch(changes, root, "second")
     assert [tuple(r) for r in token_counts.totals(spark, root).collect()] == [("web", "en", "v1", 1, 50)]
 
 
@@ -152,8 +154,8 @@ def test_languages_on_texts_kept_from_training(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
     model = language_id.train(docs.where("doc_id < 200"))
     assert language_id.with_language(docs.where("doc_id >= 200"), model).where("lang <> lang_pred").isEmpty()
-    odd = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.with_language(documents(spark, [None, "", "12 !?", "bakotu"]), model).collect()}
-    assert odd[0] == odd[1] == odd[2] == ("und", 0.0) and odd[3][0] == "aa"
+    odd = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.with_language(documents(spark, [None, "", "12 !?", "bakotu", "½ ² ①"]), model).collect()}
+    assert odd[0] == odd[1] == odd[2] == odd[4] == ("und", 0.0) and odd[3][0] == "aa"
     assert [r["doc_id"] for r in language_id.drop_undetermined(documents(spark, ["-", "bako"]), model).collect()] == [1]
 
 
