@@ -29,6 +29,8 @@ BLOCK_CELLS, STEP = 1 << 18, 1 << 18
 #: Bytes of text whose words are listed at once.
 PIECE_BYTES = 1 << 22
 
+GAPS = "lang string, source string, part string, item string, value bigint"
+
 #: Letters and everything beyond ASCII make terms; A-Z is read as a-z.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -221,10 +223,10 @@ def divergence(docs: DataFrame, least_texts: int = 3, top: int = 200, block_cell
     # One shuffle serves the sums and the number of texts over all sources.
     cells = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
     spread = F.sum("texts").over(Window.partitionBy("lang", "term"))
-    out = f"{run_dir(spark, 'source-divergence')}/cells"
+    out = run_dir(spark, "source-divergence")
     kept = cells.withColumn("spread", spread).where(F.col("term").isNull() | (F.col("spread") >= least_texts))
-    kept.select("lang", "source", "term", "n").write.parquet(out)
-    cells = spark.read.schema("lang string, source string, term string, n bigint").parquet(out)
+    kept.select("lang", "source", "term", "n").write.parquet(f"{out}/cells")
+    cells = spark.read.schema("lang string, source string, term string, n bigint").parquet(f"{out}/cells")
 
     groups = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = cells.groupBy("lang").agg(F.count_distinct("term").alias("vocabulary"), F.count_distinct("source").alias("sources"))
@@ -235,7 +237,10 @@ def divergence(docs: DataFrame, least_texts: int = 3, top: int = 200, block_cell
         F.col("lang").alias("of"), F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("part"),
         *[F.col(c).alias(c) for c in ("source", "term", "n")])
     found = dealt.groupBy("of", "part").cogroup(blocks.groupBy("lang", "block")).applyInArrow(
-        partial(_compare, top=top), "lang string, source string, part string, item string, value bigint")
+        partial(_compare, top=top), GAPS)
+    # Both parts of the result read what the blocks gave, so it is kept.
+    found.write.parquet(f"{out}/gaps")
+    found = spark.read.schema(GAPS).parquet(f"{out}/gaps")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = found.where("part = 'pair' and source <> item").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
