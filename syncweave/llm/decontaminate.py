@@ -169,7 +169,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8
     found = None
     for part in range(passes):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).distinct().toArrow()
-        # Plain values, so that executors need no copy of this package.
+        # Plain values, from which each worker builds its own model or index.
         shared = spark.sparkContext.broadcast((items["item_id"].to_pylist(), items["text"].to_pylist()))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

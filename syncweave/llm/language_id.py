@@ -128,7 +128,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is NULL or has no letter is ``und`` with score 0. Columns of those
     two names are replaced; all other columns and rows stay as they are.
     """
-    # Plain values, so that executors need no copy of this package.
+    # Plain values, from which each worker builds its own model or index.
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.matrix))
 
     @F.arrow_udf("lang_pred string, score double")
