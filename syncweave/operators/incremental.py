@@ -119,14 +119,20 @@ def trim_last_day(history: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def delta_range_filter(rows: DataFrame, bounds: DataFrame, field: str, keys: list[str],
-                       lower: str = "window_start", upper: str = "window_end") -> DataFrame:
-    """Rows whose ``field`` lies in their scope's range, both ends inclusive.
+                       lower: str = "window_start", upper: str | None = "window_end") -> DataFrame:
+    """Rows whose ``field`` lies in their scope's range, both ends inclusive; without
+    ``upper``, from its start on.
 
     ``bounds`` holds one range per scope (tenant, or tenant and table); it is
-    registry-sized, so the join is left to the planner's size check.
+    registry-sized, so the join is left to the planner's size check. Its outermost ends are
+    read first and become a plain filter, by which a scan skips files of other times.
     """
-    b = bounds.select(*keys, F.col(lower).alias("_lo"), F.col(upper).alias("_hi"))
-    return rows.join(b, keys).filter(F.col(field).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
+    ends = bounds.agg(F.min(lower), F.max(upper or lower)).first()
+    first, last = (ntz(end) if isinstance(end, dt.datetime) else F.lit(end) for end in ends)
+    value, start = F.col(field), F.col("_lo")
+    rows = rows.filter(value.between(first, last) if upper else value >= first)
+    b = bounds.select(*keys, F.col(lower).alias("_lo"), F.col(upper or lower).alias("_hi"))
+    return rows.join(b, keys).filter(value.between(start, F.col("_hi")) if upper else value >= start).drop("_lo", "_hi")
 
 
 def delta_order(rows: DataFrame, delta_column: str) -> DataFrame:

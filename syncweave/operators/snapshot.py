@@ -54,18 +54,16 @@ def latest_versions_independent_max(
     change time and the greatest load time of its key, each taken on its own.
 
     An entity whose newest version was loaded before an older replay has no
-    row. Maxima are a partial aggregate; the join back is an equi-join that
-    AQE can split when one key is hot.
+    row. Only the versions with the greatest change time, to which ``rank() == 1`` cuts
+    each entity before the shuffle, meet the greatest load times.
     """
-    maxima = log.groupBy(*keys).agg(
-        F.max(changed).alias("_max_changed"), F.max(loaded).alias("_max_loaded")
-    )
-    return (
-        log.join(maxima, list(keys))
-        .filter((F.col(changed) == F.col("_max_changed")) & (F.col(loaded) == F.col("_max_loaded")))
-        .select(*output)
-        .distinct()
-    )
+    by_key = Window.partitionBy(*keys)
+    present = log
+    for c in (*keys, changed):
+        present = present.filter(F.col(c).isNotNull())
+    newest = present.withColumn("_rank", F.rank().over(by_key.orderBy(F.col(changed).desc()))).filter("_rank = 1")
+    loads = log.groupBy(*keys).agg(F.max(loaded).alias("_max_loaded"))
+    return newest.join(loads, list(keys)).filter(F.col(loaded) == F.col("_max_loaded")).select(*output).distinct()
 
 
 def version_maxima(

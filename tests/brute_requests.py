@@ -171,3 +171,20 @@ def task_request_plan(root):
         if tenant in starts:
             out.append((tenant, "tasks_history_tmp", task, 0, None, None))
     return out
+
+
+def deals_missing_at_source(root):
+    asked, failed, listed = defaultdict(list), defaultdict(list), set()
+    for key, (chain, counted) in requests([p for p in both(root) if p["table_name"] == "fact_deals_tmp"]).items():
+        fetches = [p for f in chain.values() for p in f]
+        start, end = (pick((p[c] for p in fetches if p[c]), default=None) for pick, c in ((min, "window_start"), (max, "window_end")))
+        (asked if whole(counted) else failed)[key[0]].append((start, end))
+        listed |= {(key[0], to_bigint(folded(r).get("id"))) for r in records({n: p for n, p in counted.items() if p}, key[1])}
+    latest = {}
+    for r in rows(root, "deal_log"):
+        if r["id"] is not None and r["date_modify"]:
+            key = r["project_id"], r["id"]
+            latest[key] = max(r["date_modify"], latest.get(key, r["date_modify"]))
+    return [(*key, changed) for key, changed in latest.items() if key not in listed
+            and any(start and end and start <= changed <= end for start, end in asked[key[0]])
+            and not any(end is None or end >= changed for _, end in failed[key[0]])]

@@ -13,7 +13,8 @@ from syncweave.streaming import jobs as streaming
 from tests import brute_requests
 from tests.util import assert_same, bag, collect
 
-JOBS = ["crm_sync_resume", "lead_stage_history", "lead_custom_fields", "user_dictionary_refresh", "crm_load_audit", "crm_retry_plan", "task_request_plan"]
+JOBS = ["crm_sync_resume", "lead_stage_history", "lead_custom_fields", "user_dictionary_refresh", "crm_load_audit", "crm_retry_plan", "task_request_plan",
+        "deals_missing_at_source"]
 DAY = dt.timedelta(days=1)
 START = dt.datetime(2024, 12, 1)
 AS_OF = dt.datetime(2025, 1, 1)
