@@ -94,9 +94,10 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.when(slots == 0, F.lit(1.0)).otherwise(2 * shared / (1 + shared))
 
 
-def with_next(docs: DataFrame, rows: int = 2000, most_ranges: int = 10_000) -> DataFrame:
-    """Add ``next``, a struct of all columns of the document that follows in descending
-    ``doc_id``; the first follows the last. Rows without doc_id come last.
+def with_next(docs: DataFrame, rows: int = 2000, most_ranges: int = 10_000, **derived: Column) -> DataFrame:
+    """Add the ``derived`` columns and ``next``, a struct of all columns of the document
+    that follows in descending ``doc_id``; the first follows the last. Rows without doc_id
+    come last.
 
     The ids are cut into ranges of about ``rows`` documents, so that no task sorts them
     all. A range also gets the first document of the following one, which is what its
@@ -113,8 +114,10 @@ def with_next(docs: DataFrame, rows: int = 2000, most_ranges: int = 10_000) -> D
     columns = docs.columns
     tails = docs.join(F.broadcast(follows), "doc_id").select(*columns, "range", F.lit(True).alias("tail"))
     order = Window.partitionBy("range").orderBy("tail", F.desc("doc_id"), "text")
-    return (docs.select(*columns, number.alias("range"), F.lit(False).alias("tail")).union(tails)
-            .withColumn("next", F.lead(F.struct(*columns)).over(order)).where(~F.col("tail")).select(*columns, "next"))
+    # Derived once a row: only here is it known which rows a second range needs.
+    placed = docs.select(*columns, number.alias("range"), F.lit(False).alias("tail")).union(tails).withColumns(derived)
+    columns = [*columns, *derived]
+    return (placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).where(~F.col("tail")).select(*columns, "next"))
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     edited text's and to the next document's. NULL texts are empty. Repeated rows stay.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("values", fingerprint(F.col("text"))))
+    paired = with_next(docs, values=fingerprint(F.col("text")))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left("text", n - half), F.left(F.coalesce("next.text", F.lit("")), half))
