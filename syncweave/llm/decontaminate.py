@@ -8,7 +8,7 @@ within that radius is found. Windows that pass are confirmed by the
 weighted overlap of their word shingles, each weighted by how often it occurs.
 
 Similarity needs a common shingle, so only windows around one are fingerprinted, and only
-of lengths whose items share enough of the text: all others are below the threshold. That
+against items that share enough of the text: all others are below the threshold. That
 leaves the result as it is and saves nearly all the work on clean documents.
 """
 
@@ -29,6 +29,8 @@ from syncweave.llm import text_arrays as ta
 #: about once in a hundred cases, in over 22 in none of 85,000; equal texts in none.
 RADIUS = 24
 _EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
+#: Pairs of window and item that are held against each other at a time.
+PAIRS = 1 << 22
 
 
 def _planes(shingles: np.ndarray) -> np.ndarray:
@@ -57,7 +59,7 @@ def weighted_similarity(one: np.ndarray, other: np.ndarray) -> float:
 
 @dataclass
 class BenchmarkIndex:
-    """Items by number of shingles, with their fingerprints in a multi-index."""
+    """Items by their shingles, with their fingerprints."""
 
     size: int
     ids: np.ndarray
@@ -73,26 +75,20 @@ class BenchmarkIndex:
         self.first = np.append(self.first, len(self.holders))
         self._bitmap = np.zeros(1 << 24, dtype=bool)
         self._bitmap[self.known >> np.uint64(40)] = True
-        self.lengths: dict[int, tuple[np.ndarray, np.ndarray, list]] = {}
-        for n in np.unique(counts):
-            items = np.flatnonzero(counts == n)
-            prints = np.concatenate([_fingerprints(_planes(self.shingles[i]).sum(axis=0, dtype=np.int32)[None]) for i in items])
-            tables = []
-            for block in _blocks(prints):
-                order = np.argsort(block, kind="stable")
-                tables.append((block[order], order))
-            self.lengths[int(n)] = items, prints, tables
-
-    def _near(self, n: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of window and item of ``n`` shingles within the radius."""
-        items, known, tables = self.lengths[n]
-        for block, (keys, order) in zip(_blocks(prints), tables):
-            low, high = np.searchsorted(keys, block), np.searchsorted(keys, block, "right")
-            count = high - low
-            window = np.repeat(np.arange(len(prints)), count)
-            item = order[np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
-            close = np.bitwise_count(prints[window] ^ known[item]) <= RADIUS
-            yield window[close], items[item[close]]
+        self.prints = np.array([_fingerprints(_planes(s).sum(axis=0, dtype=np.int32)[None])[0] for s in self.shingles], dtype=np.uint64)
+
+    def _near(self, prints: np.ndarray, items: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of window and one of ``items`` within the radius. A pair is compared once,
+        however many blocks are equal."""
+        step = max(1, PAIRS // len(items))
+        for low in range(0, len(prints), step):
+            part = prints[low:low + step]
+            met = np.zeros((len(part), len(items)), dtype=bool)
+            for windows, known in zip(_blocks(part), _blocks(self.prints[items])):
+                met |= windows[:, None] == known
+            window, item = np.nonzero(met)
+            close = np.bitwise_count(part[window] ^ self.prints[items[item]]) <= RADIUS
+            yield low + window[close], items[item[close]]
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows that share a shingle with any item."""
@@ -129,9 +125,8 @@ class BenchmarkIndex:
                     np.cumsum(_planes(text[part:stop]), axis=0, out=total[1:])
                     prints = _fingerprints(total[reach:] - total[:-reach])
                     seen = set()
-                    for windows, items in self._near(n, prints):
-                        shares = np.isin(items, named)
-                        seen.update(zip(windows[shares].tolist(), items[shares].tolist()))
+                    for windows, items in self._near(prints, named[self.counts[named] == n]):
+                        seen.update(zip(windows.tolist(), items.tolist()))
                     for window, item in sorted(seen):
                         start = part + window
                         found = weighted_similarity(text[start:start + reach], self.shingles[item])
