@@ -139,8 +139,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(*kept, predict("text").alias("score")).select(*kept, "score.lang_pred", "score.score")
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, with their own columns."""
+def drop_undetermined(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The documents whose language can be told, with their own columns: texts with a
+    letter to which the model gives one language with a chance of ``least`` or more."""
     names = docs.columns
     found = with_language(docs.select(F.struct(*names).alias("doc"), "text"), model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[F.col("doc").getField(n).alias(n) for n in names])
+    told = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
+    return found.where(told).select(*[F.col("doc").getField(n).alias(n) for n in names])

@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -195,6 +196,17 @@ def test_no_passage_just_above_the_threshold_is_lost():
         assert [(found, similarity) for found, similarity, _, _ in index.search(hashes, 0.8)] == [(i, 49 / 61)]
 
 
+def test_windows_meet_every_item_within_the_radius(monkeypatch):
+    monkeypatch.setattr(decontaminate, "PAIRS", 100)
+    rng = np.random.default_rng(2)
+    index = decontaminate.build_index(list(range(30)), [" ".join(words(random.Random(i), 20)) for i in range(30)], 5)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, rng.integers(15, 34), replace=False)) for _ in range(300)], dtype=np.uint64)
+    windows, items = index.prints[rng.integers(0, 30, 300)] ^ flips, np.array([3, 4, 9, 20])
+    found = [pair for w, i in index._near(windows, items) for pair in zip(w.tolist(), i.tolist())]
+    assert sorted(found) == [(w, i) for w in range(300) for i in items.tolist()
+                             if int(windows[w] ^ index.prints[i]).bit_count() <= decontaminate.RADIUS]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")]
     urls = {"https://WWW.Shop.com/en/1?x": ("www.shop.com", "/en/1", "www.shop.com/en/", "allow"), "http://a.shop.com/en/": ("a.shop.com", "/en/", "shop.com/en/", "block"),
@@ -270,3 +282,6 @@ def test_order_minhash_tells_edits_and_order(spark):
         *[order_minhash.fingerprint(F.col(c)).alias(c) for c in "abc"])
     same, moved = pair.select(order_minhash.likeness("a", "b"), order_minhash.likeness("a", "c")).first()
     assert same == 1 and moved < 0.95
+    assert order_minhash.compare_edits(documents(spark, ["x"]).limit(0)).isEmpty()
+    alone = order_minhash.compare_edits(documents(spark, ["ba ko ri tu"])).first()
+    assert alone["near_next"] == 1.0 and alone["n_chars"] == 11
