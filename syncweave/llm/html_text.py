@@ -7,17 +7,20 @@ other pages stays in the article.
 
 Where markup is unclear, repetition decides: on pages that mark no main part, and in parts
 of an article whose class or id sounds like boilerplate, since "related-work" may well be
-a section of the text. The blocks of such pages form one token
-stream for each host, and the suffixes of the stream are brought together by their first
-``run_tokens`` tokens. Equal ones are the long substrings that the host repeats. Those that
-several different pages have are boilerplate; copies of one page count as one page, so an
-article stays under each of its addresses. Repeated blocks go whole. In a block with words
-of its own, a short repeated run is a quotation and stays. Truncated suffixes cover the same
-tokens as a suffix array over the whole stream, but no task has to hold a host.
+a section of the text. All pages of a host form one token stream, with their menus, headers,
+footers and notices. Its suffixes are brought together by their first ``run_tokens`` tokens.
+Equal ones are the long substrings that the host repeats. Those that several different pages
+have are boilerplate; copies of one page count as one page, so an article stays under each
+of its addresses. Only text in a clear main part is left out of the stream: it stays
+whatever repeats it, and is no sign of boilerplate where another page quotes it. Repeated
+blocks go whole. In a block with words of its own, a short repeated run is a quotation and
+stays. Truncated suffixes cover the same tokens as a suffix array over the whole stream, but
+no task has to hold a host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from itertools import groupby
@@ -28,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.llm import text_arrays as ta
-from syncweave.session import cut_lineage
+from syncweave.session import cut_lineage, run_dir
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|"
                      r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.S)
@@ -81,18 +84,21 @@ def _boilerplate(name: str, attributes: str, inside_main: bool) -> int:
     return 0
 
 
-def page_blocks(page: str | None) -> list[tuple[str, bool]]:
-    """Text blocks of a page in order, each with whether markup leaves it unclear.
+def page_blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
+    """Text blocks of a page in order, each with whether markup leaves it unclear, and the
+    blocks that markup rules out.
 
     References are decoded, white space within a block becomes one space. Unclosed and
     misnested elements are read as browsers do, as far as blocks are concerned.
     """
     if not page:
-        return []
+        return [], []
     blocks: tuple[list[tuple[str, bool]], list[tuple[str, bool]]] = ([], [])
+    ruled_out: list[str] = []
     # Open elements: name, inside boilerplate, inside main, unclear.
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, True)]
     text: list[str] = []
+    other: list[str] = []
     at, end = 0, len(page)
 
     def close_block() -> None:
@@ -101,11 +107,15 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
             text.clear()
             if words:
                 blocks[stack[-1][2]].append((words, stack[-1][3]))
+        if other:
+            words = " ".join(html.unescape("".join(other)).split())
+            other.clear()
+            if words:
+                ruled_out.append(words)
 
     while at < end:
         found = _MARKUP.search(page, at)
-        if not stack[-1][1]:
-            text.append(page[at:found.start() if found else end])
+        (other if stack[-1][1] else text).append(page[at:found.start() if found else end])
         if not found:
             break
         at = found.end()
@@ -143,50 +153,73 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
             named, unclear = 0, True
         stack.append((name, max(out, named), main or name in MAIN, unclear))
     close_block()
-    return blocks[1] or blocks[0]
-
+    if blocks[1]:
+        return blocks[1], ruled_out + [words for words, _ in blocks[0]]
+    return blocks[0], ruled_out
 
-def _blocks(part: int, element: str):
-    """Column function: the texts (part 0) of a page's blocks, or whether each is unclear (1)."""
 
-    @F.arrow_udf(f"array<{element}>")
-    def blocks(pages: pa.Array) -> pa.Array:
-        return pa.array(([block[part] for block in page_blocks(page.as_py())] for page in pages), pa.list_(pa.type_for_alias(element)))
+def _suffixes(texts: list[str], run_tokens: int) -> list[np.ndarray]:
+    """Per text, the hash of the ``run_tokens`` tokens from each token on."""
+    words, at = ta.word_hashes(*ta.column_bytes(pa.array(texts, pa.string())))
+    found, starts = ta.shingle_hashes(words, at, run_tokens)
+    # A text shorter than a run has none.
+    return [found[low:high].view(np.int64) if n >= run_tokens else np.zeros(0, np.int64)
+            for low, high, n in zip(starts[:-1], starts[1:], np.diff(at))]
 
-    return blocks
 
+def _stream(run_tokens: int):
+    """Column function: what a page adds to the token stream of its host.
 
-def _suffixes(run_tokens: int):
-    """Column function: hash of the ``run_tokens`` tokens from each token on."""
+    ``page`` tells different texts apart, ``bare`` pages mark no main part. ``unclear`` has
+    the suffix at each token of the page's text, NULL where the run is clear throughout, and
+    is NULL itself if markup decides the whole page; ``ruled_out`` has those of the text that markup rules out.
+    """
 
-    @F.arrow_udf("array<bigint>")
-    def suffixes(pages: pa.Array) -> pa.Array:
-        words, at = ta.word_hashes(*ta.column_bytes(pa.array((" ".join(b.as_py()) for b in pages), pa.string())))
-        found = []
-        for low, high in zip(at[:-1], at[1:]):
-            whole = ta.shingle_hashes(words[low:high], np.array([0, high - low]), run_tokens)[0] if high - low >= run_tokens else words[:0]
-            found.append(whole.view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
+    @F.arrow_udf("struct<page: bigint, bare: boolean, unclear: array<bigint>, ruled_out: array<bigint>>")
+    def stream(pages: pa.Array) -> pa.Array:
+        parsed = [page_blocks(page.as_py()) for page in pages]
+        texts = [" ".join(words for words, _ in blocks) for blocks, _ in parsed]
+        doubted = [any(doubt for _, doubt in blocks) for blocks, _ in parsed]
+        unclear = []
+        own = _suffixes([text if doubt else "" for text, doubt in zip(texts, doubted)], run_tokens)
+        for (blocks, _), doubt_left, suffixes in zip(parsed, doubted, own):
+            if len(suffixes):
+                doubts = np.repeat([doubt for _, doubt in blocks], [words.count(" ") + 1 for words, _ in blocks])
+                before = np.concatenate([[0], np.cumsum(doubts)])
+                unclear.append(pa.array(suffixes, mask=before[run_tokens:] == before[:-run_tokens]))
+            else:
+                unclear.append([] if doubt_left else None)
+        ids = [int.from_bytes(hashlib.blake2b((text or " ".join(other)).encode(), digest_size=8).digest(), "big", signed=True)
+               for text, (_, other) in zip(texts, parsed)]
+        ruled_out = _suffixes([" ".join(other) for _, other in parsed], run_tokens)
+        return pa.StructArray.from_arrays([
+            pa.array(ids, pa.int64()), pa.array([d and all(doubt for _, doubt in blocks) for d, (blocks, _) in zip(doubted, parsed)], pa.bool_()),
+            pa.array(unclear, pa.list_(pa.int64())), pa.array(ruled_out, pa.list_(pa.int64()))], ["page", "bare", "unclear", "ruled_out"])
 
-    return suffixes
+    return stream
 
 
 def _own_text(run_tokens: int, passage_tokens: int):
-    """Column function: blocks without the unclear ones that repeated suffixes cover, and
-    without the covered runs of ``passage_tokens`` tokens or more inside other unclear ones."""
+    """Column function: a page's blocks without the unclear ones that repeated suffixes cover,
+    and without the covered runs of ``passage_tokens`` tokens or more inside other unclear ones."""
 
     @F.arrow_udf("string")
-    def own(pages: pa.Array, unclear: pa.Array, repeated: pa.Array) -> pa.Array:
+    def own(pages: pa.Array, repeated: pa.Array) -> pa.Array:
         texts = []
-        for blocks, open_to_doubt, starts in zip(pages.to_pylist(), unclear.to_pylist(), repeated.to_pylist()):
+        for page, starts in zip(pages, repeated.to_pylist()):
+            blocks, _ = page_blocks(page.as_py())
             covered = {at for start in starts or () for at in range(start, start + run_tokens)}
             kept, at = [], 0
-            for block, doubted in zip(blocks, open_to_doubt):
+            for block, doubted in blocks:
+                if not covered or not doubted:
+                    kept.append(block)
+                    at += block.count(" ") + 1
+                    continue
                 tokens = block.split(" ")
                 words: list[str] = []
                 for again, run in groupby(enumerate(tokens, at), lambda token: token[0] in covered):
                     run = [token for _, token in run]
-                    if not again or not doubted or len(run) < min(passage_tokens, len(tokens)):
+                    if not again or len(run) < min(passage_tokens, len(tokens)):
                         words += run
                 at += len(tokens)
                 if words:
@@ -204,26 +237,30 @@ def main_text(pages: DataFrame, run_tokens: int = 8, passage_tokens: int = 50, s
     rows stay; other columns are ignored. Pages without a host are one host.
 
     Where markup is unclear, a run of ``run_tokens`` tokens is boilerplate if
-    ``several`` pages of the host with different texts have it, or both pages of a host
-    that has only two. It goes if it fills its block, or from ``passage_tokens`` tokens
-    on; a page of nothing else is left empty.
+    ``several`` pages of the host with different texts have it. On a host with fewer unclear
+    pages, all of these are enough, but at least two. It goes if it fills its block, or from
+    ``passage_tokens`` tokens on; a page of nothing else is left empty.
     """
-    # A main part without a class or id is clear throughout.
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s/>]") & ~F.col("html").rlike(
-        r"(?is)<(article|main)[\s/>].*?\s(class|id|role)\s*="), F.lit(True))
-    texts = _blocks(0, "string")
-    plain = cut_lineage(pages.where(~marked).select(
-        F.monotonically_increasing_id().alias("row"), "page_id", "url", texts("html").alias("blocks"), _blocks(1, "boolean")("html").alias("unclear")))
-    plain = plain.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1)))
-    suffixes = plain.select("row", "host", F.posexplode(_suffixes(run_tokens)("blocks")).alias("at", "suffix"))
-    different = (plain.where(F.size("blocks") > 0).groupBy("host", F.sha2(F.array_join("blocks", " "), 256).alias("text"))
-                 .agg(F.min("row").alias("row"), F.bool_and(F.forall("unclear", lambda doubted: doubted)).alias("bare")))
+    address = F.xxhash64("url", "html").alias("address")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1)).alias("host")
+    streams = cut_lineage(pages.select(address, host, _stream(run_tokens)("html").alias("stream")).select("address", "host", "stream.*"))
+    # Hosts don't share runs.
+    run = F.xxhash64("host", "suffix").alias("run")
+    unclear = streams.select("address", "host", "page", F.posexplode("unclear").alias("at", "suffix")).where("suffix is not null").select(
+        "address", "host", "page", "at", run)
+    ruled_out = streams.select("host", "page", F.explode("ruled_out").alias("suffix")).select(run, "page", F.lit(False).alias("unclear"))
+    repeated = (unclear.select("run", "page", F.lit(True).alias("unclear")).unionByName(ruled_out)
+                .groupBy("run", "page").agg(F.bool_or("unclear").alias("unclear"))
+                .groupBy("run").agg(F.count("page").alias("pages"), F.count_if("unclear").alias("unclear_pages")).where("pages > 1"))
     # Pages without a main part are measured by their like, if the host has any.
-    alike = F.coalesce(F.nullif(F.count_if("bare"), F.lit(0)), F.count("row"))
-    hosts = different.groupBy("host").agg(F.greatest(F.lit(2), F.least(F.lit(several), alike)).alias("enough"))
-    repeated = (suffixes.join(different.select("row"), "row", "left_semi").select("row", "host", "suffix").distinct()
-                .groupBy("host", "suffix").agg(F.count("row").alias("pages")).where("pages > 1")
-                .join(hosts, "host").where("pages >= enough").select("host", "suffix"))
-    starts = suffixes.join(repeated, ["host", "suffix"]).groupBy("row").agg(F.collect_list("at").alias("starts"))
-    own = plain.join(starts, "row", "left").select("page_id", "url", _own_text(run_tokens, passage_tokens)("blocks", "unclear", "starts").alias("text"))
-    return pages.where(marked).select("page_id", "url", F.array_join(texts("html"), "\n").alias("text")).unionByName(own)
+    alike = F.coalesce(F.nullif(F.count_if("bare"), F.lit(0)), F.count("page"))
+    hosts = (streams.where("unclear is not null").groupBy("host", "page").agg(F.bool_and("bare").alias("bare"))
+             .groupBy("host").agg(F.greatest(F.lit(2), F.least(F.lit(several), alike)).alias("enough")))
+    starts = (unclear.join(repeated, "run").join(hosts, "host").where((F.col("pages") >= several) | (F.col("unclear_pages") >= F.col("enough")))
+              .groupBy("address").agg(F.collect_set("at").alias("starts")))
+    # Read back, the runs have a known size: few of them are sent to the pages, not the pages to them.
+    folder = run_dir(pages.sparkSession, "repeated-runs")
+    starts.write.parquet(folder)
+    starts = pages.sparkSession.read.schema(starts.schema).parquet(folder)
+    return pages.select("page_id", "url", "html", address).join(starts, "address", "left").select(
+        "page_id", "url", _own_text(run_tokens, passage_tokens)("html", "starts").alias("text"))

@@ -254,6 +254,20 @@ def test_repetition_decides_what_an_article_leaves_unclear(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"{text}\n{shared}\n{text} again" for i, text in enumerate(own)}
 
 
+def test_repeats_are_sought_in_all_pages_of_a_host(spark):
+    rng = random.Random(33)
+    notice, menu, shared = (" ".join(words(rng, 12)) for _ in range(3))
+    own = [" ".join(words(rng, 30)) for _ in range(4)]
+    # Only the last page leaves open what its text is. The others name the notice and the menu, and share a passage with it.
+    pages = [(i, f"http://a.b/{i}", f"<nav>{menu}</nav><article><p>{text}</p><p>{shared}</p></article><div class=notice>{notice}</div>")
+             for i, text in enumerate(own[:3])]
+    pages.append((3, "http://a.b/3", f"<div>{menu}</div><p>{own[3]}</p><p>{shared}</p><div>{notice}</div>"))
+    pages.append((4, "http://c.d/3", pages[-1][2]))
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        **{i: f"{text}\n{shared}" for i, text in enumerate(own)}, 4: f"{menu}\n{own[3]}\n{shared}\n{notice}"}
+
+
 def test_main_text_keeps_copies_and_quotations(spark):
     rng = random.Random(12)
     notice, quotation, passage = "we use small files to remember what you like", "to be or not to be is asked", " ".join(words(rng, 60))
